@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import business, significance
 from shelfcast.operators.segments import product_segments, volatility_extremes
 from shelfcast.schemas import PANEL
+from shelfcast.session import concurrently
 from shelfcast.sources.tables import read_table, write_table
 
 # For each analysis, the columns that give the digest its subject, detail and figure.
@@ -23,6 +25,18 @@ _DIGEST_COLUMNS = {
 }
 
 
+def _store_analyses(
+    table: DataFrame, analyses: Mapping[str, Callable[[DataFrame], DataFrame]], report_folder: str
+) -> dict[str, DataFrame]:
+    """Run the analyses of one table side by side, and store each under its name."""
+
+    def store(name: str) -> DataFrame:
+        return write_table(analyses[name](table), f"{report_folder}/{name}")
+
+    stored = concurrently(table.sparkSession, *[partial(store, name) for name in analyses])
+    return dict(zip(analyses, stored))
+
+
 def _digest(name: str, analysis: DataFrame) -> DataFrame:
     subject, detail, figure = _DIGEST_COLUMNS[name]
     return analysis.select(
@@ -36,20 +50,20 @@ def _digest(name: str, analysis: DataFrame) -> DataFrame:
 def store_business_report(spark: SparkSession, panel_path: str, report_folder: str) -> DataFrame:
     """Store the six business analyses and the segments, a table each, and return their digest."""
     panel = read_table(spark, panel_path, PANEL)
-    segments = write_table(product_segments(panel), f"{report_folder}/segments")
+
+    def volatility(days: DataFrame) -> DataFrame:
+        return volatility_extremes(write_table(product_segments(days), f"{report_folder}/segments"))
+
     analyses = {
-        "pareto": business.category_pareto(panel),
-        "store_trend": business.store_weekly_revenue(panel),
-        "promo_lift": business.promotion_lift(panel),
-        "weekend_lift": business.weekend_lift(panel),
-        "volatility": volatility_extremes(segments),
-        "stockouts": business.stockout_heatmap(panel),
+        "volatility": volatility,
+        "pareto": business.category_pareto,
+        "store_trend": business.store_weekly_revenue,
+        "promo_lift": business.promotion_lift,
+        "weekend_lift": business.weekend_lift,
+        "stockouts": business.stockout_heatmap,
     }
-    digests = [
-        _digest(name, write_table(analysis, f"{report_folder}/{name}"))
-        for name, analysis in analyses.items()
-    ]
-    return reduce(DataFrame.union, digests)
+    stored = _store_analyses(panel, analyses, report_folder)
+    return reduce(DataFrame.union, [_digest(name, table) for name, table in stored.items()])
 
 
 def store_significance_report(
@@ -60,8 +74,10 @@ def store_significance_report(
     The panel is scanned once, for its sales frequencies.
     """
     panel = read_table(spark, panel_path, significance.TESTED_COLUMNS)
-    frequencies = significance.sales_frequencies(panel)
-    write_table(significance.group_summary(frequencies), f"{report_folder}/sales_by_group")
-    write_table(significance.normality_check(frequencies), f"{report_folder}/sales_normality")
-    tests = significance.significance_report(frequencies)
-    return write_table(tests, f"{report_folder}/hypothesis_tests")
+    analyses = {
+        "hypothesis_tests": significance.significance_report,
+        "sales_by_group": significance.group_summary,
+        "sales_normality": significance.normality_check,
+    }
+    stored = _store_analyses(significance.sales_frequencies(panel), analyses, report_folder)
+    return stored["hypothesis_tests"]

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.models.splits import Block, is_train
 from shelfcast.schemas import DAY_KEY
+from shelfcast.session import concurrently
 
 Outcome = TypeVar("Outcome")
 
@@ -88,14 +88,14 @@ def run_trials(
     def run(name: str, block: Block) -> Outcome:
         return judge(block, estimators[name].copy().fit(examples.where(block.trains_on)))
 
-    in_session = inheritable_thread_target(examples.sparkSession)
-    with ThreadPoolExecutor(parallel_fits) as pool:
-        trials = {
-            (name, block.name): pool.submit(in_session(run), name, block)
-            for name in reversed(list(estimators))
-            for block in blocks
-        }
-        return {key: trial.result() for key, trial in trials.items()}
+    # The slowest candidates are listed last; starting with them shortens the whole.
+    trials = {
+        (name, block.name): partial(run, name, block)
+        for name in reversed(list(estimators))
+        for block in blocks
+    }
+    outcomes = concurrently(examples.sparkSession, *trials.values(), limit=parallel_fits)
+    return dict(zip(trials, outcomes))
 
 
 def with_prediction(

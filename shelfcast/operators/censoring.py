@@ -7,17 +7,22 @@ most, so censored days are raised to an estimate of their normal demand.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import series_window
 from shelfcast.functions.numeric import flag, wide
+from shelfcast.functions.rows import labelled_rows
 from shelfcast.operators.ledger import is_stockout
 from shelfcast.operators.ordering import median_of_counts
 from shelfcast.schemas import SERIES_KEY
 
 # How many earlier rows on the same weekday make up the first-choice estimate.
 SAME_WEEKDAY_ROWS = 4
+# The estimates of a day's normal demand, in order of preference, and the columns that hold them.
+ESTIMATES = {"weekday": "weekday_mean", "series": "series_mean", "product": "median_sold"}
 
 
 def available_stock() -> Column:
@@ -52,47 +57,59 @@ def product_medians(days: DataFrame) -> DataFrame:
     return running.groupBy("product_id").agg(median_of_counts("quantity_sold").alias("median_sold"))
 
 
-def with_demand_estimate(days: DataFrame) -> DataFrame:
-    """Add each day's normal demand, ``estimate``, to days that carry ``median_sold``.
+def with_history_means(days: DataFrame, series: Sequence[str] = tuple(SERIES_KEY)) -> DataFrame:
+    """Add two means of a series' earlier uncensored sales, rounded half-even to two decimals.
 
-    ``estimate_source`` names the first of these that exists: the mean of the uncensored ones
-    among the last four rows on the same 'weekday', the mean of all earlier uncensored rows of the
-    'series', the 'product' median, or 'none'.
+    ``weekday_mean`` is over the last four rows on the same weekday, ``series_mean`` over all rows.
     """
-    # In hundredths, an exact half is representable, so rounding half-even is exact.
+    # In hundredths, an exact half is representable, so the rounding is exact.
     uncensored = F.when(F.col("is_censored") == 0, F.col("quantity_sold") * 100)
     same_weekday = (
-        Window.partitionBy(*SERIES_KEY, F.weekday("date"))
+        Window.partitionBy(*series, F.weekday("date"))
         .orderBy("date")
         .rowsBetween(-SAME_WEEKDAY_ROWS, -1)
     )
-    earlier = series_window().rowsBetween(Window.unboundedPreceding, -1)
-    estimates = {
-        "weekday": F.col("weekday_mean"),
-        "series": F.col("series_mean"),
-        "product": F.col("median_sold") * 100,
-    }
-    sources = [F.when(estimate.isNotNull(), name) for name, estimate in estimates.items()]
-    return (
-        # After a join on the product, the windows would otherwise run a whole product in one task.
-        days.repartition(*SERIES_KEY)
-        .withColumn("weekday_mean", F.avg(uncensored).over(same_weekday))
-        .withColumn("series_mean", F.avg(uncensored).over(earlier))
-        .withColumns(
-            {
-                "estimate": F.rint(F.coalesce(*estimates.values())) / 100,
-                "estimate_source": F.coalesce(*sources, F.lit("none")),
-            }
-        )
-        .drop("weekday_mean", "series_mean", "median_sold")
+    earlier = Window.partitionBy(*series).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    # The series window goes first: its shuffle also serves the finer weekday window.
+    return days.withColumn("series_mean", F.rint(F.avg(uncensored).over(earlier)) / 100).withColumn(
+        "weekday_mean", F.rint(F.avg(uncensored).over(same_weekday)) / 100
     )
 
 
 def with_corrected_demand(days: DataFrame) -> DataFrame:
-    """Add ``corrected_demand``: sales, raised on censored days to the estimate."""
-    censored, sold = F.col("is_censored") == 1, F.col("quantity_sold")
+    """Add ``corrected_demand`` to days that carry their history means and product median.
+
+    It is the day's sales, raised on a censored day to the first estimate that exists.
+    ``estimate_source`` names that estimate, or is 'observed' or 'none'.
+    """
+    observed, sold = F.col("is_censored") == 0, F.col("quantity_sold")
+    raised = F.greatest(sold, F.coalesce(*ESTIMATES.values()))
+    sources = [F.when(F.isnotnull(column), name) for name, column in ESTIMATES.items()]
     corrected = {
-        "corrected_demand": F.when(censored, F.greatest(sold, "estimate")).otherwise(sold),
-        "estimate_source": F.when(censored, F.col("estimate_source")).otherwise("observed"),
+        "corrected_demand": F.when(observed, sold).otherwise(raised),
+        "estimate_source": F.coalesce(F.when(observed, "observed"), *sources, F.lit("none")),
     }
-    return with_demand_estimate(days).withColumns(corrected).drop("estimate")
+    return days.withColumns(corrected).drop(*ESTIMATES.values())
+
+
+def correction_errors(days: DataFrame) -> DataFrame:
+    """Per category, how far each history mean misses on days whose true demand is known.
+
+    The correction cannot be checked where it is used. But on an uncensored day the same estimate
+    can be made, from earlier rows only, and held against the sales. A positive ``bias`` means
+    that the estimate runs high, and with it the reported lost sales.
+    """
+    estimates = {name: [ESTIMATES[name]] for name in ("weekday", "series")}
+    miss = F.col("estimate") - F.col("quantity_sold")
+    return (
+        days.where((F.col("is_censored") == 0) & F.col("category").isNotNull())
+        .select("*", labelled_rows("estimate_source", ["estimate"], estimates))
+        .where(F.col("estimate").isNotNull())
+        .groupBy("category", "estimate_source")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg(miss).alias("bias"),
+            F.avg(F.abs(miss)).alias("mae"),
+            F.try_divide(F.sum(F.abs(miss)), F.sum("quantity_sold")).alias("wape"),
+        )
+    )

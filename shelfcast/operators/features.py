@@ -83,7 +83,9 @@ def with_demand_history(days: DataFrame) -> DataFrame:
     is_sparse = F.col("is_sparse_history") == 1
     borrowed = F.when(is_sparse, or_zero("category_mean"))
     return (
-        days.withColumns(history)
+        # After a join on the product, the windows would otherwise run a whole product in one task.
+        days.repartition(*SERIES_KEY)
+        .withColumns(history)
         .join(category_means(days.where(~is_sparse)), "category", "left")
         .withColumns({name: F.coalesce(name, borrowed) for name in DEMAND_LEVELS})
         .drop("category_mean")

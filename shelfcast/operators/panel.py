@@ -3,7 +3,7 @@
 It is built in layers, so that a report can stop at the one it needs:
 
 * ``observed_days``: the ledger with its till sales;
-* ``product_days``: those with product attributes and corrected demand;
+* ``match_days``, then ``product_days``: those with product attributes and corrected demand;
 * ``with_stores`` and ``with_weather``: the remaining attributes.
 
 No join is forced to broadcast. Spark broadcasts a side whose measured size is under its
@@ -15,18 +15,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.censoring import censored_flag, product_medians, with_corrected_demand
+from shelfcast.operators.censoring import (
+    censored_flag,
+    product_medians,
+    with_corrected_demand,
+    with_history_means,
+)
 from shelfcast.operators.dimensions import clean_products, clean_stores
 from shelfcast.operators.ledger import audit_ledger
 from shelfcast.operators.sales import clean_sales, daily_sales, sales_history
 from shelfcast.operators.weather import CITY_DAY_KEY, interpolate_temperatures
-from shelfcast.schemas import DAY_KEY, PANEL
+from shelfcast.schemas import DAY_KEY, PANEL, SERIES_KEY
 from shelfcast.sources.raw import Sources
 from shelfcast.sources.scratch import materialize
 
+_ZERO_WHEN_IDLE = ["quantity_sold", "revenue", "avg_discount_pct", "promotion_flag"]
 
-def _with_idle_days_filled(matched: DataFrame) -> DataFrame:
-    zeroed = matched.fillna(0, ["quantity_sold", "revenue", "avg_discount_pct", "promotion_flag"])
+
+def _with_idle_days_filled(days: DataFrame) -> DataFrame:
+    zeroed = days.fillna(0, [name for name in _ZERO_WHEN_IDLE if name in days.columns])
     return zeroed.withColumn("is_censored", censored_flag())
 
 
@@ -38,10 +45,32 @@ def observed_days(ledger: DataFrame, daily: DataFrame) -> DataFrame:
     return _with_idle_days_filled(ledger.join(daily, DAY_KEY, "left"))
 
 
-def with_product_medians(days: DataFrame) -> DataFrame:
-    """Ready observed days for the demand estimate when no product attributes are needed."""
-    days = materialize(days)
-    return days.join(materialize(product_medians(days)), "product_id", "left")
+def match_days(ledger: DataFrame, daily: DataFrame) -> DataFrame:
+    """The observed days with their history means, computed now: the one pass over the raw facts.
+
+    All later steps only scan this narrow table. Sales without a ledger row are kept, apart from
+    the rows ``in_ledger``, because they count towards a product's history.
+    """
+    both = ledger.withColumn("in_ledger", F.lit(True)).join(daily, DAY_KEY, "full")
+    return materialize(with_history_means(_with_idle_days_filled(both), [*SERIES_KEY, "in_ledger"]))
+
+
+def match_sources(sources: Sources) -> DataFrame:
+    """``match_days`` of the raw ledger and till log."""
+    daily = daily_sales(clean_sales(sources.pos_transactions))
+    return match_days(audit_ledger(sources.inventory), daily)
+
+
+def sale_dates(matched: DataFrame) -> DataFrame:
+    """The product of each matched row, with its date if it had a sale."""
+    return matched.select("product_id", F.when(F.isnotnull("n_sales"), F.col("date")).alias("date"))
+
+
+def corrected_days(matched: DataFrame) -> DataFrame:
+    """The ledger's days with corrected demand, but no attributes."""
+    days = matched.where("in_ledger")
+    medians = materialize(product_medians(days))
+    return with_corrected_demand(days.join(medians, "product_id", "left"))
 
 
 def with_products(days: DataFrame, products: DataFrame) -> DataFrame:
@@ -60,18 +89,15 @@ def with_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
     return rows.join(weather, CITY_DAY_KEY, "left")
 
 
-def product_days(ledger: DataFrame, daily: DataFrame, products: DataFrame) -> DataFrame:
-    """Observed days with product attributes, the sparse-history flag and corrected demand.
+def product_days(matched: DataFrame, products: DataFrame) -> DataFrame:
+    """The ledger's days with product attributes, the sparse-history flag and corrected demand.
 
-    The raw tables are read and matched once. Sales without a ledger row are kept in that match
-    because they count towards a product's history. Everything known per product is gathered in
-    one table, so the days go through a single join on the product.
+    Everything known per product is gathered in one table first, so the days go through a single
+    join on the product.
     """
-    matched = materialize(ledger.withColumn("in_ledger", F.lit(True)).join(daily, DAY_KEY, "full"))
-    days = _with_idle_days_filled(matched.where("in_ledger").drop("in_ledger"))
-    sale_date = F.when(F.col("n_sales").isNotNull(), F.col("date"))
+    days = matched.where("in_ledger")
     per_product = materialize(
-        sales_history(matched.select("product_id", sale_date.alias("date")))
+        sales_history(sale_dates(matched))
         .join(product_medians(days), "product_id", "left")
         .join(products, "product_id", "left")
     )
@@ -79,18 +105,17 @@ def product_days(ledger: DataFrame, daily: DataFrame, products: DataFrame) -> Da
 
 
 def assemble_panel(
-    ledger: DataFrame, daily: DataFrame, products: DataFrame, stores: DataFrame, weather: DataFrame
+    matched: DataFrame, products: DataFrame, stores: DataFrame, weather: DataFrame
 ) -> DataFrame:
-    """The 37-column panel from cleaned tables."""
-    days = product_days(ledger, daily, products)
+    """The 37-column panel from matched days and the cleaned lists."""
+    days = product_days(matched, products)
     return with_weather(with_stores(days, stores), weather).select(*PANEL.names)
 
 
-def build_panel(sources: Sources, daily: DataFrame | None = None) -> DataFrame:
-    """The 37-column panel from the raw sources. Pass their ``daily`` sales if those are at hand."""
+def build_panel(sources: Sources, matched: DataFrame | None = None) -> DataFrame:
+    """The 37-column panel from the raw sources. Pass their ``matched`` days if at hand."""
     return assemble_panel(
-        audit_ledger(sources.inventory),
-        daily_sales(clean_sales(sources.pos_transactions)) if daily is None else daily,
+        match_sources(sources) if matched is None else matched,
         clean_products(sources.products),
         clean_stores(sources.stores),
         interpolate_temperatures(sources.external_factors),

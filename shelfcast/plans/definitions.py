@@ -6,12 +6,22 @@ import re
 from pathlib import Path
 
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+# The files write strip(column) for "without Unicode white space at either end".
+_STRIP = re.compile(r"\bstrip\(([\w.]+)\)")
+_PADDING = r"[\t-\r\x85\p{Z}]+"
+
+
+def _read(path: Path) -> str:
+    def spelled_out(call: re.Match) -> str:
+        return f"regexp_replace({call[1]}, '^{_PADDING}|{_PADDING}$', '', 'g')"
+
+    return _STRIP.sub(spelled_out, path.read_text(encoding="utf-8"))
 
 
 def sql_files() -> dict[str, str]:
     """The text of every definition, by name. One may select from others by their names."""
     paths = sorted(Path(__file__).parent.glob("*/*.sql"))
-    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
+    return {path.stem: _read(path) for path in paths}
 
 
 def standalone_sql(statement: str) -> str:

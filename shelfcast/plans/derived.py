@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.layout import OutputFolder
 from shelfcast.operators import dimensions, panel, sales
-from shelfcast.operators.censoring import with_corrected_demand
 from shelfcast.operators.features import build_features, with_series_features
 from shelfcast.operators.ledger import audit_ledger
 from shelfcast.operators.ordering import latest_date
 from shelfcast.operators.weather import interpolate_temperatures
-from shelfcast.schemas import PANEL
+from shelfcast.schemas import DAY_KEY, PANEL
 from shelfcast.sources.raw import read_raw
 from shelfcast.sources.scratch import scratch_path
 
@@ -95,13 +94,14 @@ class Derived:
 
     @cached_property
     def corrected_days(self) -> DataFrame:
-        """Observed days with corrected demand, but no attributes."""
-        return with_corrected_demand(panel.with_product_medians(self.observed_days))
+        """The ledger with units sold and corrected demand, but no prices or attributes."""
+        units = self.daily_sales.select(*DAY_KEY, "quantity_sold")
+        return panel.corrected_days(panel.match_days(self.ledger, units))
 
     @cached_property
     def product_days(self) -> DataFrame:
         """The panel, less its store and weather columns."""
-        return panel.product_days(self.ledger, self.daily_sales, self.products)
+        return panel.product_days(panel.match_days(self.ledger, self.daily_sales), self.products)
 
     @cached_property
     def series_features(self) -> DataFrame:

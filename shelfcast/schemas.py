@@ -73,7 +73,14 @@ RAW_SCHEMAS = {
         lead_days=INT,
     ),
     "products": schema_of(schema_of(product_id=STRING), PRODUCT_ATTRIBUTES),
-    "stores": schema_of(schema_of(store_id=STRING), STORE_ATTRIBUTES),
+    "stores": schema_of(
+        store_id=STRING,
+        city=STRING,
+        store_type=STRING,
+        floor_area_sqft=INT,
+        avg_daily_customers=INT,
+        region=STRING,
+    ),
     "external_factors": schema_of(schema_of(date=DATE, city=STRING), WEATHER_READINGS),
     "purchase_orders": schema_of(
         po_id=BIGINT,

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -38,3 +41,13 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], limit: int = 8) -> list[Any]:
+    """Run independent steps, ``limit`` at a time, and return their results in order.
+
+    Their Spark jobs share the cluster, so one's small stages no longer leave it idle.
+    """
+    with ThreadPoolExecutor(limit) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.schemas import RAW_SCHEMAS, SALES, cast_to_schema
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import csv_header, read_csv
+from shelfcast.sources.scratch import small_table
 
 # Other names under which a source may be delivered.
 _ALIASES = {"pos_transactions": ["transactions"]}
@@ -50,6 +52,12 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
-def read_sources(spark: SparkSession, folder: str) -> Sources:
-    """Read all five sources of the panel."""
-    return Sources(*[read_raw(spark, folder, name) for name in Sources._fields])
+def read_sources(spark: SparkSession, folder: str, unused: Collection[str] = ()) -> Sources:
+    """Read the five sources of the panel. Those named ``unused`` are left empty, unopened."""
+
+    def read(name: str) -> DataFrame:
+        if name in unused:
+            return small_table(spark, [], RAW_SCHEMAS[name])
+        return read_raw(spark, folder, name)
+
+    return Sources(*map(read, Sources._fields))
