@@ -7,14 +7,16 @@ It is saved beside a model, so scoring prepares its rows exactly as training did
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import or_zero
 from shelfcast.operators.features import DEMAND_LEVELS, category_means
-from shelfcast.operators.ordering import exact_medians, with_position
+from shelfcast.operators.ordering import exact_medians
 from shelfcast.operators.segments import product_segments, with_segments
+from shelfcast.session import concurrently
 from shelfcast.sources.scratch import materialize
 
 # The inputs of the two models, in the order of their feature vectors.
@@ -91,10 +93,9 @@ class Encodings:
             .dropna()
             .distinct()
         )
-        levels = with_position(values, ["level"], by=["input"]).select(
-            "input", "level", (F.col("position") - 1).cast("int").alias("code")
-        )
-        return cls(segments, materialize(levels))
+        # The window sees one row per level, and a model has to hold all levels in any case.
+        code = F.row_number().over(Window.partitionBy("input").orderBy("level")) - 1
+        return cls(segments, materialize(values.withColumn("code", code)))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the segment inputs, and an ``_enc`` code per categorical input: -1 if unseen."""
@@ -104,6 +105,7 @@ class Encodings:
             rows = rows.join(codes.toDF(name, code), name, "left")
         return rows.fillna(UNSEEN_CODE, list(CODES.values()))
 
+    @cached_property
     def level_counts(self) -> dict[str, int]:
         """The number of levels of each categorical input."""
         counts = dict(self.levels.groupBy("input").count().collect())
@@ -123,8 +125,12 @@ class FillValues:
         spreads = with_segments(train, encodings.segments, "cv_demand").unpivot(
             [], _MEDIAN_FILLED, "input", "value"
         )
-        medians = dict(exact_medians(spreads, "value", by=["input"]).collect())
-        return cls(category_means(train), medians)
+        means, medians = concurrently(
+            train.sparkSession,
+            lambda: category_means(train),
+            lambda: exact_medians(spreads, "value", by=["input"]).collect(),
+        )
+        return cls(means, dict(medians))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Fill missing lags and means from the category, and missing spreads with the median."""

@@ -4,16 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import MapType
 
-from shelfcast.schemas import DOUBLE, STRING, schema_of
+from shelfcast.schemas import DOUBLE, INT, STRING, schema_of
+from shelfcast.session import concurrently
 from shelfcast.sources.scratch import small_table
 from shelfcast.sources.tables import is_finished, require_replaceable, write_table
 
 _MANIFEST = schema_of(kind=STRING, candidate=STRING, fill_values=MapType(STRING, DOUBLE))
+INPUT_SLOTS = schema_of(slot=INT, feature=STRING)
+_TABLES = {
+    "inputs": INPUT_SLOTS,
+    "segments": schema_of(product_id=STRING, cv_demand=DOUBLE, abc_class=STRING, xyz_class=STRING),
+    "levels": schema_of(input=STRING, level=STRING, code=INT),
+    "category_means": schema_of(category=STRING, category_mean=DOUBLE),
+}
 _ENTRIES = ("metadata", "stages", "tables", "manifest")
 
 
@@ -39,8 +48,8 @@ class ModelFolder:
         """Replace the saved model. The manifest goes last, so it vouches for all the rest."""
         require_replaceable(self.spark, self.path, _ENTRIES)
         predictor.write().overwrite().save(self.path)
-        for name, table in tables.items():
-            write_table(table, f"{self.path}/tables/{name}")
+        writes = [partial(write_table, rows, self._table_path(name)) for name, rows in tables.items()]
+        concurrently(self.spark, *writes)
         manifest = {"kind": self.kind, "candidate": candidate, "fill_values": fill_values or {}}
         write_table(small_table(self.spark, [manifest], _MANIFEST), f"{self.path}/manifest")
 
@@ -59,4 +68,7 @@ class ModelFolder:
 
     def table(self, name: str) -> DataFrame:
         """One of the tables saved with the model."""
-        return self.spark.read.parquet(f"{self.path}/tables/{name}")
+        return self.spark.read.schema(_TABLES[name]).parquet(self._table_path(name))
+
+    def _table_path(self, name: str) -> str:
+        return f"{self.path}/tables/{name}"

@@ -21,7 +21,7 @@ Outcome = TypeVar("Outcome")
 
 # Small training sets are spread over a few partitions; large ones are cut to a fixed size.
 _FEW_PARTITIONS = 8
-_LEAST_PARTITION_ROWS = 10_000
+_LEAST_PARTITION_ROWS = 20_000
 _MOST_PARTITION_ROWS = 1_000_000
 
 
@@ -34,17 +34,17 @@ class TrainingSettings:
     """How a model is trained.
 
     ``candidates`` narrows the kinds of model compared and ``trees`` overrides the size of the
-    ensembles; both trade accuracy for time. ``max_bins`` is the number of thresholds that a tree
-    may try per input; Spark's default is too coarse to tell the best sellers apart.
-    ``parallel_fits`` fits run at once, as one alone leaves the cluster idle between tree levels.
+    ensembles; both trade accuracy for time. ``max_bins`` is the number of ranges into which a
+    tree cuts each input. ``parallel_fits`` fits run at once, as one alone leaves the cluster idle
+    between the levels of its trees.
     """
 
     candidates: Sequence[str] | None = None
     trees: int | None = None
     cross_validate: bool = True
     seed: int = 42
-    max_bins: int = 128
-    parallel_fits: int = 6
+    max_bins: int = 32
+    parallel_fits: int = 8
 
     def choose(self, estimators: Mapping[str, Estimator]) -> dict[str, Estimator]:
         """The wanted candidates among ``estimators``."""

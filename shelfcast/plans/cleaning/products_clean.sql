@@ -1,18 +1,7 @@
--- One row per trimmed product id, with the main categories in their one spelling.
-SELECT strip(product_id) AS product_id,
-       CASE regexp_replace(lower(category), '[^a-z]', '', 'g')
-           WHEN 'dairy' THEN 'Dairy'
-           WHEN 'beverages' THEN 'Beverages'
-           WHEN 'snacks' THEN 'Snacks'
-           WHEN 'personalcare' THEN 'Personal Care'
-           WHEN 'household' THEN 'Household'
-           WHEN 'frozen' THEN 'Frozen'
-           ELSE array_to_string(list_transform(letters, lambda letter, i: CASE
-               WHEN i > 1 AND regexp_matches(letters[i - 1], '\p{L}') THEN lower(letter)
-               ELSE upper(letter)
-           END), '')
-       END AS category,
+-- One row per trimmed product id, with its category in the clean spelling.
+SELECT strip(product_id) AS product_id, spellings.category,
        strip(sub_category) AS sub_category, strip(brand) AS brand,
        mrp, cost_price, shelf_life_days, strip(supplier_id) AS supplier_id
-FROM (SELECT *, string_split(strip(category), '') AS letters FROM products) AS listed
+FROM products AS listed
+LEFT JOIN category_spellings AS spellings ON spelling = listed.category
 QUALIFY row_number() OVER (PARTITION BY strip(listed.product_id) ORDER BY listed.product_id) = 1

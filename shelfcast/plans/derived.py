@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.layout import OutputFolder
 from shelfcast.operators import dimensions, panel, sales
-from shelfcast.operators.features import build_features, with_series_features
+from shelfcast.operators.features import with_calendar_features, with_series_features
 from shelfcast.operators.ledger import audit_ledger
 from shelfcast.operators.ordering import latest_date
 from shelfcast.operators.weather import interpolate_temperatures
-from shelfcast.schemas import DAY_KEY, PANEL
+from shelfcast.schemas import DAY_KEY, FEATURES, PANEL
 from shelfcast.sources.raw import read_raw
 from shelfcast.sources.scratch import scratch_path
 
@@ -116,7 +116,7 @@ class Derived:
     @cached_property
     def features(self) -> DataFrame:
         """The whole feature table."""
-        return build_features(self.panel)
+        return with_calendar_features(self.with_place(self.series_features)).select(*FEATURES.names)
 
     def with_place(self, days: DataFrame) -> DataFrame:
         """Add the store's attributes and its city's weather."""

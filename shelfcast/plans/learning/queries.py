@@ -6,8 +6,6 @@ passed. Everything else is as in the training jobs, whose default is the full si
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import scoring, training
@@ -15,7 +13,7 @@ from shelfcast.jobs.features import store_segments
 from shelfcast.jobs.full_run import RunOptions, run_all
 from shelfcast.jobs.layout import OutputFolder
 from shelfcast.models.demand import DemandTrainer
-from shelfcast.models.forecast_errors import FORECAST
+from shelfcast.models.forecast_errors import FORECAST, residual_histogram
 from shelfcast.models.permutation import permutation_importance
 from shelfcast.models.splits import is_holdout
 from shelfcast.models.stockout import StockoutTrainer
@@ -23,11 +21,14 @@ from shelfcast.models.training import TrainingSettings
 from shelfcast.operators.features import DEMAND_TARGET
 from shelfcast.plans.derived import Derived, scratch_output
 from shelfcast.schemas import DAY_KEY
+from shelfcast.session import concurrently
 from shelfcast.sources.raw import read_raw
 from shelfcast.sources.scratch import materialize, scratch_path
 from shelfcast.sources.tables import write_table
 
 QUICK = TrainingSettings(trees=10)
+# A comparison fits every candidate six times.
+QUICK_COMPARISON = TrainingSettings(trees=5)
 # The candidate used where a query needs one model rather than a comparison.
 SINGLE_CANDIDATE = "tree"
 
@@ -44,9 +45,12 @@ def _stored_features(spark: SparkSession, raw_folder: str) -> tuple[OutputFolder
 def _ready_to_score(spark: SparkSession, raw_folder: str) -> OutputFolder:
     """An output folder with the feature and segment tables and both saved models."""
     out, features = _stored_features(spark, raw_folder)
-    store_segments(spark, out.features, out.segments)
-    DemandTrainer(features).fit(SINGLE_CANDIDATE).save(out.demand_model)
-    StockoutTrainer(features).fit(SINGLE_CANDIDATE).save(out.stockout_model)
+    concurrently(
+        spark,
+        lambda: store_segments(spark, out.features, out.segments),
+        lambda: DemandTrainer(features).fit(SINGLE_CANDIDATE).save(out.demand_model),
+        lambda: StockoutTrainer(features).fit(SINGLE_CANDIDATE).save(out.stockout_model),
+    )
     return out
 
 
@@ -59,7 +63,7 @@ def _holdout_forecast(
 
 
 def demand_model_train(
-    spark: SparkSession, raw_folder: str, settings: TrainingSettings = QUICK
+    spark: SparkSession, raw_folder: str, settings: TrainingSettings = QUICK_COMPARISON
 ) -> DataFrame:
     """The four demand models against the baseline, on the folds and on the holdout."""
     out, _ = _stored_features(spark, raw_folder)
@@ -67,7 +71,7 @@ def demand_model_train(
 
 
 def stockout_model_train(
-    spark: SparkSession, raw_folder: str, settings: TrainingSettings = QUICK
+    spark: SparkSession, raw_folder: str, settings: TrainingSettings = QUICK_COMPARISON
 ) -> DataFrame:
     """The three class-weighted stock-out models, on the folds and on the holdout."""
     out, _ = _stored_features(spark, raw_folder)
@@ -94,6 +98,12 @@ def demand_boosted_forecast(
     return _holdout_forecast(spark, raw_folder, "boosted", settings)
 
 
+def demand_model_residuals(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """The bias, spread and shape of a trained demand model's holdout errors."""
+    scored = _holdout_forecast(spark, raw_folder, SINGLE_CANDIDATE, TrainingSettings())
+    return residual_histogram(materialize(scored))
+
+
 def demand_walk_forward(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The forecasts of a model that is retrained before each fold, beside the baseline's."""
     return DemandTrainer(_features(spark, raw_folder)).walk_forward(SINGLE_CANDIDATE)
@@ -148,7 +158,7 @@ def whatif_rescoring(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def end_to_end_run(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The outcome of each stage of a whole run that trains one candidate per model."""
-    settings = replace(QUICK, candidates=[SINGLE_CANDIDATE])
+    settings = TrainingSettings(candidates=[SINGLE_CANDIDATE])
     options = RunOptions(demand=settings, stockout=settings)
     status = run_all(spark, raw_folder, scratch_path(spark), options)
     return status.select("stage_no", "stage", "status", "n_rows", "holdout_score")

@@ -41,17 +41,18 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_run_folder(spark)}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into a scratch Parquet table, and read them from there.
 
     This serves two ends. A result with several consumers is not recomputed for each, nor after
     the loss of an executor. And Spark learns the true size of a small aggregate, so it
     broadcasts it if, and only if, it is under ``spark.sql.autoBroadcastJoinThreshold``, without
-    first shuffling the large side of the join.
+    first shuffling the large side of the join. ``spark`` hands the rows to another session.
     """
-    path = scratch_path(rows.sparkSession)
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def small_table(

@@ -5,17 +5,21 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from shelfcast.schemas import check_schema
+from shelfcast.schemas import DATE, check_schema, schema_of
 from shelfcast.sources import files
 from shelfcast.sources.scratch import small_table
 
 # What Spark puts in a table's folder: markers, checksums, data files and partition folders.
 _TABLE_ENTRY = re.compile(r"[_.]|part-|\w+=")
+# Where in its folder a table keeps the journal of an upsert. The underscore hides it from scans.
+_JOURNAL = "_journal/rows"
+_JOURNAL_APPLIED = f"{_JOURNAL}/_APPLIED"
 
 
 class MissingTable(FileNotFoundError):
@@ -27,6 +31,11 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/_SUCCESS")
 
 
+def _has_pending_update(spark: SparkSession, path: str) -> bool:
+    is_applied = files.exists(spark, f"{path}/{_JOURNAL_APPLIED}")
+    return not is_applied and is_finished(spark, f"{path}/{_JOURNAL}")
+
+
 def require_replaceable(spark: SparkSession, path: str, own_entries: Collection[str] = ()) -> None:
     """Refuse an output path that holds anything but an earlier output, such as a mistyped one."""
     for name in files.entry_names(spark, path):
@@ -41,15 +50,18 @@ def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
     return rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
 
 
+def _replace(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    require_replaceable(spark, path)
+    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+
+
 def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store ``rows`` in place of the previous table and return them as stored."""
-    require_replaceable(rows.sparkSession, path)
-    writer = _writer(rows, partition_by).option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(path)
+    _replace(rows.sparkSession, _writer(rows, partition_by), path)
     return _scan(rows.sparkSession, path, rows.schema)
 
 
@@ -57,23 +69,40 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a finished table and check that it has the declared columns and types."""
     if not is_finished(spark, path):
         raise MissingTable(f"There is no finished table at {path}; run the job that stores it")
+    if _has_pending_update(spark, path):
+        raise MissingTable(f"An update of the table at {path} did not finish; run it again")
     if all(name.startswith(("_", ".")) for name in files.entry_names(spark, path)):
         return small_table(spark, [], schema)
     return check_schema(spark.read.parquet(path), schema, path)
 
 
+class Partitioning(NamedTuple):
+    """A partition column and the SQL expression that derives it from a row.
+
+    It must have few values, such as dates or buckets, because they are listed in filters.
+    """
+
+    column: str
+    kind: DataType
+    expression: str
+
+
+BY_DATE = Partitioning("date", DATE, "date")
+BY_WEEK = Partitioning("week_start", DATE, "date_sub(date, weekday(date))")
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table that is kept current by touching only the partitions that change.
 
-    The partition column must have few values (dates, buckets), as they are listed in filters. A
-    table without one can only be replaced or appended to. There may be one writer at a time.
+    A table without partitioning can only be replaced or appended to. There may be one writer at
+    a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    partition_by: str | None = "date"
+    partitioning: Partitioning | None = None
 
     def create_if_missing(self) -> None:
         """Start an empty table unless a finished one is there."""
@@ -82,28 +111,28 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions into which ``rows`` fall."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+        partitions = rows.selectExpr(self.partitioning.expression).distinct()
+        return [row[0] for row in partitions.collect()]
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The table's rows as of now, optionally those of some partitions only."""
         if not is_finished(self.spark, self.path):
             raise MissingTable(f"There is no finished table at {self.path}")
-        rows = _scan(self.spark, self.path, self.schema)
-        return rows if partitions is None else rows.where(F.col(self.partition_by).isin(partitions))
+        if partitions is None:
+            return _scan(self.spark, self.path, self.schema)
+        column, kind, _ = self.partitioning
+        extra = {} if column in self.schema.names else {column: kind}
+        rows = _scan(self.spark, self.path, schema_of(self.schema, **extra))
+        return rows.where(F.col(column).isin(partitions)).drop(*extra)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table and return it as stored."""
-        return write_table(rows.select(*self.schema.names), self.path, self.partition_by)
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        _replace(self.spark, self._writer(rows), self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting any file."""
         self._writer(rows).mode("append").parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into and leave the others untouched."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert ``changes``, replacing stored rows with the same key.
 
@@ -115,19 +144,23 @@ class StoredTable:
         if not partitions:
             return
         kept = self.read(partitions).join(changes.select(*key), list(key), "left_anti")
-        write_table(kept.unionByName(changes.select(*self.schema.names)), self._journal)
+        merged = kept.unionByName(changes.select(*self.schema.names))
+        write_table(merged, f"{self.path}/{_JOURNAL}")
         self.recover()
 
     def recover(self) -> None:
         """Apply the journal of an upsert, if there is a whole one that is not applied yet."""
-        applied = f"{self._journal}/_APPLIED"
-        if is_finished(self.spark, self._journal) and not files.exists(self.spark, applied):
-            self.replace_partitions(_scan(self.spark, self._journal, self.schema))
-            files.create_marker(self.spark, applied)
+        if _has_pending_update(self.spark, self.path):
+            self._swap_partitions(_scan(self.spark, f"{self.path}/{_JOURNAL}", self.schema))
+            files.create_marker(self.spark, f"{self.path}/{_JOURNAL_APPLIED}")
 
-    @property
-    def _journal(self) -> str:
-        return f"{self.path}/_journal/rows"
+    def _swap_partitions(self, rows: DataFrame) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return _writer(rows.select(*self.schema.names), self.partition_by)
+        declared = rows.select(*self.schema.names)
+        if self.partitioning is None:
+            return declared.hint("rebalance").write
+        column, _, expression = self.partitioning
+        return _writer(declared.withColumn(column, F.expr(expression)), column)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfcast.schemas import RAW_SCHEMAS
 from shelfcast.session import default_settings
+from shelfcast.sources.scratch import materialize
 
 # No row is ever dropped for being late, so there is no watermark and the state keeps growing.
 # It therefore lives in RocksDB, off the heap, and only its changes are checkpointed.
@@ -28,6 +31,17 @@ def read_landing(
     return reader.parquet(folder)
 
 
+def on_updates(aggregate: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """A sink that passes the rows that each batch changed in an aggregate to ``apply``.
+
+    A batch may be replayed after a stop, so ``apply`` must be idempotent. It gets the rows already
+    computed, and in the caller's session: a stream's own has adaptive execution switched off.
+    """
+    spark = aggregate.sparkSession
+    writer = aggregate.writeStream.outputMode("update")
+    return writer.foreachBatch(lambda batch, _: apply(materialize(batch, spark)))
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.jobs.sales_store import SalesStore
 from shelfcast.schemas import SALES
-from shelfcast.streaming.landing import start
+from shelfcast.streaming.landing import on_updates, start
 
 
 def start_daily_sales(
@@ -29,6 +29,4 @@ def start_daily_sales(
         .agg(F.min_by(details, "logged_at").alias("original"))
         .select("transaction_id", "original.*")
     )
-    writer = originals.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda batch, _: store.book(batch))
-    return start(spark, writer, checkpoint, interval)
+    return start(spark, on_updates(originals, store.book), checkpoint, interval)

@@ -10,8 +10,8 @@ from shelfcast.operators.dimensions import clean_products, clean_stores
 from shelfcast.operators.ledger import WRITTEN_IDS, is_stockout, standard_ledger_rows
 from shelfcast.schemas import BOOLEAN, DATE, DAY_KEY, INT, SERIES_KEY, STRING, schema_of
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import StoredTable
-from shelfcast.streaming.landing import start
+from shelfcast.sources.tables import Partitioning, StoredTable
+from shelfcast.streaming.landing import on_updates, start
 
 _POSITIONS = schema_of(
     store_id=STRING,
@@ -22,7 +22,6 @@ _POSITIONS = schema_of(
     lead_days=INT,
     needs_reorder=BOOLEAN,
     last_stockout_date=DATE,
-    store_bucket=INT,
 )
 _ALERTS = schema_of(
     date=DATE,
@@ -34,11 +33,11 @@ _ALERTS = schema_of(
     supplier_id=STRING,
 )
 # Positions are partitioned by a hash of the store, so one store's file rewrites one partition.
-_STORE_BUCKETS = 32
+_BY_STORE = Partitioning("store_bucket", INT, "pmod(hash(store_id), 32)")
 
 
 def _positions_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, _POSITIONS, partition_by="store_bucket")
+    return StoredTable(spark, path, _POSITIONS, _BY_STORE)
 
 
 def stock_positions(inventory: DataFrame) -> DataFrame:
@@ -75,16 +74,13 @@ def start_stock_positions(
     spark = inventory.sparkSession
     table = _positions_table(spark, path)
     table.create_if_missing()
-    bucket = F.pmod(F.hash("store_id"), F.lit(_STORE_BUCKETS))
-    positions = stock_positions(inventory).withColumn("store_bucket", bucket)
-    writer = positions.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda batch, _: table.upsert(materialize(batch), SERIES_KEY))
+    writer = on_updates(stock_positions(inventory), lambda rows: table.upsert(rows, SERIES_KEY))
     return start(spark, writer, checkpoint, interval)
 
 
 def read_stock_positions(spark: SparkSession, path: str) -> DataFrame:
     """The positions as of the last batch."""
-    return _positions_table(spark, path).read().drop("store_bucket")
+    return _positions_table(spark, path).read()
 
 
 def stockout_alerts(inventory: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
