@@ -10,7 +10,7 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.models.splits import Block, is_train
@@ -54,16 +54,27 @@ class TrainingSettings:
         return {name: estimators[name] for name in self.candidates or estimators}
 
 
+def nominal(value: Column, name: str, n_values: int) -> Column:
+    """A column that tells Spark ML that it takes the values 0 to ``n_values`` - 1."""
+    attribute = {"ml_attr": {"type": "nominal", "num_vals": n_values}}
+    return value.cast("double").alias(name, metadata=attribute)
+
+
+def count_train_rows(rows: DataFrame) -> int:
+    """The number of train rows; it is an error if there are none."""
+    n_train = rows.where(is_train()).count()
+    if not n_train:
+        raise NotEnoughHistory("There are no train rows: that takes over four weeks of history")
+    return n_train
+
+
 @contextmanager
-def pinned(examples: DataFrame) -> Iterator[DataFrame]:
-    """Cache training examples for a block, in a layout that depends on the data alone.
+def pinned(examples: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+    """Cache about ``n_rows`` examples while fitting, in a layout that depends on the data alone.
 
     Ensembles draw their samples by partition and position, so a seed only makes a fit repeatable
     if the rows always lie the same way, also when a lost partition is recomputed.
     """
-    n_rows = examples.where(is_train()).count()
-    if not n_rows:
-        raise NotEnoughHistory("There are no train rows: some series needs over four weeks of data")
     n_partitions = max(
         min(math.ceil(n_rows / _LEAST_PARTITION_ROWS), _FEW_PARTITIONS),
         math.ceil(n_rows / _MOST_PARTITION_ROWS),

@@ -9,9 +9,12 @@ from shelfcast.functions.numeric import flag, or_zero, total
 from shelfcast.functions.text import trimmed, trimmed_columns
 from shelfcast.operators.ordering import first_per_key
 from shelfcast.schemas import DAY_KEY, SALES, SERIES_KEY
+from shelfcast.sources.scratch import materialize
 
 # A product needs sales on this many days before its own lags can be trusted.
 MIN_SALE_DAYS = 14
+# Copies of one id are first ranked within blocks of two to this power input rows.
+_BLOCK_BITS = 18
 
 
 def _is_negative() -> Column:
@@ -47,23 +50,23 @@ def rejected_sales(transactions: DataFrame) -> DataFrame:
     """Every raw row that ``clean_sales`` drops, as written, with its ``reason``.
 
     All copies of an id are listed, and a stuck till can send one id without end. So no task sees
-    them all: copies are ranked within the input partition they came from, and only each
-    partition's earliest goes on to compete for being the original.
+    them all: copies are ranked within the block of input rows that they came from, and only each
+    block's earliest gives up its salt to compete for being the original. Only the few ids that
+    have a copy or a fault go through those two windows.
     """
-    suspects = (
+    suspects = materialize(
         transactions.groupBy("transaction_id")
         .agg(((F.count("*") > 1) | F.bool_or(sale_fault().isNotNull())).alias("is_suspect"))
         .where("is_suspect")
     )
-    earliest = F.row_number().over(
-        Window.partitionBy("transaction_id", "salt").orderBy("logged_at")
-    ) == 1
-    is_original = F.col("salt").isNull() & earliest
+    copies = Window.partitionBy("transaction_id", "salt").orderBy("logged_at")
+    is_earliest = F.row_number().over(copies) == 1
+    is_original = F.col("salt").isNull() & is_earliest
     return (
-        transactions.withColumn("salt", F.spark_partition_id())
+        transactions.withColumn("salt", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS))
         .join(suspects, "transaction_id", "left_semi")
         .repartition("transaction_id", "salt")
-        .withColumn("salt", F.when(~earliest, F.col("salt")))
+        .withColumn("salt", F.when(~is_earliest, F.col("salt")))
         .withColumn("reason", F.when(is_original, sale_fault()).otherwise("duplicate"))
         .where(F.col("reason").isNotNull())
         .drop("salt")

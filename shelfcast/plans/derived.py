@@ -14,8 +14,9 @@ from shelfcast.operators.ledger import audit_ledger
 from shelfcast.operators.ordering import latest_date
 from shelfcast.operators.weather import interpolate_temperatures
 from shelfcast.schemas import DAY_KEY, FEATURES, PANEL
+from shelfcast.session import concurrently
 from shelfcast.sources.raw import read_raw
-from shelfcast.sources.scratch import scratch_path
+from shelfcast.sources.scratch import materialize, scratch_path
 
 
 def scratch_output(spark: SparkSession) -> OutputFolder:
@@ -101,7 +102,12 @@ class Derived:
     @cached_property
     def product_days(self) -> DataFrame:
         """The panel, less its store and weather columns."""
-        return panel.product_days(panel.match_days(self.ledger, self.daily_sales), self.products)
+        matched, products = concurrently(
+            self.spark,
+            lambda: panel.match_days(self.ledger, self.daily_sales),
+            lambda: materialize(self.products),
+        )
+        return panel.product_days(matched, products)
 
     @cached_property
     def series_features(self) -> DataFrame:

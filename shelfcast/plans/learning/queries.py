@@ -136,7 +136,7 @@ def stockout_risk_labels(spark: SparkSession, raw_folder: str) -> DataFrame:
 def stockout_permutation_importance(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The stock-out model's inputs, ranked by how much holdout F1 falls when each is shuffled."""
     trainer = StockoutTrainer(_features(spark, raw_folder))
-    importance = permutation_importance(trainer.fit(SINGLE_CANDIDATE), trainer.holdout_inputs)
+    importance = permutation_importance(trainer.fit(SINGLE_CANDIDATE), trainer.holdout)
     return write_table(importance, scratch_path(spark))
 
 

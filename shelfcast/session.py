@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth a further shuffle downstream.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, so wide stages run faster unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 
@@ -48,6 +51,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any], limit: int = 8)
 
     Their Spark jobs share the cluster, so one's small stages no longer leave it idle.
     """
+    in_session = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(limit) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in in_session]
         return [step.result() for step in running]

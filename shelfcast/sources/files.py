@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -31,10 +33,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away with the application. It must not exist yet."""
-    file_system, location = _resolve(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+class TemporaryFolder:
+    """A folder that this application creates, and that goes away with it at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/shelfcast-{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 
 import pyarrow as pa
@@ -12,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.sources import files
+from shelfcast.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without one."""
@@ -30,15 +34,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @lru_cache(maxsize=8)
-def _run_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark).rstrip('/')}/shelfcast-{uuid.uuid4().hex}"
-    files.create_temporary_folder(spark, folder)
-    return folder
+def _run_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder(spark))
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path on shared storage. What is written there lasts as long as the application."""
-    return f"{_run_folder(spark)}/{uuid.uuid4().hex}"
+    """An unused path on shared storage.
+
+    What is written there lasts until the enclosing ``scratch_scope``, or the application, ends.
+    """
+    folder = _scope_folder.get() or _run_folder(spark)
+    return f"{folder.path}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made within a block, such as a stream's batch, when it ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.discard()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfcast.schemas import RAW_SCHEMAS
 from shelfcast.session import default_settings
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, scratch_scope
 
 # No row is ever dropped for being late, so there is no watermark and the state keeps growing.
 # It therefore lives in RocksDB, off the heap, and only its changes are checkpointed.
@@ -38,8 +38,12 @@ def on_updates(aggregate: DataFrame, apply: Callable[[DataFrame], None]) -> Data
     computed, and in the caller's session: a stream's own has adaptive execution switched off.
     """
     spark = aggregate.sparkSession
-    writer = aggregate.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda batch, _: apply(materialize(batch, spark)))
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(spark):
+            apply(materialize(batch, spark))
+
+    return aggregate.writeStream.outputMode("update").foreachBatch(handle)
 
 
 def start(

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from shelfcast.jobs.ingest import load_csv_sources
 from shelfcast.operators.sales import clean_sales
 from shelfcast.schemas import RAW_SCHEMAS, SALES, SchemaMismatch
+from shelfcast.session import concurrently
+from shelfcast.sources import files
 from shelfcast.sources.csv_files import read_csv, write_csv
 from shelfcast.sources.raw import read_raw, read_sources
-from shelfcast.sources.scratch import materialize, shared_folder
+from shelfcast.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.made_up_chain import chain_records
 from tests.support import moment, raw_table, sale
 
@@ -80,6 +82,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_frees_its_own_scratch_tables_only(spark):
+    def scratch_file():
+        return materialize(spark.range(3, numPartitions=1)).inputFiles()[0]
+
+    outside = scratch_file()
+    with scratch_scope(spark):
+        inside = [scratch_file(), *concurrently(spark, scratch_file, scratch_file)]
+    assert files.exists(spark, outside) and files.exists(spark, scratch_file())
+    assert not any(files.exists(spark, file) for file in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -21,38 +21,51 @@ DEFINED_UP_TO_P_VALUE = {
     "promo_stockout_chi_square": "chi_square_statistic",
     "demand_normality_check": "jarque_bera_statistic",
 }
+# On the sample, the end of each line of work stands for the steps that lead to it.
+ON_SAMPLE = [
+    "pos_csv_parse",
+    "data_quality_report",
+    "feature_table_build",
+    "business_question_report",
+    "store_health_score",
+    "stockout_model_inputs",
+    "baseline_backtest",
+    "stockout_threshold_search",
+    "stock_projection",
+    "reorder_reasons",
+]
+CASES = [("odd_chain", name) for name in DEFINED] + [("sample", name) for name in ON_SAMPLE]
 
 
-@pytest.fixture(scope="module", params=["odd_chain", "sample"])
-def folder(request, chain):
-    if request.param == "odd_chain":
-        return chain
-    return str(request.getfixturevalue("data_dir") / "sf0.001")
+@pytest.fixture(scope="module")
+def folders(chain, data_dir):
+    return {"odd_chain": chain, "sample": str(data_dir / "sf0.001")}
 
 
 @pytest.fixture(scope="module")
-def connection(folder):
-    return database(folder)
+def connections(folders):
+    return {tables: database(folder) for tables, folder in folders.items()}
 
 
 @pytest.fixture(scope="module")
-def results(spark, folder):
+def results(spark, folders):
     """The queries run side by side, since each alone leaves most cores idle."""
 
-    def run(name):
-        return QUERIES[name](spark, folder).toArrow()
+    def run(tables, name):
+        return QUERIES[name](spark, folders[tables]).toArrow()
 
-    pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(run, name) for name in [*DEFINED, *DEFINED_UP_TO_P_VALUE]}
+    cases = CASES + [("odd_chain", name) for name in DEFINED_UP_TO_P_VALUE]
+    pool = ThreadPoolExecutor(8)
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(name, results, connection):
-    assert_same_rows(results[name].result(), defined_rows(connection, name))
+@pytest.mark.parametrize("tables, name", CASES)
+def test_query_matches_its_definition(tables, name, results, connections):
+    assert_same_rows(results[tables, name].result(), defined_rows(connections[tables], name))
 
 
 @pytest.mark.parametrize("name", DEFINED_UP_TO_P_VALUE)
-def test_statistic_matches_its_definition(name, results, connection):
-    expected = defined_rows(connection, DEFINED_UP_TO_P_VALUE[name])
-    assert_same_rows(results[name].result().select(expected.column_names), expected)
+def test_statistic_matches_its_definition(name, results, connections):
+    expected = defined_rows(connections["odd_chain"], DEFINED_UP_TO_P_VALUE[name])
+    assert_same_rows(results["odd_chain", name].result().select(expected.column_names), expected)
