@@ -51,7 +51,7 @@ _OPTIONS = {
     "--demand-candidates": {"nargs": "+", "help": "the demand models to compare"},
     "--stockout-candidates": {"nargs": "+", "help": "the stock-out models to compare"},
     "--trees": {"type": int, "help": "size of the ensembles (default: 200 or 300)"},
-    "--no-folds": {**_SWITCH, "help": "judge models on the holdout only"},
+    "--no-folds": {**_SWITCH, "help": "assess models on the holdout only"},
     "--single-line": {**_SWITCH, "help": "no value holds a line break, so files can be split"},
     "--initial": {**_SWITCH, "help": "the raw folder is the whole history, not a delivery"},
     "--interval": {"help": "keep running and look for files this often, e.g. '5 minutes'"},

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.profiling import column_profiles
 from shelfcast.schemas import RAW_SCHEMAS
+from shelfcast.session import concurrently
 from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.raw import Sources
 from shelfcast.sources.scratch import materialize
@@ -24,10 +27,11 @@ def load_csv_sources(
         name: read_csv(spark, f"{csv_folder}/{name}.csv", RAW_SCHEMAS[name], multi_line)
         for name in Sources._fields
     }
-    stored = {
-        name: write_table(rows, f"{raw_folder}/{name}.parquet") for name, rows in delivered.items()
-    }
-    return column_profiles(stored)
+    writes = [
+        partial(write_table, rows, f"{raw_folder}/{name}.parquet")
+        for name, rows in delivered.items()
+    ]
+    return column_profiles(dict(zip(delivered, concurrently(spark, *writes))))
 
 
 def load_till_exports(lines: DataFrame, sales_path: str, quarantine_path: str) -> DataFrame:

@@ -61,7 +61,7 @@ def errors_by_block(scored: DataFrame, blocks: Sequence[Block]) -> DataFrame:
 def errors_by_segment(
     scored: DataFrame, dimensions: Sequence[str] = ("abc_class", "store_type")
 ) -> DataFrame:
-    """``error_metrics`` for each value of each dimension that has enough rows to judge."""
+    """``error_metrics`` for each value of each dimension that has enough rows to assess."""
     segments = scored.unpivot([DEMAND_TARGET, FORECAST], list(dimensions), "dimension", "segment")
     metrics = error_metrics(segments.dropna(subset=["segment"]), ["dimension", "segment"])
     return metrics.where(F.col("n_rows") >= MIN_SEGMENT_ROWS)

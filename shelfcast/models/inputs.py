@@ -9,12 +9,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import or_zero
 from shelfcast.operators.features import DEMAND_LEVELS, category_means
-from shelfcast.operators.ordering import exact_medians
+from shelfcast.operators.ordering import exact_medians, with_position
 from shelfcast.operators.segments import product_segments, with_segments
 from shelfcast.session import concurrently
 from shelfcast.sources.scratch import materialize
@@ -93,9 +93,9 @@ class Encodings:
             .dropna()
             .distinct()
         )
-        # The window sees one row per level, and a model has to hold all levels in any case.
-        code = F.row_number().over(Window.partitionBy("input").orderBy("level")) - 1
-        return cls(segments, materialize(values.withColumn("code", code)))
+        code = (F.col("position") - 1).cast("int").alias("code")
+        levels = with_position(values, ["level"], by=["input"]).select("input", "level", code)
+        return cls(segments, materialize(levels))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the segment inputs, and an ``_enc`` code per categorical input: -1 if unseen."""

@@ -1,6 +1,6 @@
-"""Splitting rows by time, so that a model is never judged on days that it has seen.
+"""Splitting rows by time, so that a model is never tested on days that it has seen.
 
-A label looks seven rows ahead. Training therefore stops a week before the rows it is judged on;
+A label looks seven rows ahead. Training therefore stops a week before the rows it is tested on;
 otherwise its last labels would be made of those rows.
 """
 
@@ -92,7 +92,7 @@ def expanding_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class Block:
-    """One trial of a model: the rows that it learns from and the rows that it is judged on."""
+    """One trial of a model: the rows that it learns from and the rows that it is tested on."""
 
     name: str
     trains_on: Column
@@ -101,7 +101,7 @@ class Block:
 
 
 def holdout_block() -> Block:
-    """Learning from all train rows and being judged on the holdout."""
+    """Learning from all train rows and being tested on the holdout."""
     return Block(HOLDOUT, is_train(), is_holdout())
 
 

@@ -48,7 +48,7 @@ class ModelFolder:
         """Replace the saved model. The manifest goes last, so it vouches for all the rest."""
         require_replaceable(self.spark, self.path, _ENTRIES)
         predictor.write().overwrite().save(self.path)
-        writes = [partial(write_table, rows, self._table_path(name)) for name, rows in tables.items()]
+        writes = [partial(write_table, tables[name], self._table_path(name)) for name in tables]
         concurrently(self.spark, *writes)
         manifest = {"kind": self.kind, "candidate": candidate, "fill_values": fill_values or {}}
         write_table(small_table(self.spark, [manifest], _MANIFEST), f"{self.path}/manifest")

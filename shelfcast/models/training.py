@@ -91,13 +91,13 @@ def run_trials(
     examples: DataFrame,
     estimators: Mapping[str, Estimator],
     blocks: Sequence[Block],
-    judge: Callable[[Block, Model], Outcome],
+    assess: Callable[[Block, Model], Outcome],
     parallel_fits: int,
 ) -> dict[tuple[str, str], Outcome]:
-    """Fit every estimator afresh for every block; keep what ``judge`` makes of each model."""
+    """Fit every estimator afresh for every block; keep what ``assess`` makes of each model."""
 
     def run(name: str, block: Block) -> Outcome:
-        return judge(block, estimators[name].copy().fit(examples.where(block.trains_on)))
+        return assess(block, estimators[name].copy().fit(examples.where(block.trains_on)))
 
     # The slowest candidates are listed last; starting with them shortens the whole.
     trials = {

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import series_window
 from shelfcast.functions.numeric import flag, wide
 from shelfcast.functions.rows import labelled_rows
 from shelfcast.operators.ledger import is_stockout
@@ -35,26 +34,30 @@ def censored_flag() -> Column:
     return flag(is_stockout() | (available_stock() <= F.col("quantity_sold")))
 
 
+def _uncensored_sales() -> Column:
+    return F.when(F.col("is_censored") == 0, F.col("quantity_sold"))
+
+
 def product_medians(days: DataFrame) -> DataFrame:
-    """Per product, the exact ``median_sold`` of its uncensored days in all stores.
+    """Per product, its ``n_days`` in all stores and the exact ``median_sold`` of uncensored ones.
 
     The rows are first counted per quantity, so the window sees one row for each different whole
     number of units that the product sold in a day, however many days it has.
     """
-    counts = (
-        days.where(F.col("is_censored") == 0)
-        .groupBy("product_id", "quantity_sold")
-        .agg(F.count("*").alias("n_rows"))
+    counts = days.groupBy("product_id", _uncensored_sales().alias("units")).agg(
+        F.count("*").alias("n_days"), F.count(_uncensored_sales()).alias("n_rows")
     )
-    by_quantity = Window.partitionBy("product_id").orderBy("quantity_sold")
-    whole = by_quantity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_units = Window.partitionBy("product_id").orderBy("units")
+    whole = by_units.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = counts.withColumns(
         {
-            "running_n_rows": F.sum("n_rows").over(by_quantity),
+            "running_n_rows": F.sum("n_rows").over(by_units),
             "total_n_rows": F.sum("n_rows").over(whole),
         }
     )
-    return running.groupBy("product_id").agg(median_of_counts("quantity_sold").alias("median_sold"))
+    return running.groupBy("product_id").agg(
+        F.sum("n_days").alias("n_days"), median_of_counts("units").alias("median_sold")
+    )
 
 
 def with_history_means(days: DataFrame, series: Sequence[str] = tuple(SERIES_KEY)) -> DataFrame:
@@ -63,7 +66,7 @@ def with_history_means(days: DataFrame, series: Sequence[str] = tuple(SERIES_KEY
     ``weekday_mean`` is over the last four rows on the same weekday, ``series_mean`` over all rows.
     """
     # In hundredths, an exact half is representable, so the rounding is exact.
-    uncensored = F.when(F.col("is_censored") == 0, F.col("quantity_sold") * 100)
+    uncensored = _uncensored_sales() * 100
     same_weekday = (
         Window.partitionBy(*series, F.weekday("date"))
         .orderBy("date")
@@ -71,9 +74,9 @@ def with_history_means(days: DataFrame, series: Sequence[str] = tuple(SERIES_KEY
     )
     earlier = Window.partitionBy(*series).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     # The series window goes first: its shuffle also serves the finer weekday window.
-    return days.withColumn("series_mean", F.rint(F.avg(uncensored).over(earlier)) / 100).withColumn(
-        "weekday_mean", F.rint(F.avg(uncensored).over(same_weekday)) / 100
-    )
+    for name, rows in (("series_mean", earlier), ("weekday_mean", same_weekday)):
+        days = days.withColumn(name, F.rint(F.avg(uncensored).over(rows)) / 100)
+    return days
 
 
 def with_corrected_demand(days: DataFrame) -> DataFrame:

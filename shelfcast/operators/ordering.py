@@ -48,7 +48,7 @@ def with_running_totals(
     A window over a whole table, or over one large group, would run in a single task. Instead the
     rows are cut into ordered slices of similar size, each slice is summed on its own, and what
     the earlier slices hold is added on. Only one row per slice and group is brought together.
-    ``order`` must leave no ties within a group.
+    ``order`` must leave no ties within a group, and the columns in ``by`` must not be null.
     """
     sliced = materialize(
         rows.repartitionByRange(*by, *order).withColumn("slice", F.spark_partition_id())

@@ -6,8 +6,8 @@ It is built in layers, so that a report can stop at the one it needs:
 * ``match_days``, then ``product_days``: those with product attributes and corrected demand;
 * ``with_stores`` and ``with_weather``: the remaining attributes.
 
-No join is forced to broadcast. Spark broadcasts a side whose measured size is under its
-threshold and otherwise shuffles, splitting hot keys adaptively.
+No list is forced into a broadcast: Spark broadcasts one whose size is under its threshold, and
+otherwise shuffles.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from shelfcast.operators.censoring import (
 from shelfcast.operators.dimensions import clean_products, clean_stores
 from shelfcast.operators.ledger import audit_ledger
 from shelfcast.operators.sales import clean_sales, daily_sales, sales_history
+from shelfcast.operators.skew import join_splitting_hot_keys
 from shelfcast.operators.weather import CITY_DAY_KEY, interpolate_temperatures
 from shelfcast.schemas import DAY_KEY, PANEL, SERIES_KEY
 from shelfcast.sources.raw import Sources
@@ -66,17 +67,23 @@ def sale_dates(matched: DataFrame) -> DataFrame:
     return matched.select("product_id", F.when(F.isnotnull("n_sales"), F.col("date")).alias("date"))
 
 
+def _with_product_facts(days: DataFrame, facts: DataFrame) -> DataFrame:
+    return join_splitting_hot_keys(days, materialize(facts), "product_id", "n_days", DAY_KEY)
+
+
+def _with_list_price_fallback(days: DataFrame) -> DataFrame:
+    return days.withColumn("avg_selling_price", F.coalesce("avg_selling_price", "mrp"))
+
+
 def corrected_days(matched: DataFrame) -> DataFrame:
     """The ledger's days with corrected demand, but no attributes."""
     days = matched.where("in_ledger")
-    medians = materialize(product_medians(days))
-    return with_corrected_demand(days.join(medians, "product_id", "left"))
+    return with_corrected_demand(_with_product_facts(days, product_medians(days)))
 
 
 def with_products(days: DataFrame, products: DataFrame) -> DataFrame:
     """Add product attributes. A day without a selling price takes the list price."""
-    price = F.coalesce("avg_selling_price", "mrp")
-    return days.join(products, "product_id", "left").withColumn("avg_selling_price", price)
+    return _with_list_price_fallback(days.join(products, "product_id", "left"))
 
 
 def with_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
@@ -96,12 +103,12 @@ def product_days(matched: DataFrame, products: DataFrame) -> DataFrame:
     join on the product.
     """
     days = matched.where("in_ledger")
-    per_product = materialize(
-        sales_history(sale_dates(matched))
-        .join(product_medians(days), "product_id", "left")
+    facts = (
+        product_medians(days)
+        .join(sales_history(sale_dates(matched)), "product_id", "left")
         .join(products, "product_id", "left")
     )
-    return with_corrected_demand(with_products(days, per_product))
+    return with_corrected_demand(_with_list_price_fallback(_with_product_facts(days, facts)))
 
 
 def assemble_panel(

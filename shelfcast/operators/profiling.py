@@ -18,6 +18,7 @@ from shelfcast.operators.features import DEMAND_LEVELS, DEMAND_TARGET, build_fea
 from shelfcast.operators.ordering import top_list
 from shelfcast.operators.panel import build_panel
 from shelfcast.schemas import DAY_KEY, ENGINEERED_FEATURES, STRING
+from shelfcast.session import concurrently
 from shelfcast.sources.raw import Sources
 from shelfcast.sources.scratch import materialize
 
@@ -61,11 +62,11 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, profiles)
 
 
-def approximate_distinct_counts(transactions: DataFrame, log2_sketch_size: int = 15) -> DataFrame:
+def approximate_distinct_counts(transactions: DataFrame, log2_sketch_size: int = 14) -> DataFrame:
     """Roughly how many transactions, products and customers each store and the chain have.
 
     Each store gets theta sketches, and the chain's are their union, so the feed is read once. A
-    sketch is exact up to its size, and with the default has a standard error of 0.6% beyond it.
+    sketch is exact up to its size, and with the default has a standard error of 0.8% beyond it.
     """
     counted = {
         "n_transactions": F.col("transaction_id"),
@@ -199,10 +200,14 @@ def leakage_audit(
     def features(raw: Sources, version: str) -> DataFrame:
         return build_features(build_panel(raw)).select(*DAY_KEY, F.struct(*names).alias(version))
 
+    then, now = concurrently(
+        sources.inventory.sparkSession,
+        lambda: features(known_then, "then"),
+        lambda: features(sources, "now"),
+    )
     changes = {name: differs(F.col("then")[name], F.col("now")[name]) for name in names}
     return (
-        features(known_then, "then")
-        .join(features(sources, "now"), DAY_KEY)
+        then.join(now, DAY_KEY)
         .agg(
             F.count("*").alias("n_rows"),
             *[F.count_if(changed).alias(name) for name, changed in changes.items()],

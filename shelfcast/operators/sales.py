@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import flag, or_zero, total
 from shelfcast.functions.text import trimmed, trimmed_columns
 from shelfcast.operators.ordering import first_per_key
+from shelfcast.operators.skew import join_splitting_hot_keys
 from shelfcast.schemas import DAY_KEY, SALES, SERIES_KEY
 from shelfcast.sources.scratch import materialize
 
 # A product needs sales on this many days before its own lags can be trusted.
 MIN_SALE_DAYS = 14
-# Copies of one id are first ranked within blocks of two to this power input rows.
-_BLOCK_BITS = 18
+# Copies of one id are first ranked within blocks of this many input rows.
+_BLOCK_ROWS = 100_000
 
 
 def _is_negative() -> Column:
@@ -51,25 +52,27 @@ def rejected_sales(transactions: DataFrame) -> DataFrame:
 
     All copies of an id are listed, and a stuck till can send one id without end. So no task sees
     them all: copies are ranked within the block of input rows that they came from, and only each
-    block's earliest gives up its salt to compete for being the original. Only the few ids that
-    have a copy or a fault go through those two windows.
+    block's earliest leaves it to compete for being the original. Just the few ids with a copy or
+    a fault go through those two windows. ``transactions`` should come straight from files, whose
+    rows a retried task finds in the same blocks.
     """
     suspects = materialize(
         transactions.groupBy("transaction_id")
-        .agg(((F.count("*") > 1) | F.bool_or(sale_fault().isNotNull())).alias("is_suspect"))
-        .where("is_suspect")
+        .agg(F.count("*").alias("n_copies"), F.count(sale_fault()).alias("n_faulty"))
+        .where((F.col("n_copies") > 1) | (F.col("n_faulty") > 0))
     )
-    copies = Window.partitionBy("transaction_id", "salt").orderBy("logged_at")
+    block = F.floor(F.monotonically_increasing_id() / _BLOCK_ROWS)
+    in_blocks = transactions.withColumn("block", block)
+    copies = Window.partitionBy("transaction_id", "block").orderBy("logged_at")
     is_earliest = F.row_number().over(copies) == 1
-    is_original = F.col("salt").isNull() & is_earliest
+    is_original = F.col("block").isNull() & is_earliest
     return (
-        transactions.withColumn("salt", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS))
-        .join(suspects, "transaction_id", "left_semi")
-        .repartition("transaction_id", "salt")
-        .withColumn("salt", F.when(~is_earliest, F.col("salt")))
+        join_splitting_hot_keys(in_blocks, suspects, "transaction_id", "n_copies", ["block"])
+        .where(F.col("n_faulty").isNotNull())
+        .withColumn("block", F.when(~is_earliest, F.col("block")))
         .withColumn("reason", F.when(is_original, sale_fault()).otherwise("duplicate"))
         .where(F.col("reason").isNotNull())
-        .drop("salt")
+        .select(*transactions.columns, "reason")
     )
 
 

@@ -8,7 +8,7 @@ WITH split AS (
                    lambda field: if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)),
                lambda field: nullif(strip(field), '')) AS f
     FROM pos_csv_lines WHERE line_no <> 1 AND strip(line) <> ''
-), judged AS (
+), screened AS (
     SELECT file_name, line_no, CASE
         WHEN NOT has_shape THEN 'bad_shape'
         WHEN NOT regexp_full_match(f[2], '\d{4}-\d\d-\d\d') OR f[2] LIKE '0000%'
@@ -26,4 +26,4 @@ SELECT file_name, line_no, status, sale[1] AS transaction_id, sale[2]::DATE AS d
        sale[6]::DOUBLE AS selling_price, sale[7]::DOUBLE AS discount_pct,
        sale[8]::INT AS promotion_flag, sale[9] AS customer_id, sale[10] AS payment_mode,
        sale[11]::INT AS hour
-FROM judged
+FROM screened

@@ -21,7 +21,7 @@ def pos_csv_parse(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def products_clean(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The product list with trimmed text and one spelling per category."""
-    return Derived(spark, raw_folder).products
+    return dimensions.clean_products(read_raw(spark, raw_folder, "products"))
 
 
 def category_spellings(spark: SparkSession, raw_folder: str) -> DataFrame:

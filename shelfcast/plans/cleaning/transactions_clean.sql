@@ -1,4 +1,4 @@
 -- The sales that cleaning keeps.
 SELECT * EXCLUDE (logged_at, reason)
          REPLACE (strip(store_id) AS store_id, strip(product_id) AS product_id)
-FROM judged_transactions WHERE reason IS NULL
+FROM screened_transactions WHERE reason IS NULL

@@ -1,3 +1,3 @@
 -- The rows that cleaning drops.
 SELECT transaction_id, date, store_id, product_id, quantity, selling_price, reason
-FROM judged_transactions WHERE reason IS NOT NULL
+FROM screened_transactions WHERE reason IS NOT NULL

@@ -50,8 +50,12 @@ class Derived:
 
     @cached_property
     def products(self) -> DataFrame:
-        """The clean product list."""
-        return dimensions.clean_products(self.raw("products"))
+        """The clean product list, computed now.
+
+        Joins then know its size, and can split a hot product: adaptive execution does not do so
+        while the list's own deduplication runs in the stage of the join.
+        """
+        return materialize(dimensions.clean_products(self.raw("products")))
 
     @cached_property
     def stores(self) -> DataFrame:
@@ -105,7 +109,7 @@ class Derived:
         matched, products = concurrently(
             self.spark,
             lambda: panel.match_days(self.ledger, self.daily_sales),
-            lambda: materialize(self.products),
+            lambda: self.products,
         )
         return panel.product_days(matched, products)
 

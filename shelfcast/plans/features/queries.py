@@ -10,7 +10,7 @@ from shelfcast.jobs.features import store_features
 from shelfcast.operators import features, profiling
 from shelfcast.operators.ordering import latest_date
 from shelfcast.plans.derived import Derived, scratch_output
-from shelfcast.schemas import DAY_KEY
+from shelfcast.schemas import DAY_KEY, SERIES_KEY
 from shelfcast.sources.raw import read_sources
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import write_table
@@ -39,7 +39,8 @@ def stock_cover_features(spark: SparkSession, raw_folder: str) -> DataFrame:
 def calendar_price_features(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The calendar fields, price move and discount off list of each panel row."""
     data = Derived(spark, raw_folder)
-    priced = features.with_price_features(data.observed_by_product)
+    # After the join on the product, the window would otherwise run a whole product in one task.
+    priced = features.with_price_features(data.observed_by_product.repartition(*SERIES_KEY))
     calendar = ["day_of_week", "weekend_flag", "month", "week_no", "festival_flag"]
     return features.with_calendar_features(data.with_place(priced)).select(
         *DAY_KEY, *calendar, "price_change", "discount_pct"

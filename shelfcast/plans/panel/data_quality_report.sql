@@ -1,14 +1,14 @@
 -- Ten counts of faults, each out of the rows that could have it.
 WITH counts(check_name, n_found, n_total) AS (
     SELECT 'duplicate_transactions', count(*) FILTER (reason = 'duplicate'), count(*)
-    FROM judged_transactions
+    FROM screened_transactions
     UNION ALL
     SELECT 'negative_quantities', count(*) FILTER (reason = 'negative_quantity'),
            count(DISTINCT transaction_id)
-    FROM judged_transactions
+    FROM screened_transactions
     UNION ALL
     SELECT 'missing_keys', count(*) FILTER (reason = 'missing_key'), count(DISTINCT transaction_id)
-    FROM judged_transactions
+    FROM screened_transactions
     UNION ALL
     SELECT 'raw_categories', count(DISTINCT category), count(*) FROM products
     UNION ALL

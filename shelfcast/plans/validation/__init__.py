@@ -1 +1 @@
-"""Queries that split rows by time, prepare model inputs and judge simple forecasts and scores."""
+"""Queries that split rows by time, prepare model inputs and assess simple forecasts and scores."""

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, so wide stages run faster unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One job generates several hundred classes, many of which the next stage needs again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.enabled": "false",
 }
 

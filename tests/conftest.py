@@ -16,7 +16,6 @@ from tests.made_up_chain import write_chain
 SMALL_DATA_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.codegen.wholeStage": "false",
-    "spark.sql.codegen.cache.maxEntries": "20000",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

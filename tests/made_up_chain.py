@@ -1,4 +1,4 @@
-"""A small grocery chain in which every kind of odd row occurs. All of it is made up for the tests."""
+"""A small grocery chain with every kind of odd row. All of it is made up for the tests."""
 
 from __future__ import annotations
 

@@ -40,8 +40,8 @@ def test_health_bands(spark):
         "grain string, store_id string, stockout_rate double, lost_sales double, revenue double, "
         "turnover double"
     )
-    stores = {"1": (1.0, 1.0, 9.0), "2": (1.0, 0.0, 9.0), "3": (0.5, 0.0, 9.0), "4": (0.4, 0.0, 9.0)}
-    rows = [("store", store, *figures, 50.0) for store, figures in stores.items()]
+    stores = {"1": (1.0, 1.0), "2": (1.0, 0.0), "3": (0.5, 0.0), "4": (0.4, 0.0)}
+    rows = [("store", store, *figures, 9.0, 50.0) for store, figures in stores.items()]
     figures = table(spark, columns, [*rows, ("store", "5", 0.0, 0.0, 0.0, 1.0)])
     bands = column(kpis.health_scores(figures), "band", order="store_id")
     assert bands == ["red", "amber", "amber", "green", None]
@@ -55,7 +55,7 @@ def report(spark, rows) -> dict:
 
 
 def test_all_six_tests_on_a_table_worked_by_hand(spark):
-    # Off promotion, store type A sells 1, 2 and 3; on promotion, type B sells 3, 5 and 7 and runs out.
+    # Store type A sells 1, 2 and 3. Type B, on promotion, sells 3, 5 and 7 and runs out.
     rows = [(0, "A", 0, units, 1) for units in (1.0, 2.0, 3.0)]
     tests = report(spark, rows + [(1, "B", 1, units, 1) for units in (3.0, 5.0, 7.0)])
 
@@ -89,8 +89,7 @@ def test_a_test_that_cannot_be_computed_keeps_its_row(spark, rows):
 
 
 def test_counts_in_the_trillions_neither_overflow_nor_cancel(spark):
-    cells = [(promo, "AB"[promo], out, units) for promo in (0, 1) for out, units in ((0, 1), (1, 4))]
-    extra = [(promo, "AB"[promo], 0, 9) for promo in (0, 1)]
-    tests = report(spark, [(*cell, 10**12) for cell in cells + extra])
+    groups, outcomes = [(0, "A"), (1, "B")], [(0, 1.0), (1, 4.0), (0, 9.0)]
+    tests = report(spark, [(*group, *outcome, 10**12) for group in groups for outcome in outcomes])
     assert tests.pop("mann_whitney").p_value == pytest.approx(0.5)
     assert [row.p_value for row in tests.values()] == pytest.approx([1] * 5)

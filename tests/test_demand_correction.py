@@ -49,7 +49,8 @@ def test_exact_halves_are_rounded_to_even(spark, units, rounded):
     # Forty stocked days, none of them a Monday, give means of 2.675 and 1.025.
     stocked = [day for day in range(47) if day % 7]
     history = [("S1", "P1", day, units if day == 1 else 0, False) for day in stocked]
-    assert corrections(spark, [*history, ("S1", "P1", 49, 0, True)])["S1", 49] == (rounded, "series")
+    result = corrections(spark, [*history, ("S1", "P1", 49, 0, True)])
+    assert result["S1", 49] == (rounded, "series")
 
 
 def simulated_days(n_rows: int, stock_range: tuple[int, int]) -> np.ndarray:
@@ -76,7 +77,10 @@ def log_likelihood(days: np.ndarray, estimate: np.ndarray) -> float:
     result = 0.0
     for promotion, weekend, censored, sold in days:
         z = (sold - intercept - promo_effect * promotion - weekend_effect * weekend) / sigma
-        result += math.log(math.erfc(z / math.sqrt(2))) if censored else -z * z / 2 - math.log(sigma)
+        if censored:
+            result += math.log(math.erfc(z / math.sqrt(2)))
+        else:
+            result -= z * z / 2 + math.log(sigma)
     return result
 
 

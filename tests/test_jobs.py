@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.cli import main
 from shelfcast.jobs import reports, scoring, training
@@ -17,6 +18,7 @@ from shelfcast.jobs.layout import OutputFolder
 from shelfcast.models.demand import DemandModel
 from shelfcast.models.recommendations import with_scenarios
 from shelfcast.models.training import TrainingSettings
+from shelfcast.operators.risk_views import Request
 from shelfcast.plans.catalog import all_queries
 from shelfcast.schemas import REORDER_PLAN, SERIES_KEY
 from shelfcast.sources.raw import read_raw
@@ -49,7 +51,7 @@ def connection(chain):
 
 @pytest.fixture(scope="module")
 def recommendations(spark, out):
-    stored = scoring.find_recommendations(spark, out, scoring.Request())
+    stored = scoring.find_recommendations(spark, out, Request())
     return stored.toPandas().set_index(SERIES_KEY).sort_index()
 
 
@@ -65,7 +67,8 @@ def test_every_stage_passes_and_stores_its_outputs(spark, out, connection):
     n_planned = len(defined_rows(connection, "baseline_reorder_plan"))
 
     assert {(row.status, row.output_exists) for row in status} == {("pass", True)}
-    assert [row.n_rows for row in status] == [n_days, n_days, n_products, n_train, n_train, n_planned]
+    counts = [row.n_rows for row in status]
+    assert counts == [n_days, n_days, n_products, n_train, n_train, n_planned]
     assert [row.stage_no for row in status if row.holdout_score] == [4, 5]
     assert {path.parent.name for path in Path(out.reports).glob("*/_SUCCESS")} == {
         *("data_quality", "sparse_products", "panel_checks", "risk_tiers", "run_status"),
@@ -76,7 +79,8 @@ def test_every_stage_passes_and_stores_its_outputs(spark, out, connection):
 
 def test_a_restart_needs_no_raw_sources_and_leaves_reused_tables_alone(spark, copy, connection):
     before = data_files(copy.panel) | data_files(copy.features)
-    status = run_all(spark, None, copy.root, RunOptions(**FROM_FEATURES, use_models=False)).collect()
+    options = RunOptions(**FROM_FEATURES, use_models=False)
+    status = run_all(spark, None, copy.root, options).collect()
 
     assert [row.is_reused for row in status] == [True, True, False, False]
     assert status[0].n_rows == status[1].n_rows == len(defined_rows(connection, "ledger_audit"))
@@ -108,9 +112,8 @@ def test_a_failed_stockout_model_keeps_the_earlier_outputs(spark, copy):
 def test_a_model_that_loses_to_the_baseline_is_saved_with_a_warning(
     spark, chain_features, tmp_path, caplog
 ):
-    naive = "if(next_7_day_demand IS NULL, NULL, 7 * coalesce(rolling_mean_7, 0)) AS next_7_day_demand"
-    others = chain_features.drop("next_7_day_demand").columns
-    chain_features.selectExpr(*others, naive).write.parquet(f"{tmp_path}/features")
+    naive = F.expr("if(next_7_day_demand IS NULL, NULL, 7 * coalesce(rolling_mean_7, 0))")
+    chain_features.withColumn("next_7_day_demand", naive).write.parquet(f"{tmp_path}/features")
     paths = [f"{tmp_path}/{name}" for name in ("features", "model", "reports")]
     training.train_demand_model(spark, *paths, ONE_TREE)
     assert "No demand model beats the baseline" in caplog.text
@@ -129,11 +132,11 @@ def test_recommendations_extend_the_plan(recommendations, connection):
 
 
 def test_the_csv_files_list_the_riskiest_first(spark, copy, as_if_large):
-    table = scoring.store_recommendations(spark, copy)
+    advice = scoring.store_recommendations(spark, copy)
     files = sorted(Path(copy.recommendations).glob("*.csv"))
     rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
     risks = [float(row["stockout_probability"]) for row in rows]
-    assert len(files) > 1 and len(rows) == table.count()
+    assert len(files) > 1 and len(rows) == advice.count()
     assert risks == sorted(risks, reverse=True)
 
 
@@ -160,7 +163,8 @@ def test_scenarios_edit_only_what_they_name(spark, chain):
     )
     row = table(spark, columns, [(100.0, 95.0, 5.0, 0.05, -1.0, 1, 0, 3)])
     scenarios = read_raw(spark, chain, "whatif_scenarios")
-    assert with_scenarios(row, scenarios).orderBy("scenario_id").select(edited.split()).collect() == [
+    rows = with_scenarios(row, scenarios).orderBy("scenario_id")
+    assert rows.select(edited.split()).collect() == [
         (5, 0.05, -1, 1, 0, 5),
         (5, 0.05, -1, 1, 0, 3),
         (5, 0.05, -1, 0, 1, 12),

@@ -25,7 +25,8 @@ def test_running_totals_carry_over_from_slice_to_slice(spark):
     assert len(result.inputFiles()) == 8
     for kind in "abc":
         ordered = result.where(F.col("kind") == kind).orderBy(F.desc("amount"), "id").collect()
-        expected = list(accumulate(sorted((row[2] for row in rows if row[0] == kind), reverse=True)))
+        descending = sorted((row[2] for row in rows if row[0] == kind), reverse=True)
+        expected = list(accumulate(descending))
         assert [row.running_amount for row in ordered] == expected
         assert {row.total_amount for row in ordered} == {expected[-1]}
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 
-from shelfcast.operators import business, features
+from pyspark.sql import functions as F
+
+from shelfcast.operators import business, features, skew
 from shelfcast.plans.derived import Derived
 from shelfcast.schemas import PANEL
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 
 def shuffle_keys(plan: str) -> list[list[str]]:
@@ -47,3 +49,19 @@ def test_all_features_share_one_shuffle_and_one_sort(chain_features):
 def test_nothing_is_broadcast_beyond_the_threshold(spark, chain, as_if_large):
     plan = physical_plan(Derived(spark, chain).features)
     assert not re.search("Broadcast|Cartesian|Python", plan)
+
+
+def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 50)
+    rows = spark.range(6000).withColumn("key", F.expr("if(id % 2 = 0, -1, id)"))
+    counts = rows.where("key < 5000").groupBy("key").count().withColumn("twice", F.col("key") * 2)
+
+    joined = skew.join_splitting_hot_keys(rows, counts, "key", "count", spread_by=["id"])
+    assert_same_rows(joined, rows.join(counts.drop("count"), "key", "left"))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("twice").alias("n_rows"))
+    assert per_task.agg(F.max("n_rows")).first()[0] < 1500
+
+
+def test_splitting_hot_products_changes_no_feature(spark, chain, chain_features, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 100)
+    assert_same_rows(Derived(spark, chain).features, chain_features)

@@ -29,7 +29,8 @@ def test_rolling_stock_forward_equals_the_loop(spark):
             rows.append((date(day), "S1", product, start if day == 0 else 999, movement))
             expected.append((stock, max(stock + movement, 0), max(-stock - movement, 0)))
             stock = expected[-1][1]
-    days = table(spark, "date date, store_id string, product_id string, start long, move long", rows)
+    columns = "date date, store_id string, product_id string, start long, move long"
+    days = table(spark, columns, rows)
     rolled = roll_stock_forward(days, F.col("start"), F.col("move")).orderBy("product_id", "date")
     assert rolled.select("opening", "closing", "shortfall").collect() == expected
 
@@ -114,7 +115,8 @@ def test_a_row_answers_every_request_that_it_matches(spark):
         "store_id string, product_id string, city string, category string, score double, "
         "reorder_qty long"
     )
-    plan = table(spark, columns, [("S1", "a", "Brûle", "Dairy", 0.9, 1), ("S2", "b", None, None, 0, 0)])
+    rows = [("S1", "a", "Brûle", "Dairy", 0.9, 1), ("S2", "b", None, None, 0.0, 0)]
+    plan = table(spark, columns, rows)
     requests = [
         risk_views.Request(city="BRÛLE", risk_tier="high"),
         risk_views.Request(category="dairy", risk_tier="low"),
