@@ -6,14 +6,18 @@ otherwise its last labels would be made of those rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day
 from shelfcast.operators.features import HORIZON_DAYS
 from shelfcast.operators.ordering import latest_date
+from shelfcast.schemas import BIGINT, DATE, INT, schema_of
+from shelfcast.sources.scratch import small_table
 
 HOLDOUT_DAYS = 14
 N_FOLDS = 5
@@ -54,40 +58,45 @@ def balanced_weight(train: DataFrame, label: str) -> Column:
     return F.try_divide(F.lit(n_rows / 2), class_size)
 
 
-def expanding_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
-    """One row per validation fold over the train rows, with its dates and sizes.
+class Fold(NamedTuple):
+    """The dates and sizes of one validation fold."""
+
+    fold: int
+    train_end: dt.date | None
+    valid_start: dt.date
+    valid_end: dt.date
+    n_train: int
+    n_valid: int
+
+
+def expanding_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> list[Fold]:
+    """Lay out validation folds over the train rows, from their count per date.
 
     The folds validate on consecutive blocks of equally many dates at the end of the training
-    period, and each trains on everything more than a week before its block. The windows here
-    run over one row per date, so the calendar bounds them.
+    period, and each trains on everything more than a week before its block. With too few dates
+    to leave a block for training there are none.
     """
-    by_date = Window.orderBy(F.unix_date("date"))
-    week_earlier = by_date.rangeBetween(Window.unboundedPreceding, -HORIZON_DAYS - 1)
-    all_dates = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_dates = F.count("*").over(all_dates)
-    n_later_dates = n_dates - F.row_number().over(by_date)
-    block_size = F.floor(n_dates / (n_folds + 1))
-    return (
-        rows.where(is_train())
-        .groupBy("date")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumns(
-            {
-                "fold": (n_folds - F.floor(F.try_divide(n_later_dates, block_size))).cast("int"),
-                "train_end": F.max("date").over(week_earlier),
-                "n_train": F.coalesce(F.sum("n_rows").over(week_earlier), F.lit(0)),
-            }
-        )
-        .where(F.col("fold") >= 1)
-        .groupBy("fold")
-        .agg(
-            F.min_by("train_end", "date").alias("train_end"),
-            F.min("date").alias("valid_start"),
-            F.max("date").alias("valid_end"),
-            F.min_by("n_train", "date").alias("n_train"),
-            F.sum("n_rows").alias("n_valid"),
-        )
+    n_rows = dict(rows.where(is_train()).groupBy("date").count().collect())
+    dates = sorted(n_rows)
+    size = len(dates) // (n_folds + 1)
+
+    def lay_out(fold: int) -> Fold:
+        first = len(dates) - (n_folds + 1 - fold) * size
+        valid = dates[first : first + size]
+        train = [date for date in dates if (valid[0] - date).days > HORIZON_DAYS]
+        n_train, n_valid = (sum(n_rows[date] for date in part) for part in (train, valid))
+        return Fold(fold, max(train, default=None), valid[0], valid[-1], n_train, n_valid)
+
+    return [lay_out(fold) for fold in range(1, n_folds + 1)] if size else []
+
+
+def fold_table(rows: DataFrame) -> DataFrame:
+    """The ``expanding_folds`` of ``rows``, one row each."""
+    schema = schema_of(
+        fold=INT, train_end=DATE, valid_start=DATE, valid_end=DATE, n_train=BIGINT, n_valid=BIGINT
     )
+    folds = [fold._asdict() for fold in expanding_folds(rows)]
+    return small_table(rows.sparkSession, folds, schema)
 
 
 @dataclass(frozen=True, eq=False)
@@ -114,6 +123,6 @@ def fold_blocks(rows: DataFrame, trainable_only: bool = True) -> list[Block]:
             is_train() & F.col("date").between(fold.valid_start, fold.valid_end),
             fold.fold,
         )
-        for fold in sorted(expanding_folds(rows).collect())
+        for fold in expanding_folds(rows)
         if fold.n_train or not trainable_only
     ]

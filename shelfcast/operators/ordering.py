@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import or_zero
-from shelfcast.sources.scratch import materialize
+from shelfcast.functions.numeric import or_zero, total
+from shelfcast.schemas import INT, schema_of
+from shelfcast.sources.scratch import materialize, small_table
 
 Order = Sequence[Column | str]
 
@@ -35,9 +37,36 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFram
 
 
 def top_list(rows: DataFrame, order: Order, size: int) -> DataFrame:
-    """The first ``size`` rows of a table, numbered in ``place``. Only they meet in one task."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(size).withColumn("place", place)
+    """The first ``size`` rows of a table, numbered in ``place``. Each task sends just that many."""
+    first = rows.orderBy(*order).take(size)
+    numbered = [{**row.asDict(), "place": place} for place, row in enumerate(first, start=1)]
+    return small_table(rows.sparkSession, numbered, schema_of(rows.schema, place=INT))
+
+
+def _offsets_in_groups(sums: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per group and slice, what its earlier slices hold and what all of them hold."""
+    slices = Window.partitionBy(*by).orderBy("slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return sums.select(
+        *by,
+        "slice",
+        *[or_zero(F.sum(name).over(earlier)).alias(f"running_{name}") for name in measures],
+        *[F.sum(name).over(every).alias(f"total_{name}") for name in measures],
+    )
+
+
+def _offsets_in_table(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The same without groups, where there is at most one row per shuffle partition."""
+    slices = sorted(sums.collect())
+    offsets = [{"slice": row.slice} for row in slices]
+    columns = {"slice": INT}
+    for name in measures:
+        *earlier, whole = accumulate((row[name] for row in slices), initial=0)
+        for offset, amount in zip(offsets, earlier):
+            offset |= {f"running_{name}": amount, f"total_{name}": whole}
+        columns |= dict.fromkeys([f"running_{name}", f"total_{name}"], sums.schema[name].dataType)
+    return small_table(sums.sparkSession, offsets, schema_of(**columns))
 
 
 def with_running_totals(
@@ -54,26 +83,15 @@ def with_running_totals(
         rows.repartitionByRange(*by, *order).withColumn("slice", F.spark_partition_id())
     )
     slice_key = [*by, "slice"]
-    slices = Window.partitionBy(*by).orderBy("slice")
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*slice_key)
-        .agg(*[F.sum(name).alias(name) for name in measures])
-        .select(
-            *slice_key,
-            *[F.sum(name).over(earlier_slices).alias(f"running_{name}") for name in measures],
-            *[F.sum(name).over(all_slices).alias(f"total_{name}") for name in measures],
-        )
-    )
+    sums = sliced.groupBy(*slice_key).agg(*[total(name).alias(name) for name in measures])
+    offsets = _offsets_in_groups(sums, measures, by) if by else _offsets_in_table(sums, measures)
     so_far = (
         Window.partitionBy(*slice_key)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = {
-        f"running_{name}": or_zero(f"running_{name}") + F.sum(name).over(so_far)
-        for name in measures
+        f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in measures
     }
     return sliced.join(offsets, slice_key).withColumns(running).drop("slice")
 

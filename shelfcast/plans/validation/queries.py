@@ -45,7 +45,7 @@ def holdout_split(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def time_series_folds(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The dates and sizes of the five expanding validation folds."""
-    return splits.expanding_folds(_split_ledger(spark, raw_folder))
+    return splits.fold_table(_split_ledger(spark, raw_folder))
 
 
 def demand_model_inputs(spark: SparkSession, raw_folder: str) -> DataFrame:

@@ -102,7 +102,9 @@ def test_a_failed_cleaning_stops_the_run(spark, tmp_path):
     assert {(row.n_rows, row.output_exists) for row in status} == {(None, False)}
 
 
-def test_a_failed_stockout_model_keeps_the_earlier_outputs(spark, copy):
+def test_a_failed_stockout_model_keeps_the_earlier_outputs(spark, copy, monkeypatch):
+    comparison = spark.read.parquet(f"{copy.reports}/demand_models")
+    monkeypatch.setattr(training, "train_demand_model", lambda *_: comparison)
     options = RunOptions(**FROM_FEATURES, demand=ONE_TREE, stockout=TrainingSettings(["unknown"]))
     status = run_all(spark, None, copy.root, options).collect()
     assert [row.status for row in status] == ["pass"] * 4 + ["fail", "not_run"]

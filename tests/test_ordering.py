@@ -31,6 +31,11 @@ def test_running_totals_carry_over_from_slice_to_slice(spark):
         assert {row.total_amount for row in ordered} == {expected[-1]}
 
 
+def test_running_totals_of_a_whole_table(spark):
+    result = with_running_totals(spark.range(1, 301), ["id"], ["id"]).orderBy("id").collect()
+    assert result == [(n, n * (n + 1) // 2, 45_150) for n in range(1, 301)]
+
+
 def test_positions_run_through_the_whole_table(spark):
     numbered = with_position(spark.range(500), [F.desc("id")])
     assert column(numbered, "position", order="id") == list(range(500, 0, -1))
