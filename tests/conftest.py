@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -20,8 +22,41 @@ SMALL_DATA_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.driver.memory": "6g",
+    "spark.buffer.pageSize": "1m",
     "spark.ui.showConsoleProgress": "false",
 }
+# A test that uses one of these changes or watches something global, so it has to run alone.
+EXCLUSIVE_FIXTURES = {"configure", "monkeypatch", "caplog", "capsys"}
+OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, tmp_path_factory):
+    """Run a module's tests in threads: one after another, tiny Spark jobs leave the cores idle.
+
+    They may take parameters, ``tmp_path``, and fixtures that last for the module or longer.
+    """
+
+    def argument(test: pytest.Function, name: str) -> object:
+        if hasattr(test, "callspec") and name in test.callspec.params:
+            return test.callspec.params[name]
+        return tmp_path_factory.mktemp("t") if name == "tmp_path" else request.getfixturevalue(name)
+
+    with ThreadPoolExecutor(8) as pool:
+        for test in request.session.items:
+            if test.module is request.module and EXCLUSIVE_FIXTURES.isdisjoint(test.fixturenames):
+                names = inspect.signature(test.function).parameters
+                arguments = [argument(test, name) for name in names]
+                test.stash[OUTCOME] = pool.submit(test.function, *arguments)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Report the outcome of a test that ran side by side, raising what it raised."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True
 
 
 @pytest.fixture(scope="session")

@@ -72,7 +72,7 @@ def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
 
 def defined_rows(connection: duckdb.DuckDBPyConnection, name: str) -> pa.Table:
     """The result of the named SQL definition."""
-    return connection.sql(sql_definition(name)).to_arrow_table()
+    return connection.cursor().sql(sql_definition(name)).to_arrow_table()
 
 
 def _sort_key(row: dict) -> tuple:

@@ -10,6 +10,8 @@ from shelfcast.operators import kpis, significance
 from shelfcast.operators.segments import product_segments
 from tests.support import column, table
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 FREQUENCIES = "promotion_flag int, store_type string, stockout_flag int, value double, n_rows long"
 
 

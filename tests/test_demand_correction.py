@@ -13,6 +13,8 @@ from shelfcast.operators.sales import clean_sales, daily_sales
 from shelfcast.operators.tobit import censored_regression
 from tests.support import date, ledger_row, raw_table, sale, table
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 DAYS = "category string, date date, promotion_flag int, is_censored int, quantity_sold double"
 
 

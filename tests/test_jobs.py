@@ -25,6 +25,8 @@ from shelfcast.sources.raw import read_raw
 from shelfcast.sources.tables import MissingTable, is_finished, read_table
 from tests.support import assert_same_rows, data_files, database, defined_rows, table
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 ONE_TREE = TrainingSettings(candidates=["tree"], cross_validate=False)
 QUICK = {"demand": ONE_TREE, "stockout": ONE_TREE}
 FROM_FEATURES = {"skip_cleaning": True, "skip_features": True}
@@ -38,9 +40,8 @@ def out(spark, chain, tmp_path_factory) -> OutputFolder:
     return folder
 
 
-@pytest.fixture
-def copy(out, tmp_path) -> OutputFolder:
-    """A copy of it that a test may change."""
+def copy_of(out: OutputFolder, tmp_path: Path) -> OutputFolder:
+    """A copy of an output folder that a test may change."""
     return OutputFolder(str(shutil.copytree(out.root, tmp_path / "copy")))
 
 
@@ -77,7 +78,8 @@ def test_every_stage_passes_and_stores_its_outputs(spark, out, connection):
     }
 
 
-def test_a_restart_needs_no_raw_sources_and_leaves_reused_tables_alone(spark, copy, connection):
+def test_a_restart_leaves_the_reused_tables_alone(spark, out, tmp_path, connection):
+    copy = copy_of(out, tmp_path)
     before = data_files(copy.panel) | data_files(copy.features)
     options = RunOptions(**FROM_FEATURES, use_models=False)
     status = run_all(spark, None, copy.root, options).collect()
@@ -89,7 +91,8 @@ def test_a_restart_needs_no_raw_sources_and_leaves_reused_tables_alone(spark, co
     assert_same_rows(plan, defined_rows(connection, "baseline_reorder_plan"))
 
 
-def test_a_half_written_stage_cannot_be_skipped(spark, copy):
+def test_a_half_written_stage_cannot_be_skipped(spark, out, tmp_path):
+    copy = copy_of(out, tmp_path)
     Path(copy.features, "_SUCCESS").unlink()
     with pytest.raises(MissingTable, match="Cannot skip features"):
         run_all(spark, None, copy.root, RunOptions(**FROM_FEATURES))
@@ -102,7 +105,8 @@ def test_a_failed_cleaning_stops_the_run(spark, tmp_path):
     assert {(row.n_rows, row.output_exists) for row in status} == {(None, False)}
 
 
-def test_a_failed_stockout_model_keeps_the_earlier_outputs(spark, copy, monkeypatch):
+def test_a_failed_stockout_model_keeps_the_earlier_outputs(spark, out, tmp_path, monkeypatch):
+    copy = copy_of(out, tmp_path)
     comparison = spark.read.parquet(f"{copy.reports}/demand_models")
     monkeypatch.setattr(training, "train_demand_model", lambda *_: comparison)
     options = RunOptions(**FROM_FEATURES, demand=ONE_TREE, stockout=TrainingSettings(["unknown"]))
@@ -133,7 +137,8 @@ def test_recommendations_extend_the_plan(recommendations, connection):
     assert list(advice.risk_tier == "HIGH") == list(advice.stockout_probability >= 0.7)
 
 
-def test_the_csv_files_list_the_riskiest_first(spark, copy, as_if_large):
+def test_the_csv_files_list_the_riskiest_first(spark, out, tmp_path, as_if_large):
+    copy = copy_of(out, tmp_path)
     advice = scoring.store_recommendations(spark, copy)
     files = sorted(Path(copy.recommendations).glob("*.csv"))
     rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
@@ -143,7 +148,8 @@ def test_the_csv_files_list_the_riskiest_first(spark, copy, as_if_large):
 
 
 @pytest.mark.parametrize("damaged", ["manifest/_SUCCESS", "tables/levels/*.parquet"])
-def test_an_unusable_demand_model_gives_way_to_the_baseline(spark, copy, connection, damaged):
+def test_the_baseline_replaces_an_unusable_demand_model(spark, out, tmp_path, connection, damaged):
+    copy = copy_of(out, tmp_path)
     (file,) = Path(copy.demand_model).glob(damaged)
     if file.suffix:
         file.write_text("made-up damage")
@@ -204,7 +210,8 @@ def test_series_check_sums_up_the_saved_models_forecasts(spark, out, chain_featu
     assert scoring.check_series(spark, out, "S2", "P1").count() == 1
 
 
-def test_every_panel_row_gets_a_risk_label(spark, copy, connection):
+def test_every_panel_row_gets_a_risk_label(spark, out, tmp_path, connection):
+    copy = copy_of(out, tmp_path)
     labels = scoring.store_risk_labels(spark, copy)
     shared = ["date", *SERIES_KEY, "split_name", "stockout_next_7"]
     expected = defined_rows(connection, "stockout_model_inputs").select(shared)

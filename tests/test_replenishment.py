@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import reasons, replenishment, risk_views
@@ -13,6 +14,8 @@ from shelfcast.schemas import FEATURES
 from shelfcast.sources.scratch import small_table
 from tests.support import column, date, table
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def feature_rows(spark, rows: list[dict]):
     usual = {"date": date(0), "store_id": "S1", "category": "Dairy", "days_of_inventory": 9.0}

@@ -19,6 +19,8 @@ from shelfcast.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.made_up_chain import chain_records
 from tests.support import moment, raw_table, sale
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def test_csv_files_keep_every_value(spark, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})

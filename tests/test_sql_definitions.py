@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from shelfcast.plans.catalog import all_queries
 from shelfcast.plans.definitions import sql_files
 from tests.support import assert_same_rows, database, defined_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in sql_files()]
 # SQL has no tail probabilities, so for these it states the columns up to the p-value.
@@ -47,25 +47,13 @@ def connections(folders):
     return {tables: database(folder) for tables, folder in folders.items()}
 
 
-@pytest.fixture(scope="module")
-def results(spark, folders):
-    """The queries run side by side, since each alone leaves most cores idle."""
-
-    def run(tables, name):
-        return QUERIES[name](spark, folders[tables]).toArrow()
-
-    cases = CASES + [("odd_chain", name) for name in DEFINED_UP_TO_P_VALUE]
-    pool = ThreadPoolExecutor(8)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("tables, name", CASES)
-def test_query_matches_its_definition(tables, name, results, connections):
-    assert_same_rows(results[tables, name].result(), defined_rows(connections[tables], name))
+def test_query_matches_its_definition(spark, tables, name, folders, connections):
+    result = QUERIES[name](spark, folders[tables])
+    assert_same_rows(result, defined_rows(connections[tables], name))
 
 
 @pytest.mark.parametrize("name", DEFINED_UP_TO_P_VALUE)
-def test_statistic_matches_its_definition(name, results, connections):
+def test_statistic_matches_its_definition(spark, name, chain, connections):
     expected = defined_rows(connections["odd_chain"], DEFINED_UP_TO_P_VALUE[name])
-    assert_same_rows(results["odd_chain", name].result().select(expected.column_names), expected)
+    assert_same_rows(QUERIES[name](spark, chain).toArrow().select(expected.column_names), expected)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.jobs.sales_store import SalesStore
@@ -15,6 +16,8 @@ from shelfcast.streaming.sales import start_daily_sales
 from tests.made_up_chain import chain_records
 from tests.support import assert_same_rows, database, date, defined_rows, ledger_row, write_raw
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def stream(spark, folder: Path, source: str, runs: list[list[list[dict]]], start) -> None:
     """Land each run's files, a batch each, and start the query anew for every run.
