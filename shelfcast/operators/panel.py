@@ -49,8 +49,8 @@ def observed_days(ledger: DataFrame, daily: DataFrame) -> DataFrame:
 def match_days(ledger: DataFrame, daily: DataFrame) -> DataFrame:
     """The observed days with their history means, computed now: the one pass over the raw facts.
 
-    All later steps only scan this narrow table. Sales without a ledger row are kept, apart from
-    the rows ``in_ledger``, because they count towards a product's history.
+    All later steps only scan this narrow table. Sales without a ledger row are kept too, with
+    ``in_ledger`` null, because they count towards a product's history.
     """
     both = ledger.withColumn("in_ledger", F.lit(True)).join(daily, DAY_KEY, "full")
     return materialize(with_history_means(_with_idle_days_filled(both), [*SERIES_KEY, "in_ledger"]))

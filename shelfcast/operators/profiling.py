@@ -73,9 +73,15 @@ def approximate_distinct_counts(transactions: DataFrame, log2_sketch_size: int =
         "n_products": trimmed("product_id"),
         "n_customers": F.col("customer_id"),
     }
-    per_store = transactions.groupBy(trimmed("store_id").alias("store")).agg(
+    sketches = [
         F.count("*").alias("n_rows"),
         *[F.theta_sketch_agg(ids, log2_sketch_size).alias(name) for name, ids in counted.items()],
+    ]
+    # One set of empty sketches gives the chain its row even if the feed has none.
+    per_store = (
+        transactions.groupBy(trimmed("store_id").alias("store"))
+        .agg(*sketches)
+        .unionByName(transactions.where(F.lit(False)).agg(*sketches), allowMissingColumns=True)
     )
     grains = labelled_rows("grain", ["store_id"], {"store": ["store"], "chain": [F.lit("ALL")]})
     estimates = [

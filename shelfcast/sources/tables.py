@@ -31,6 +31,10 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/_SUCCESS")
 
 
+def _holds_data(spark: SparkSession, path: str) -> bool:
+    return any(not name.startswith(("_", ".")) for name in files.entry_names(spark, path))
+
+
 def _has_pending_update(spark: SparkSession, path: str) -> bool:
     is_applied = files.exists(spark, f"{path}/{_JOURNAL_APPLIED}")
     return not is_applied and is_finished(spark, f"{path}/{_JOURNAL}")
@@ -71,7 +75,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         raise MissingTable(f"There is no finished table at {path}; run the job that stores it")
     if _has_pending_update(spark, path):
         raise MissingTable(f"An update of the table at {path} did not finish; run it again")
-    if all(name.startswith(("_", ".")) for name in files.entry_names(spark, path)):
+    if not _holds_data(spark, path):
         return small_table(spark, [], schema)
     return check_schema(spark.read.parquet(path), schema, path)
 
@@ -105,9 +109,12 @@ class StoredTable:
     partitioning: Partitioning | None = None
 
     def create_if_missing(self) -> None:
-        """Start an empty table unless a finished one is there."""
-        if not is_finished(self.spark, self.path):
-            self.replace(small_table(self.spark, [], self.schema))
+        """Start an empty table unless there is one. A half-written one is an error."""
+        if is_finished(self.spark, self.path):
+            return
+        if _holds_data(self.spark, self.path):
+            raise MissingTable(f"The table at {self.path} is half-written; load it again")
+        self.replace(small_table(self.spark, [], self.schema))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions into which ``rows`` fall."""

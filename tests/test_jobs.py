@@ -147,12 +147,13 @@ def test_the_csv_files_list_the_riskiest_first(spark, out, tmp_path, as_if_large
     assert risks == sorted(risks, reverse=True)
 
 
-@pytest.mark.parametrize("damaged", ["manifest/_SUCCESS", "tables/levels/*.parquet"])
+@pytest.mark.parametrize("damaged", ["manifest/_SUCCESS", "metadata/part*", "tables/levels/part*"])
 def test_the_baseline_replaces_an_unusable_demand_model(spark, out, tmp_path, connection, damaged):
     copy = copy_of(out, tmp_path)
     (file,) = Path(copy.demand_model).glob(damaged)
     if file.suffix:
-        file.write_text("made-up damage")
+        # The corrupted content is made up for the test.
+        file.write_text("not a model")
     else:
         file.unlink()
     advice = scoring.store_recommendations(spark, copy)
