@@ -7,12 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.sources.scratch import small_table
+from shelfcast.sources.scratch import materialize
 
 # A key with more rows than this is split into parts of about this size.
 ROWS_PER_PART = 500_000
-# Only the heaviest keys need it: any other holds less than a ten-thousandth of all rows.
-MAX_SPLIT_KEYS = 10_000
 
 
 def join_splitting_hot_keys(
@@ -24,17 +22,17 @@ def join_splitting_hot_keys(
     for each salt. Adaptive execution would not split that key when the next step groups or
     windows by it too, as that step then reuses the join's partitioning. Without hot keys this is
     a plain join, and the reuse is kept.
+
+    Every hot key is split. They are stored as a table, which has at most one row per
+    ``ROWS_PER_PART`` rows and which Spark broadcasts only after seeing its size.
     """
-    n_parts = F.ceil(F.col(row_count) / ROWS_PER_PART).alias("n_parts")
-    heavy = table.select(key, n_parts).where(F.col("n_parts") > 1)
-    hot_keys = heavy.orderBy(F.desc("n_parts"), key).take(MAX_SPLIT_KEYS)
-    if not hot_keys:
+    n_parts = F.ceil(F.col(row_count) / ROWS_PER_PART)
+    hot_keys = table.where(F.col(row_count) > ROWS_PER_PART).select(key, n_parts.alias("n_parts"))
+    if hot_keys.isEmpty():
         return rows.join(table.drop(row_count), key, "left")
 
-    parts = small_table(rows.sparkSession, [row.asDict() for row in hot_keys], heavy.schema)
-    n_salts = F.coalesce("n_parts", F.lit(1))
-    salt = F.pmod(F.xxhash64(*spread_by), n_salts)
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    salted = rows.join(F.broadcast(parts), key, "left").withColumn("salt", salt)
-    repeated = table.join(F.broadcast(parts), key, "left").withColumn("salt", every_salt)
+    salt = F.pmod(F.xxhash64(*spread_by), F.coalesce("n_parts", F.lit(1)))
+    every_salt = F.explode(F.sequence(F.lit(0), F.greatest(n_parts, F.lit(1)) - 1))
+    salted = rows.join(materialize(hot_keys), key, "left").withColumn("salt", salt)
+    repeated = table.withColumn("salt", every_salt)
     return salted.join(repeated, [key, "salt"], "left").drop("salt", "n_parts", row_count)
