@@ -21,9 +21,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SMALLEST_P_VALUE = 1e-300
 _PRECISION = 1e-15
-# From here on the chi-square limit of the F distribution is closer than the beta function can be
-# evaluated in double precision.
-_LIMIT_DOF = 1e10
 
 
 def _continued_fraction(terms: Iterator[tuple[float, float]]) -> float:
@@ -49,16 +46,19 @@ def _log_beta(a: float, b: float) -> float:
 
 
 def _incomplete_beta(a: float, b: float, odds: float) -> float:
-    """The regularised incomplete beta function at x = 1 / (1 + odds)."""
-    x = 1 / (1 + odds)
+    """The regularised incomplete beta function at x = 1 / (1 + odds).
+
+    The continued fraction is the one in the odds. That in x would cancel for huge ``a``, where x
+    is all but 1.
+    """
 
     def terms() -> Iterator[tuple[float, float]]:
         yield 1.0, 1.0
         for m in count():
-            yield -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)), 1.0
-            yield (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2)), 1.0
+            yield (a + m) * (m + 1 - b) / (odds * (a + 2 * m) * (a + 2 * m + 1)), 1.0
+            yield (m + 1) * (a + b + m) / (odds * (a + 2 * m + 1) * (a + 2 * m + 2)), 1.0
 
-    log_factor = -a * math.log1p(odds) - b * math.log1p(1 / odds) - _log_beta(a, b)
+    log_factor = -a * math.log1p(odds) - (b - 1) * math.log1p(1 / odds) - _log_beta(a, b)
     return math.exp(log_factor) * _continued_fraction(terms()) / a
 
 
@@ -88,8 +88,6 @@ def f_tail(statistic: float, dof_between: float, dof_within: float) -> float:
     """The upper tail of the F distribution."""
     if statistic <= 0:
         return 1.0
-    if dof_within > _LIMIT_DOF:
-        return chi_square_tail(statistic * dof_between, dof_between)
     a, b, odds = dof_within / 2, dof_between / 2, statistic * dof_between / dof_within
     if odds > (b + 1) / (a + 1):
         return _incomplete_beta(a, b, odds)

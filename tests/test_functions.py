@@ -98,14 +98,14 @@ def test_f_tail_is_the_integral_of_its_density(statistic, between, within):
     assert f_tail(statistic, between, within) == pytest.approx(expected, rel=1e-6, abs=0)
 
 
-@pytest.mark.parametrize("within", [10, 38_998, 1e7, 9e9, 1e12])
+@pytest.mark.parametrize("within", [10, 38_998, 1e7, 9e9, 1.1e10, 1e12, 1e16])
 @pytest.mark.parametrize("statistic", [0.5, 9.5, 300.0])
 def test_f_tail_keeps_its_closed_form_for_any_number_of_rows(statistic, within):
     expected = math.exp(-within / 2 * math.log1p(2 * statistic / within))
-    assert f_tail(statistic, 2, within) == pytest.approx(expected, rel=1e-6, abs=0)
+    assert f_tail(statistic, 2, within) == pytest.approx(expected, rel=1e-10, abs=0)
 
 
-@pytest.mark.parametrize("dof", [1e9, 9e9, 1e13])
+@pytest.mark.parametrize("dof", [1e9, 9e9, 1e13, 1e18])
 @pytest.mark.parametrize("statistic", [-0.3, 1.96, 6.0])
 def test_t_approaches_the_normal_distribution(statistic, dof):
     expected = 2 * normal_tail(abs(statistic))
