@@ -7,10 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.profiling import column_profiles
-from shelfcast.schemas import RAW_SCHEMAS
 from shelfcast.session import concurrently
-from shelfcast.sources.csv_files import read_csv
-from shelfcast.sources.raw import Sources
+from shelfcast.sources.raw import Sources, find_source, read_raw_csv
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import write_table
 from shelfcast.sources.till_exports import broken_lines, parse_till_lines, readable_sales
@@ -24,7 +22,7 @@ def load_csv_sources(
     All five headers are checked before any earlier table is replaced.
     """
     delivered = {
-        name: read_csv(spark, f"{csv_folder}/{name}.csv", RAW_SCHEMAS[name], multi_line)
+        name: read_raw_csv(spark, find_source(spark, csv_folder, name, ["csv"]), name, multi_line)
         for name in Sources._fields
     }
     writes = [

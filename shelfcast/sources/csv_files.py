@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.ordering import with_running_totals
 from shelfcast.schemas import SchemaMismatch
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import require_replaceable
 
 _DIALECT = {
@@ -15,6 +18,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _EXACT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
+# The low bits of ``monotonically_increasing_id`` count the rows of a task up to this.
+_TASK_ROWS = 1 << 33
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -45,3 +50,20 @@ def read_csv(
     return spark.read.csv(
         path, schema, enforceSchema=False, mode="FAILFAST", multiLine=multi_line, **_DIALECT
     )
+
+
+def with_line_order(rows: DataFrame, path: str) -> DataFrame:
+    """Add ``line_order`` to rows straight from the CSV files at ``path``, however those are split.
+
+    It grows with the file's name, with the byte at which the split starts, and with the row's
+    number in its task. A split has far fewer rows than bytes, so it never reaches into the next.
+    """
+    listing = rows.sparkSession.read.format("binaryFile").load(path)
+    spans = listing.select("_metadata.file_path", (F.col("length") + _TASK_ROWS).alias("span"))
+    files = with_running_totals(spans, ["file_path"], ["span"]).select(
+        "file_path", (F.col("running_span") - F.col("span")).alias("file_start")
+    )
+    in_file = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _TASK_ROWS
+    located = rows.select("*", "_metadata.file_path", in_file.alias("in_file"))
+    line_order = (F.col("file_start") + F.col("in_file")).alias("line_order")
+    return located.join(materialize(files), "file_path").select(*rows.columns, line_order)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.schemas import RAW_SCHEMAS, SALES, cast_to_schema
 from shelfcast.sources import files
-from shelfcast.sources.csv_files import csv_header, read_csv
+from shelfcast.sources.csv_files import csv_header, read_csv, with_line_order
 from shelfcast.sources.scratch import small_table
 
 # Other names under which a source may be delivered.
@@ -27,15 +28,25 @@ class Sources(NamedTuple):
     external_factors: DataFrame
 
 
-def _read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, name: str, multi_line: bool = True) -> DataFrame:
+    """Read one source from a CSV file or a folder of them; see ``read_csv``.
+
+    A till log may lack ``logged_at``. It must then have one sale per line, and is read in parallel
+    splits; the order of file names and of lines says which copy of a sale came first.
+    """
     if name == "pos_transactions" and csv_header(spark, path) == SALES.names:
-        # Without logging times, the order of the lines says which copy of a sale came first.
-        line_order = F.timestamp_micros(F.monotonically_increasing_id())
-        sales = read_csv(spark, path, SALES)
-        if len(sales.inputFiles()) > 1:
-            raise ValueError(f"{path} comes in several files, so it needs the column logged_at")
-        return sales.withColumn("logged_at", line_order)
-    return read_csv(spark, path, RAW_SCHEMAS[name])
+        sales = with_line_order(read_csv(spark, path, SALES, multi_line=False), path)
+        return sales.select(*SALES.names, F.timestamp_micros("line_order").alias("logged_at"))
+    return read_csv(spark, path, RAW_SCHEMAS[name], multi_line)
+
+
+def find_source(spark: SparkSession, folder: str, name: str, formats: Sequence[str]) -> str:
+    """The path of a source, under any of its names, in the first of ``formats`` that is there."""
+    for stem, suffix in product([name, *_ALIASES.get(name, [])], formats):
+        if files.exists(spark, path := f"{folder}/{stem}.{suffix}"):
+            return path
+    wanted = " or ".join(f"{name}.{suffix}" for suffix in formats)
+    raise FileNotFoundError(f"{folder} holds no {wanted}")
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,13 +54,10 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     Either may be a file or a folder of files. A missing column is an error.
     """
-    for stem in [name, *_ALIASES.get(name, [])]:
-        parquet, csv = f"{folder}/{stem}.parquet", f"{folder}/{stem}.csv"
-        if files.exists(spark, parquet):
-            return cast_to_schema(spark.read.parquet(parquet), RAW_SCHEMAS[name], parquet)
-        if files.exists(spark, csv):
-            return _read_raw_csv(spark, csv, name)
-    raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
+    path = find_source(spark, folder, name, ["parquet", "csv"])
+    if path.endswith(".csv"):
+        return read_raw_csv(spark, path, name)
+    return cast_to_schema(spark.read.parquet(path), RAW_SCHEMAS[name], path)
 
 
 def read_sources(spark: SparkSession, folder: str, unused: Collection[str] = ()) -> Sources:

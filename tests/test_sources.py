@@ -51,6 +51,28 @@ def test_a_till_log_without_logging_times_goes_by_line_order(spark, tmp_path):
     assert (kept.quantity, kept.hour) == (5, 9)
 
 
+def test_such_a_log_is_read_in_splits_and_files(spark, chain, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"})
+    for name, rows in read_sources(spark, chain)._asdict().items():
+        if name != "pos_transactions":
+            write_csv(rows.limit(5), f"{tmp_path}/{name}.csv")
+    # The quantity numbers the lines, and an id comes back every 7 lines for a while.
+    ids = [f"T{number % 7 + 7 * (number // 130)}" for number in range(1500)]
+    lines = [f"{id_},2024-10-07,S1,P1,{n},9.5,0,0,C1,Card,9" for n, id_ in enumerate(ids)]
+    (tmp_path / "transactions.csv").mkdir()
+    for name, part in {"a 1": lines[:20], "b": lines[20:1480], "c": lines[1480:]}.items():
+        text = "\n".join([",".join(SALES.names), *part])
+        (tmp_path / "transactions.csv" / f"{name}.csv").write_text(text)
+
+    direct = read_raw(spark, str(tmp_path), "pos_transactions")
+    assert direct.select(F.spark_partition_id()).distinct().count() > 10
+    load_csv_sources(spark, str(tmp_path), f"{tmp_path}/raw")
+    for log in (direct, read_raw(spark, f"{tmp_path}/raw", "pos_transactions")):
+        assert [row.quantity for row in log.orderBy("logged_at").collect()] == list(range(1500))
+        kept = dict(clean_sales(log).select("transaction_id", "quantity").collect())
+        assert kept == {id_: ids.index(id_) for id_ in set(ids)}
+
+
 def test_loading_csv_sources_stores_and_profiles_them(spark, chain, tmp_path):
     for name, rows in read_sources(spark, chain)._asdict().items():
         write_csv(rows, f"{tmp_path}/csv/{name}.csv")
