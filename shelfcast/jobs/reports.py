@@ -71,13 +71,13 @@ def store_significance_report(
 ) -> DataFrame:
     """Store the six hypothesis tests, with the group summary and the normality check beside them.
 
-    The panel is scanned once, for its sales frequencies.
+    The panel is scanned once, for the four columns that its sales frequencies need.
     """
-    panel = read_table(spark, panel_path, significance.TESTED_COLUMNS)
+    frequencies = significance.sales_frequencies(read_table(spark, panel_path, PANEL))
     analyses = {
-        "hypothesis_tests": significance.significance_report,
+        "hypothesis_tests": partial(significance.significance_report, frequencies),
         "sales_by_group": significance.group_summary,
         "sales_normality": significance.normality_check,
     }
-    stored = _store_analyses(significance.sales_frequencies(panel), analyses, report_folder)
+    stored = _store_analyses(significance.compared_groups(frequencies), analyses, report_folder)
     return stored["hypothesis_tests"]

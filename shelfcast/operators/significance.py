@@ -2,7 +2,8 @@
 
 Units sold are whole numbers with few distinct values, so the panel is reduced once, by
 ``sales_frequencies``, to how often each quantity occurs in each group. Ranks, medians and moments
-all follow exactly from those frequencies, without sampling and without sorting the panel.
+all follow exactly from those frequencies, without sampling and without sorting the panel. Most
+tests take them as ``compared_groups``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfcast.functions.distributions import (
     chi_square_tail,
@@ -23,14 +23,14 @@ from shelfcast.functions.distributions import (
 )
 from shelfcast.functions.numeric import at_least, or_zero, percent_change, total, varies
 from shelfcast.functions.rows import labelled_rows
-from shelfcast.operators.ordering import exact_medians, with_running_totals
+from shelfcast.operators.ordering import median_of_counts, with_running_totals
 from shelfcast.schemas import PANEL, STRING, schema_of
 from shelfcast.sources.scratch import materialize, small_table
 
 SIGNIFICANCE_LEVEL = 0.05
 FACTORS = ("promotion_flag", "store_type", "stockout_flag")
-# The part of the panel that the tests read.
-TESTED_COLUMNS = StructType([PANEL[name] for name in (*FACTORS, "quantity_sold")])
+_DIMENSIONS = ("promotion_flag", "store_type")
+_GROUP = ["dimension", "group_value"]
 _PROMOTION_GROUPS = {"promo": 1, "base": 0}
 
 
@@ -40,8 +40,38 @@ def sales_frequencies(days: DataFrame, factors: Sequence[str] = FACTORS) -> Data
     return materialize(days.groupBy(*factors, value).agg(F.count("*").alias("n_rows")))
 
 
-def _typed_stores(frequencies: DataFrame) -> DataFrame:
-    return frequencies.where(F.col("store_type").isNotNull())
+def compared_groups(frequencies: DataFrame) -> DataFrame:
+    """The frequencies per ``dimension`` and ``group_value``, with all that the tests share.
+
+    Each ``value`` has its ``rank`` among all rows of the dimension, and its group's ``median``. One
+    running total gives both, as the rows of a dimension are counted once more as a pooled group.
+    Tied values share their mean rank. Ranks are taken around 0, which avoids subtracting huge
+    numbers later.
+    """
+    dimensions = [name for name in _DIMENSIONS if name in frequencies.columns]
+    levels = {name: [F.col(name).cast("string")] for name in dimensions}
+    counts = (
+        frequencies.select(labelled_rows("dimension", ["group_value"], levels), "value", "n_rows")
+        .where(F.col("group_value").isNotNull())
+        .withColumn("is_pooled", F.explode(F.lit([False, True])))
+        .withColumn("group_value", F.when(F.col("is_pooled"), "").otherwise(F.col("group_value")))
+        .groupBy("is_pooled", *_GROUP, "value")
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
+    running = with_running_totals(counts, ["value"], ["n_rows"], ["is_pooled", *_GROUP])
+    running = materialize(running)
+    rank = F.col("running_n_rows") - (F.col("n_rows") + F.col("total_n_rows")) / 2
+    ranks = running.where("is_pooled").select("dimension", "value", rank.alias("rank"))
+    grouped = running.where(~F.col("is_pooled"))
+    medians = grouped.groupBy(*_GROUP).agg(median_of_counts("value").alias("median"))
+    values = grouped.select(*_GROUP, "value", "n_rows")
+    return materialize(values.join(ranks, ["dimension", "value"]).join(medians, _GROUP))
+
+
+def _by(groups: DataFrame, factor: str) -> DataFrame:
+    """The ``compared_groups`` of one dimension, under that factor's own name and type."""
+    level = F.col("group_value").try_cast(PANEL[factor].dataType)
+    return groups.where(F.col("dimension") == factor).withColumn(factor, level)
 
 
 def _moments(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -63,17 +93,13 @@ def _moments(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _rank_sums(frequencies: DataFrame, factor: str) -> DataFrame:
-    """Per level: ``n_rows``, ``rank_sum`` and ``rank_squares``, with ranks taken around 0.
+def _rank_sums(groups: DataFrame, factor: str) -> DataFrame:
+    """Per level: ``n_rows``, ``rank_sum`` and ``rank_squares``.
 
-    Tied values share their mean rank. Centring avoids subtracting huge numbers later, and the
-    squared ranks carry the usual correction for ties: they add up to (n^3 - n - T) / 12.
+    The squared ranks carry the usual correction for ties: they add up to (n^3 - n - T) / 12.
     """
-    per_value = frequencies.groupBy("value").agg(F.sum("n_rows").alias("ties"))
-    rank = F.col("running_ties") - (F.col("ties") + F.col("total_ties")) / 2
-    ranks = with_running_totals(per_value, ["value"], ["ties"]).select("value", rank.alias("rank"))
     return (
-        frequencies.join(ranks, "value")
+        _by(groups, factor)
         .groupBy(factor)
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -92,33 +118,24 @@ def _by_promotion(**measures: Column) -> list[Column]:
     ]
 
 
-def group_summary(frequencies: DataFrame) -> DataFrame:
+def group_summary(groups: DataFrame) -> DataFrame:
     """Count, mean, standard deviation and median of units sold, by promotion and by store type."""
-    group = ["dimension", "group_value"]
-    levels = {name: [F.col(name).cast("string")] for name in ("promotion_flag", "store_type")}
-    grouped = frequencies.select(
-        labelled_rows("dimension", ["group_value"], levels), "value", "n_rows"
-    ).where(F.col("group_value").isNotNull())
-    return (
-        _moments(grouped, group)
-        .join(exact_medians(grouped, "value", group, weight="n_rows"), group)
-        .select(
-            *group,
-            "n_rows",
-            F.col("mean").alias("mean_sold"),
-            F.sqrt(F.try_divide("squares", F.col("n_rows") - 1)).alias("std_sold"),
-            F.col("median").alias("median_sold"),
-        )
+    return _moments(groups, [*_GROUP, "median"]).select(
+        *_GROUP,
+        "n_rows",
+        F.col("mean").alias("mean_sold"),
+        F.sqrt(F.try_divide("squares", F.col("n_rows") - 1)).alias("std_sold"),
+        F.col("median").alias("median_sold"),
     )
 
 
-def normality_check(frequencies: DataFrame) -> DataFrame:
+def normality_check(groups: DataFrame) -> DataFrame:
     """The Jarque-Bera test of units sold, on and off promotion."""
     n = F.col("n_rows")
     variance = F.col("squares") / n
     statistic = n / 6 * (F.col("skewness") ** 2 + F.col("excess_kurtosis") ** 2 / 4)
     return (
-        _moments(frequencies, ["promotion_flag"])
+        _moments(_by(groups, "promotion_flag"), ["promotion_flag"])
         .select(
             "promotion_flag",
             n,
@@ -131,14 +148,14 @@ def normality_check(frequencies: DataFrame) -> DataFrame:
     )
 
 
-def mann_whitney(frequencies: DataFrame) -> DataFrame:
+def mann_whitney(groups: DataFrame) -> DataFrame:
     """The one-sided rank test that promotion days sell more, corrected for ties and continuity."""
     n_promo, n_base = F.col("n_promo"), F.col("n_base")
     n, n_pairs = n_promo + n_base, n_promo.cast("double") * n_base
     excess = F.col("rank_sum_promo")
     variance = F.try_divide(n_pairs * F.col("rank_squares"), n.cast("double") * (n - 1))
     return (
-        _rank_sums(frequencies.where(F.col("promotion_flag").isin(0, 1)), "promotion_flag")
+        _rank_sums(groups, "promotion_flag")
         .agg(
             *_by_promotion(n=F.col("n_rows"), rank_sum=F.col("rank_sum")),
             F.sum("rank_squares").alias("rank_squares"),
@@ -154,7 +171,7 @@ def mann_whitney(frequencies: DataFrame) -> DataFrame:
     )
 
 
-def welch_test(frequencies: DataFrame) -> DataFrame:
+def welch_test(groups: DataFrame) -> DataFrame:
     """Welch's two-sided t test of mean units sold on and off promotion, with the lift."""
     n = F.col("n_rows")
     mean_promo, mean_base = F.col("mean_promo"), F.col("mean_base")
@@ -165,7 +182,7 @@ def welch_test(frequencies: DataFrame) -> DataFrame:
     )
     error = F.try_divide(F.col("squares") / n, n - 1)
     return (
-        _moments(frequencies, ["promotion_flag"])
+        _moments(_by(groups, "promotion_flag"), ["promotion_flag"])
         .agg(*_by_promotion(n=n, mean=F.col("mean"), error=error))
         .select(
             or_zero("n_promo").alias("n_promo"),
@@ -180,16 +197,15 @@ def welch_test(frequencies: DataFrame) -> DataFrame:
     )
 
 
-def anova_and_levene(frequencies: DataFrame) -> DataFrame:
+def anova_and_levene(groups: DataFrame) -> DataFrame:
     """Whether store types differ in mean units sold ('anova') and in their spread ('levene').
 
     Levene's test is the same analysis of variance, of the distances from each type's median.
     """
-    typed = _typed_stores(frequencies)
     tests = {"anova": ["value"], "levene": [F.abs(F.col("value") - F.col("median"))]}
-    samples = typed.join(
-        exact_medians(typed, "value", ["store_type"], weight="n_rows"), "store_type"
-    ).select(labelled_rows("test_name", ["value"], tests), "store_type", "n_rows")
+    samples = _by(groups, "store_type").select(
+        labelled_rows("test_name", ["value"], tests), "store_type", "n_rows"
+    )
 
     n, mean, test = F.col("n_rows"), F.col("mean"), Window.partitionBy("test_name")
     sums = (
@@ -207,7 +223,7 @@ def anova_and_levene(frequencies: DataFrame) -> DataFrame:
         F.try_divide("between", "dof_between"), F.try_divide("within", "dof_within")
     )
     both_tests = small_table(
-        frequencies.sparkSession,
+        groups.sparkSession,
         [{"test_name": name} for name in tests],
         schema_of(test_name=STRING),
     )
@@ -220,12 +236,12 @@ def anova_and_levene(frequencies: DataFrame) -> DataFrame:
     )
 
 
-def kruskal_wallis(frequencies: DataFrame) -> DataFrame:
+def kruskal_wallis(groups: DataFrame) -> DataFrame:
     """The rank test that units sold differ between store types, corrected for ties."""
     between = F.sum(F.col("rank_sum") ** 2 / F.col("n_rows"))
     statistic = (F.sum("n_rows") - 1) * F.try_divide(between, F.sum("rank_squares"))
     return (
-        _rank_sums(_typed_stores(frequencies), "store_type")
+        _rank_sums(groups, "store_type")
         .agg(
             total("n_rows").alias("n_rows"),
             F.count("*").alias("n_groups"),
@@ -263,8 +279,12 @@ def promotion_stockout_test(frequencies: DataFrame) -> DataFrame:
     )
 
 
-def significance_report(frequencies: DataFrame) -> DataFrame:
-    """All six tests side by side, each under the business question that it answers."""
+def significance_report(frequencies: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """All six tests side by side, each under the business question that it answers.
+
+    Pass the ``compared_groups`` of the frequencies if they are at hand.
+    """
+    groups = compared_groups(frequencies) if groups is None else groups
 
     def entry(result: DataFrame, question: str, n_rows: Column, statistic: str) -> DataFrame:
         return result.select(
@@ -282,14 +302,14 @@ def significance_report(frequencies: DataFrame) -> DataFrame:
     both_groups = F.col("n_promo") + F.col("n_base")
     all_types = F.col("dof_between") + F.col("dof_within") + 1
     all_cells = F.expr("n_base_in + n_base_out + n_promo_in + n_promo_out")
-    ranks = named(mann_whitney(frequencies), "mann_whitney")
-    means = named(welch_test(frequencies), "welch")
-    type_ranks = named(kruskal_wallis(frequencies), "kruskal")
+    ranks = named(mann_whitney(groups), "mann_whitney")
+    means = named(welch_test(groups), "welch")
+    type_ranks = named(kruskal_wallis(groups), "kruskal")
     association = named(promotion_stockout_test(frequencies), "chi_square")
     entries = [
         entry(ranks, "promotion_lift", both_groups, "u_statistic"),
         entry(means, "promotion_lift", both_groups, "t_statistic"),
-        entry(anova_and_levene(frequencies), "store_type", all_types, "f_statistic"),
+        entry(anova_and_levene(groups), "store_type", all_types, "f_statistic"),
         entry(type_ranks, "store_type", F.col("n_rows"), "h_statistic"),
         entry(association, "promotion_stockout", all_cells, "chi_square"),
     ]

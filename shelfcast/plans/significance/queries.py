@@ -10,20 +10,24 @@ from shelfcast.plans.derived import Derived, scratch_output
 from shelfcast.sources.tables import write_table
 
 
-def _by_promotion(spark: SparkSession, raw_folder: str) -> DataFrame:
+def _promotion_frequencies(spark: SparkSession, raw_folder: str) -> DataFrame:
     days = Derived(spark, raw_folder).observed_days
     return significance.sales_frequencies(days, ["promotion_flag", "stockout_flag"])
 
 
+def _by_promotion(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return significance.compared_groups(_promotion_frequencies(spark, raw_folder))
+
+
 def _by_all_factors(spark: SparkSession, raw_folder: str) -> DataFrame:
-    return significance.sales_frequencies(Derived(spark, raw_folder).observed_by_store)
+    days = Derived(spark, raw_folder).observed_by_store
+    return significance.compared_groups(significance.sales_frequencies(days))
 
 
 def hypothesis_test_report(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """The six tests that the report job stores from the stored panel's tested columns."""
+    """The six tests that the report job stores from the stored panel."""
     out = scratch_output(spark)
-    days = Derived(spark, raw_folder).observed_by_store
-    write_table(days.select(*significance.TESTED_COLUMNS.names), out.panel)
+    write_table(Derived(spark, raw_folder).panel, out.panel)
     return store_significance_report(spark, out.panel, out.reports)
 
 
@@ -49,7 +53,7 @@ def promo_welch_test(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def promo_stockout_chi_square(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Whether stock-outs go together with promotions, with their rates and odds ratio."""
-    return significance.promotion_stockout_test(_by_promotion(spark, raw_folder))
+    return significance.promotion_stockout_test(_promotion_frequencies(spark, raw_folder))
 
 
 def store_type_anova_levene(spark: SparkSession, raw_folder: str) -> DataFrame:
