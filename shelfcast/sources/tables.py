@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -19,7 +19,6 @@ from shelfcast.sources.scratch import small_table
 _TABLE_ENTRY = re.compile(r"[_.]|part-|\w+=")
 # Where in its folder a table keeps the journal of an upsert. The underscore hides it from scans.
 _JOURNAL = "_journal/rows"
-_JOURNAL_APPLIED = f"{_JOURNAL}/_APPLIED"
 
 
 class MissingTable(FileNotFoundError):
@@ -35,11 +34,6 @@ def _holds_data(spark: SparkSession, path: str) -> bool:
     return any(not name.startswith(("_", ".")) for name in files.entry_names(spark, path))
 
 
-def _has_pending_update(spark: SparkSession, path: str) -> bool:
-    is_applied = files.exists(spark, f"{path}/{_JOURNAL_APPLIED}")
-    return not is_applied and is_finished(spark, f"{path}/{_JOURNAL}")
-
-
 def require_replaceable(spark: SparkSession, path: str, own_entries: Collection[str] = ()) -> None:
     """Refuse an output path that holds anything but an earlier output, such as a mistyped one."""
     for name in files.entry_names(spark, path):
@@ -69,12 +63,42 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return _scan(rows.sparkSession, path, rows.schema)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a finished table and check that it has the declared columns and types."""
+@dataclass(frozen=True)
+class Journal:
+    """The rows of an update that is not atomic, stored first so that it can be finished later."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Begin an update, and return its rows as stored."""
+        return write_table(rows.select(*self.schema.names), self.path)
+
+    def read(self) -> DataFrame:
+        """The rows of the latest update."""
+        return _scan(self.spark, self.path, self.schema)
+
+    def is_pending(self) -> bool:
+        """Whether an update has begun but not ended."""
+        is_applied = files.exists(self.spark, f"{self.path}/_APPLIED")
+        return not is_applied and is_finished(self.spark, self.path)
+
+    def mark_applied(self) -> None:
+        """End the update."""
+        files.create_marker(self.spark, f"{self.path}/_APPLIED")
+
+
+def _require_whole(spark: SparkSession, path: str, schema: StructType) -> None:
     if not is_finished(spark, path):
         raise MissingTable(f"There is no finished table at {path}; run the job that stores it")
-    if _has_pending_update(spark, path):
+    if Journal(spark, f"{path}/{_JOURNAL}", schema).is_pending():
         raise MissingTable(f"An update of the table at {path} did not finish; run it again")
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a finished table and check that it has the declared columns and types."""
+    _require_whole(spark, path, schema)
     if not _holds_data(spark, path):
         return small_table(spark, [], schema)
     return check_schema(spark.read.parquet(path), schema, path)
@@ -99,14 +123,15 @@ BY_WEEK = Partitioning("week_start", DATE, "date_sub(date, weekday(date))")
 class StoredTable:
     """A table that is kept current by touching only the partitions that change.
 
-    A table without partitioning can only be replaced or appended to. There may be one writer at
-    a time.
+    A table without partitioning can only be replaced or appended to. If it is ``sorted_by`` a
+    column, each write's files hold separate ranges of it. There may be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partitioning: Partitioning | None = None
+    sorted_by: str | None = None
 
     def create_if_missing(self) -> None:
         """Start an empty table unless there is one. A half-written one is an error."""
@@ -123,14 +148,18 @@ class StoredTable:
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The table's rows as of now, optionally those of some partitions only."""
-        if not is_finished(self.spark, self.path):
-            raise MissingTable(f"There is no finished table at {self.path}")
-        if partitions is None:
-            return _scan(self.spark, self.path, self.schema)
-        column, kind, _ = self.partitioning
-        extra = {} if column in self.schema.names else {column: kind}
-        rows = _scan(self.spark, self.path, schema_of(self.schema, **extra))
-        return rows.where(F.col(column).isin(partitions)).drop(*extra)
+        if partitions is not None:
+            return self._read_where(F.col(self.partitioning.column).isin(partitions))
+        _require_whole(self.spark, self.path, self.schema)
+        return _scan(self.spark, self.path, self.schema)
+
+    def read_from(self, partition: object) -> DataFrame:
+        """The rows of one partition and of all later ones."""
+        return self._read_where(F.col(self.partitioning.column) >= partition)
+
+    def read_before(self, partition: object) -> DataFrame:
+        """The rows of all earlier partitions."""
+        return self._read_where(F.col(self.partitioning.column) < partition)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -151,15 +180,25 @@ class StoredTable:
         if not partitions:
             return
         kept = self.read(partitions).join(changes.select(*key), list(key), "left_anti")
-        merged = kept.unionByName(changes.select(*self.schema.names))
-        write_table(merged, f"{self.path}/{_JOURNAL}")
+        self._journal.write(kept.unionByName(changes.select(*self.schema.names)))
         self.recover()
 
     def recover(self) -> None:
         """Apply the journal of an upsert, if there is a whole one that is not applied yet."""
-        if _has_pending_update(self.spark, self.path):
-            self._swap_partitions(_scan(self.spark, f"{self.path}/{_JOURNAL}", self.schema))
-            files.create_marker(self.spark, f"{self.path}/{_JOURNAL_APPLIED}")
+        if self._journal.is_pending():
+            self._swap_partitions(self._journal.read())
+            self._journal.mark_applied()
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/{_JOURNAL}", self.schema)
+
+    def _read_where(self, is_wanted: Column) -> DataFrame:
+        _require_whole(self.spark, self.path, self.schema)
+        column, kind, _ = self.partitioning
+        extra = {} if column in self.schema.names else {column: kind}
+        rows = _scan(self.spark, self.path, schema_of(self.schema, **extra))
+        return rows.where(is_wanted).drop(*extra)
 
     def _swap_partitions(self, rows: DataFrame) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
@@ -167,6 +206,8 @@ class StoredTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         declared = rows.select(*self.schema.names)
+        if self.sorted_by:
+            return declared.orderBy(self.sorted_by).write
         if self.partitioning is None:
             return declared.hint("rebalance").write
         column, _, expression = self.partitioning
