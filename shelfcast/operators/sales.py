@@ -14,6 +14,7 @@ from shelfcast.sources.scratch import materialize
 
 # A product needs sales on this many days before its own lags can be trusted.
 MIN_SALE_DAYS = 14
+FAULTS = ("negative_quantity", "missing_key")
 # Copies of one id are first ranked within blocks of this many input rows.
 _BLOCK_ROWS = 100_000
 
@@ -76,24 +77,11 @@ def rejected_sales(transactions: DataFrame) -> DataFrame:
     )
 
 
-def rejection_counts(transactions: DataFrame) -> DataFrame:
-    """One row: the raw rows, their distinct ids, and the rows dropped for each reason."""
-    per_id = transactions.groupBy("transaction_id").agg(
-        F.count("*").alias("n_copies"),
-        F.min_by(_is_negative(), "logged_at").alias("is_negative"),
-        F.min_by(_lacks_key() & ~_is_negative(), "logged_at").alias("lacks_key"),
-    )
-    return per_id.agg(
-        total("n_copies").alias("n_rows"),
-        F.count("*").alias("n_ids"),
-        total(F.col("n_copies") - 1).alias("duplicate"),
-        F.count_if("is_negative").alias("negative_quantity"),
-        F.count_if("lacks_key").alias("missing_key"),
-    )
+def daily_sales(sales: DataFrame, **further: Column) -> DataFrame:
+    """Totals of clean sales per day, store and product, with any ``further`` aggregates.
 
-
-def daily_sales(sales: DataFrame) -> DataFrame:
-    """Totals of clean sales per day, store and product. Means are per sale, not per unit."""
+    Means are per sale, not per unit.
+    """
     return sales.groupBy(*DAY_KEY).agg(
         F.count("*").alias("n_sales"),
         total("quantity").cast("double").alias("quantity_sold"),
@@ -101,16 +89,44 @@ def daily_sales(sales: DataFrame) -> DataFrame:
         F.avg("selling_price").alias("avg_selling_price"),
         F.avg("discount_pct").alias("avg_discount_pct"),
         F.max("promotion_flag").alias("promotion_flag"),
+        *[aggregate.alias(name) for name, aggregate in further.items()],
     )
 
 
+def daily_sales_and_faults(transactions: DataFrame) -> DataFrame:
+    """``daily_sales`` of a till log, and one row with a null key that counts each of ``FAULTS``.
+
+    So the one shuffle of the log by id serves both the totals and the account of what was dropped.
+    """
+    key = {"date": F.col("date"), **trimmed_columns(*SERIES_KEY)}
+    fault = F.col("fault")
+    originals = first_copies(transactions).withColumn("fault", sale_fault())
+    keyed = originals.withColumns({name: F.when(fault.isNull(), key[name]) for name in key})
+    return daily_sales(keyed, **{name: F.count_if(fault == name) for name in FAULTS})
+
+
+def rejection_counts(transactions: DataFrame, totals: DataFrame) -> DataFrame:
+    """One row: the raw rows, their distinct ids, and the rows dropped for each reason.
+
+    ``totals`` holds the rows of ``daily_sales_and_faults``.
+    """
+    counts = totals.agg(total("n_sales").alias("n_ids"), *[total(n).alias(n) for n in FAULTS])
+    with_rows = counts.withColumn("n_rows", transactions.agg(F.count("*")).scalar())
+    return with_rows.withColumn("duplicate", F.col("n_rows") - F.col("n_ids"))
+
+
+def sparse_history_flag(sale_days: Column) -> Column:
+    """1 if a product has had a sale on too few days."""
+    return flag(sale_days < MIN_SALE_DAYS)
+
+
 def sales_history(sale_dates: DataFrame) -> DataFrame:
     """Per product, its number of days with a sale and whether that is too few.
 
     A row of ``sale_dates`` with a null date lists a product without counting as a sale.
     """
     days = sale_dates.groupBy("product_id").agg(F.count_distinct("date").alias("sale_days"))
-    return days.withColumn("is_sparse_history", flag(F.col("sale_days") < MIN_SALE_DAYS))
+    return days.withColumn("is_sparse_history", sparse_history_flag(F.col("sale_days")))
 
 
 def product_histories(sales: DataFrame, inventory: DataFrame, products: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from shelfcast.schemas import RAW_SCHEMAS
 from shelfcast.session import default_settings
 from shelfcast.sources.scratch import materialize, scratch_scope
 
-# No row is ever dropped for being late, so there is no watermark and the state keeps growing.
-# It therefore lives in RocksDB, off the heap, and only its changes are checkpointed.
+# The only state is one row per series. It lives in RocksDB, off the heap, and only its changes
+# are checkpointed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,19 +31,19 @@ def read_landing(
     return reader.parquet(folder)
 
 
-def on_updates(aggregate: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """A sink that passes the rows that each batch changed in an aggregate to ``apply``.
+def on_batches(rows: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
+    """A sink that passes each batch's rows to ``apply``; of an aggregate, the changed ones.
 
     A batch may be replayed after a stop, so ``apply`` must be idempotent. It gets the rows already
     computed, and in the caller's session: a stream's own has adaptive execution switched off.
     """
-    spark = aggregate.sparkSession
+    spark = rows.sparkSession
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(spark):
             apply(materialize(batch, spark))
 
-    return aggregate.writeStream.outputMode("update").foreachBatch(handle)
+    return rows.writeStream.outputMode("update").foreachBatch(handle)
 
 
 def start(

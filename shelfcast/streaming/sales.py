@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.jobs.sales_store import SalesStore
-from shelfcast.schemas import SALES
-from shelfcast.streaming.landing import on_updates, start
+from shelfcast.operators.sales import first_copies
+from shelfcast.streaming.landing import on_batches, start
 
 
 def start_daily_sales(
@@ -16,17 +15,11 @@ def start_daily_sales(
 ) -> StreamingQuery:
     """Feed a stream of till rows, arriving in logging order, into a ``SalesStore``.
 
-    The state holds the earliest copy of every id, so a changed copy is recognised however late it
-    comes, without searching the stored history. (``dropDuplicates`` would pick any copy within a
-    batch, not the earliest.) Booking is idempotent, so a batch replayed after a stop does no harm.
+    The stream keeps no state and has no watermark. The store's index recognises a copy however
+    late it comes, and makes a batch that is replayed after a stop harmless.
     """
     spark = transactions.sparkSession
     store = SalesStore(spark, sales_folder)
     store.create_if_missing()
-    details = F.struct(*[name for name in SALES.names if name != "transaction_id"])
-    originals = (
-        transactions.groupBy("transaction_id")
-        .agg(F.min_by(details, "logged_at").alias("original"))
-        .select("transaction_id", "original.*")
-    )
-    return start(spark, on_updates(originals, store.book), checkpoint, interval)
+    writer = on_batches(transactions, lambda batch: store.merge(first_copies(batch)))
+    return start(spark, writer, checkpoint, interval)

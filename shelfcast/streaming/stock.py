@@ -10,8 +10,8 @@ from shelfcast.operators.dimensions import clean_products, clean_stores
 from shelfcast.operators.ledger import WRITTEN_IDS, is_stockout, standard_ledger_rows
 from shelfcast.schemas import BOOLEAN, DATE, DAY_KEY, INT, SERIES_KEY, STRING, schema_of
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import Partitioning, StoredTable
-from shelfcast.streaming.landing import on_updates, start
+from shelfcast.sources.tables import BY_WEEK, Partitioning, StoredTable
+from shelfcast.streaming.landing import on_batches, start
 
 _POSITIONS = schema_of(
     store_id=STRING,
@@ -74,7 +74,7 @@ def start_stock_positions(
     spark = inventory.sparkSession
     table = _positions_table(spark, path)
     table.create_if_missing()
-    writer = on_updates(stock_positions(inventory), lambda rows: table.upsert(rows, SERIES_KEY))
+    writer = on_batches(stock_positions(inventory), lambda rows: table.upsert(rows, SERIES_KEY))
     return start(spark, writer, checkpoint, interval)
 
 
@@ -83,20 +83,8 @@ def read_stock_positions(spark: SparkSession, path: str) -> DataFrame:
     return _positions_table(spark, path).read()
 
 
-def stockout_alerts(inventory: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """One alert per day on which a series closed empty, from a ledger table or stream.
-
-    The raw product and store lists are cleaned once, not for every batch.
-    """
-    return (
-        standard_ledger_rows(inventory)
-        .where(is_stockout())
-        .select(*DAY_KEY)
-        .dropDuplicates()
-        .join(materialize(clean_stores(stores)), "store_id", "left")
-        .join(materialize(clean_products(products)), "product_id", "left")
-        .select(*_ALERTS.names)
-    )
+def _alerts_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, _ALERTS, BY_WEEK)
 
 
 def start_stockout_alerts(
@@ -107,11 +95,25 @@ def start_stockout_alerts(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each alert exactly once to the table at ``path``."""
-    writer = stockout_alerts(inventory, products, stores).writeStream.format("parquet")
-    return start(inventory.sparkSession, writer.option("path", path), checkpoint, interval)
+    """Append one alert per day on which a series closed empty to the table at ``path``.
+
+    The stream keeps no state and has no watermark. An alert can only be stored under its own date,
+    so a batch looks for repeats in just the weeks that it touches.
+    """
+    spark = inventory.sparkSession
+    table = _alerts_table(spark, path)
+    table.create_if_missing()
+    stores, products = materialize(clean_stores(stores)), materialize(clean_products(products))
+
+    def raise_alerts(stockouts: DataFrame) -> None:
+        raised = table.read(table.partitions_of(stockouts))
+        new = stockouts.distinct().join(raised, DAY_KEY, "left_anti")
+        table.append(new.join(stores, "store_id", "left").join(products, "product_id", "left"))
+
+    empty_shelves = standard_ledger_rows(inventory).where(is_stockout()).select(*DAY_KEY)
+    return start(spark, on_batches(empty_shelves, raise_alerts), checkpoint, interval)
 
 
 def read_stockout_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """The alerts of all finished batches."""
-    return spark.read.schema(_ALERTS).parquet(path)
+    """The alerts raised so far."""
+    return _alerts_table(spark, path).read()

@@ -14,7 +14,16 @@ from shelfcast.streaming import stock
 from shelfcast.streaming.landing import read_landing
 from shelfcast.streaming.sales import start_daily_sales
 from tests.made_up_chain import chain_records
-from tests.support import assert_same_rows, database, date, defined_rows, ledger_row, write_raw
+from tests.support import (
+    assert_same_rows,
+    database,
+    date,
+    defined_rows,
+    ledger_row,
+    raw_table,
+    sale,
+    write_raw,
+)
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -52,6 +61,22 @@ def test_streamed_daily_sales_equal_the_batch_rollup(spark, chain, tmp_path):
     assert_same_rows(totals, defined_rows(database(chain), "daily_sales_rollup"))
 
 
+def test_the_stream_refuses_ids_that_the_store_has_seen(spark, tmp_path):
+    store = SalesStore(spark, f"{tmp_path}/sales")
+    store.load(raw_table(spark, "pos_transactions", [sale("REFUSED", quantity=-1), sale("MOVED")]))
+    stream(
+        spark,
+        tmp_path,
+        "pos_transactions",
+        [[[sale("REFUSED", quantity=5), sale("MOVED", 9), sale("NEW", 9, quantity=3)]]],
+        lambda rows, checkpoint: start_daily_sales(rows, f"{tmp_path}/sales", checkpoint),
+    )
+    totals = store.daily.read().select("date", "quantity_sold")
+    assert sorted(totals.collect()) == [(date(0), 1), (date(9), 3)]
+    assert store.sales.read().count() == 2
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
 LEDGER_RUNS = [
     [
         [ledger_row(5, closing=9, reorder_lvl=2), ledger_row(1, closing=0)],
@@ -99,3 +124,4 @@ def test_each_stockout_raises_one_alert(spark, chain, tmp_path):
         (date(3), "S1", "P1", "Aldby", "Hypermarket", "Dairy", "V1"),
         (date(4), "NOWHERE", "P?", None, None, None, None),
     ]
+    assert not (tmp_path / "checkpoint" / "state").exists()
