@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import cleaning, features, ingest, reports, scoring, training
-from shelfcast.jobs.full_run import RunOptions, run_all
+from shelfcast.jobs.full_run import RunFailed, RunOptions, require_success, run_all
 from shelfcast.jobs.layout import OutputFolder
 from shelfcast.jobs.panel_store import PanelStore
 from shelfcast.jobs.sales_store import SalesStore
@@ -51,6 +51,11 @@ _OPTIONS = {
     "--demand-candidates": {"nargs": "+", "help": "the demand models to compare"},
     "--stockout-candidates": {"nargs": "+", "help": "the stock-out models to compare"},
     "--trees": {"type": int, "help": "size of the ensembles (default: 200 or 300)"},
+    "--task-rows": {
+        "type": int,
+        "default": TrainingSettings.task_rows,
+        "help": "train rows per task (default: %(default)s)",
+    },
     "--no-folds": {**_SWITCH, "help": "assess models on the holdout only"},
     "--single-line": {**_SWITCH, "help": "no value holds a line break, so files can be split"},
     "--initial": {**_SWITCH, "help": "the raw folder is the whole history, not a delivery"},
@@ -61,13 +66,10 @@ _OPTIONS = {
     "--category": {"help": "one category only"},
     "--tier": {"help": "one risk tier only"},
 }
+_TRAINING = ("--trees", "--no-folds", "--task-rows")
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
 
-class RunFailed(RuntimeError):
-    """A stage of the whole run failed."""
-
-
 def _command(*options: str) -> Callable[[Command], Command]:
     """Make a function a subcommand with these options. A trailing '?' makes one optional."""
 
@@ -79,7 +81,9 @@ def _command(*options: str) -> Callable[[Command], Command]:
 
 
 def _settings(args: Namespace, candidates: Sequence[str] | None) -> TrainingSettings:
-    return TrainingSettings(candidates, args.trees, cross_validate=not args.no_folds)
+    return TrainingSettings(
+        candidates, args.trees, cross_validate=not args.no_folds, task_rows=args.task_rows
+    )
 
 
 @_command(
@@ -91,8 +95,7 @@ def _settings(args: Namespace, candidates: Sequence[str] | None) -> TrainingSett
     "--no-models",
     "--demand-candidates",
     "--stockout-candidates",
-    "--trees",
-    "--no-folds",
+    *_TRAINING,
 )
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Go from the raw sources to panel, features, segments, models and recommendations."""
@@ -104,11 +107,7 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
         demand=_settings(args, args.demand_candidates),
         stockout=_settings(args, args.stockout_candidates),
     )
-    status = run_all(spark, args.raw, args.out.root, options)
-    failed = status.where("status = 'fail'").first()
-    if failed:
-        raise RunFailed(f"The stage '{failed.stage}' failed with {failed.error}")
-    return status
+    return require_success(run_all(spark, args.raw, args.out.root, options))
 
 
 @_command("--csv", "--raw", "--single-line")
@@ -147,14 +146,14 @@ def significance_report(spark: SparkSession, args: Namespace) -> DataFrame:
     return reports.store_significance_report(spark, args.panel, args.reports)
 
 
-@_command("--features", "--model", "--reports", "--candidates", "--trees", "--no-folds")
+@_command("--features", "--model", "--reports", "--candidates", *_TRAINING)
 def train_demand(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare the demand models and save the best."""
     settings = _settings(args, args.candidates)
     return training.train_demand_model(spark, args.features, args.model, args.reports, settings)
 
 
-@_command("--features", "--model", "--reports", "--candidates", "--trees", "--no-folds")
+@_command("--features", "--model", "--reports", "--candidates", *_TRAINING)
 def train_stockout(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare the stock-out models and save the best."""
     settings = _settings(args, args.candidates)
@@ -167,6 +166,31 @@ def recommend(spark: SparkSession, args: Namespace) -> None:
     scoring.store_recommendations(spark, args.out)
 
 
+@_command("--raw", "--out")
+def plan_orders(spark: SparkSession, args: Namespace) -> None:
+    """Write today's orders from the saved models, net of the raw folder's open purchase orders."""
+    sources = [read_raw(spark, args.raw, name) for name in ("purchase_orders", "products")]
+    scoring.store_daily_orders(spark, args.out, *sources)
+
+
+@_command("--out")
+def risk_report(spark: SparkSession, args: Namespace) -> None:
+    """Store today's risk table, priority alerts and heatmap from the saved models."""
+    scoring.store_risk_report(spark, args.out)
+
+
+@_command("--out")
+def explain_risk(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how far promotions, weekends, festivals and holidays move each series' risk today."""
+    return scoring.explain_todays_risk(spark, args.out)
+
+
+@_command("--out")
+def error_report(spark: SparkSession, args: Namespace) -> None:
+    """Store the saved demand model's errors by segment and by day, beside the baseline's."""
+    scoring.store_error_report(spark, args.out)
+
+
 @_command("--out", "--city", "--tier", "--store", "--category")
 def find(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the stored recommendations of a city, risk tier, store or category."""
@@ -240,10 +264,12 @@ def stream_alerts(spark: SparkSession, args: Namespace) -> None:
     start_stockout_alerts(rows, *lists, *paths, args.interval).awaitTermination()
 
 
-@_command("name", "--raw")
+@_command("name", "--raw", "--trees")
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one ready-made query straight from the raw sources."""
-    return all_queries()[args.name](spark, args.raw)
+    function = all_queries()[args.name]
+    has_ensembles = "trees" in inspect.signature(function).parameters
+    return function(spark, args.raw, **({"trees": args.trees} if has_ensembles else {}))
 
 
 def _parser() -> ArgumentParser:

@@ -10,6 +10,7 @@ class OutputFolder:
         self.root = root.rstrip("/")
         self.sales = f"{self.root}/sales"
         self.panel = f"{self.root}/tables/panel"
+        self.panel_state = f"{self.root}/tables/panel_state"
         self.weather = f"{self.root}/tables/weather_readings"
         self.features = f"{self.root}/tables/features"
         self.segments = f"{self.root}/tables/segments"
@@ -20,5 +21,6 @@ class OutputFolder:
         self.demand_model = f"{self.root}/models/demand"
         self.stockout_model = f"{self.root}/models/stockout"
         self.recommendations = f"{self.root}/recommendations"
+        self.daily_orders = f"{self.root}/daily_orders"
         self.reports = f"{self.root}/reports"
         self.stream_checkpoints = f"{self.root}/stream_checkpoints"

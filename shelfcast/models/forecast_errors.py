@@ -6,7 +6,7 @@ from a trained model or from ``with_baseline_forecast``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from shelfcast.operators.profiling import histograms
 
 FORECAST = "predicted_demand"
 MIN_SEGMENT_ROWS = 10
+ALL = "ALL"
 
 
 def baseline_forecast() -> Column:
@@ -67,25 +68,52 @@ def errors_by_segment(
     return metrics.where(F.col("n_rows") >= MIN_SEGMENT_ROWS)
 
 
-def errors_over_time(scored: DataFrame) -> DataFrame:
-    """Actual against forecast demand per forecast day, for the chain, categories and stores."""
-    segments = {"chain": [F.lit("ALL")], "category": ["category"], "store": ["store_id"]}
-    measures = _measures()
+def _errors_per_segment(
+    scored: DataFrame, segments: Mapping[str, Column | str], by: Sequence[str]
+) -> DataFrame:
+    """Totals and errors of the labelled rows per ``dimension``, ``segment`` and ``by``."""
+    totals = {
+        "n_rows": F.count("*"),
+        "actual_total": F.sum(DEMAND_TARGET),
+        "forecast_total": F.sum(FORECAST),
+    }
+    baseline_mae = F.avg(F.abs(zero_if_noise(F.col(DEMAND_TARGET) - baseline_forecast())))
+    figures = totals | _measures() | {"baseline_mae": baseline_mae}
+    fanned_out = labelled_rows("dimension", ["segment"], {n: [s] for n, s in segments.items()})
     return (
         scored.dropna(subset=[DEMAND_TARGET])
-        .select("date", labelled_rows("dimension", ["segment"], segments), DEMAND_TARGET, FORECAST)
+        .select("*", fanned_out)
         .dropna(subset=["segment"])
-        .groupBy("date", "dimension", "segment")
-        .agg(
-            measures["n_rows"].alias("n_rows"),
-            F.sum(DEMAND_TARGET).alias("actual_total"),
-            F.sum(FORECAST).alias("forecast_total"),
-            measures["mae"].alias("mae"),
-            measures["wape"].alias("wape"),
-        )
+        .groupBy("dimension", "segment", *by)
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+    )
+
+
+def _places() -> dict[str, Column | str]:
+    return {"chain": F.lit(ALL), "category": "category", "store": "store_id"}
+
+
+def errors_over_time(scored: DataFrame) -> DataFrame:
+    """Actual against forecast demand per forecast day, for the chain, categories and stores."""
+    return _errors_per_segment(scored, _places(), ["date"]).select(
+        "date", "dimension", "segment", "n_rows", "actual_total", "forecast_total", "mae", "wape"
     )
 
 
+def daily_error_report(scored: DataFrame) -> DataFrame:
+    """The groups of ``errors_over_time`` with their split, all errors and the baseline's MAE."""
+    errors = _errors_per_segment(scored, _places(), ["date", "split_name"])
+    return errors.select(F.col("date").cast("string").alias("period"), "*").drop("date")
+
+
+def segment_error_report(scored: DataFrame) -> DataFrame:
+    """The same figures over all days, for the chain and the groups of ``errors_by_segment``."""
+    segments = {"chain": F.lit(ALL), "abc_class": "abc_class", "store_type": "store_type"}
+    is_large_enough = (F.col("n_rows") >= MIN_SEGMENT_ROWS) | (F.col("dimension") == "chain")
+    errors = _errors_per_segment(scored, segments, ["split_name"]).where(is_large_enough)
+    return errors.select(F.lit(ALL).alias("period"), "*")
+
+
 def residual_histogram(scored: DataFrame) -> DataFrame:
     """The 50-bin histogram of target minus forecast, with its range, bias and spread."""
     residuals = scored.select(_error().alias("residual"))

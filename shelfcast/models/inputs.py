@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import or_zero
-from shelfcast.operators.features import DEMAND_LEVELS, category_means
+from shelfcast.operators.features import DEMAND_LEVELS, DEMAND_TARGET, category_means
 from shelfcast.operators.ordering import exact_medians, with_position
 from shelfcast.operators.segments import product_segments, with_segments
+from shelfcast.operators.skew import join_splitting_hot_keys
+from shelfcast.schemas import DAY_KEY, FEATURES
 from shelfcast.session import concurrently
 from shelfcast.sources.scratch import materialize
 
@@ -71,8 +73,17 @@ CODES = {name: f"{name}_enc" for name in CATEGORICAL_INPUTS}
 STOCKOUT_INPUTS = [*STOCKOUT_NUMBERS, *CODES.values()]
 
 UNSEEN_CODE = -1
+# The columns that decide all codes and segment inputs of a row.
+_LISTING = ["product_id", "store_type", "category", "brand"]
 _SEGMENT_INPUTS = ["cv_demand", "abc_class", "xyz_class"]
 _MEDIAN_FILLED = ["rolling_std_7", "cv_demand"]
+_LEARNED_FROM = [DEMAND_TARGET, "stockout_flag", "revenue", "corrected_demand"]
+# The columns of the feature table that training and scoring read.
+MODEL_COLUMNS = [
+    name
+    for name in FEATURES.names
+    if name in {*DAY_KEY, *_LISTING, *DEMAND_NUMBERS, *STOCKOUT_NUMBERS, *_LEARNED_FROM}
+]
 
 
 @dataclass(frozen=True)
@@ -86,7 +97,7 @@ class Encodings:
     def learn(cls, train: DataFrame) -> Encodings:
         """Segment the products, and number each input's values from 0 in ascending order."""
         segments = materialize(product_segments(train).select("product_id", *_SEGMENT_INPUTS))
-        combinations = train.select("product_id", "store_type", "category", "brand").distinct()
+        combinations = train.select(*_LISTING).distinct()
         values = (
             with_segments(combinations, segments, "abc_class", "xyz_class")
             .unpivot([], CATEGORICAL_INPUTS, "input", "level")
@@ -97,13 +108,23 @@ class Encodings:
         levels = with_position(values, ["level"], by=["input"]).select("input", "level", code)
         return cls(segments, materialize(levels))
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the segment inputs, and an ``_enc`` code per categorical input: -1 if unseen."""
-        rows = with_segments(rows, self.segments, *_SEGMENT_INPUTS)
+    def apply(self, rows: DataFrame, by_category: DataFrame | None = None) -> DataFrame:
+        """Add the segment inputs, and an ``_enc`` code per categorical input: -1 if unseen.
+
+        These, and the columns of a table ``by_category``, are looked up once per product and store
+        type. The rows then go through a single join, in which a hot product is split.
+        """
+        keyed = rows.withColumn("listing", F.struct(*_LISTING))
+        listings = rows.groupBy(*_LISTING).agg(F.count("*").alias("n_rows"))
+        looked_up = with_segments(listings, self.segments, *_SEGMENT_INPUTS)
         for name, code in CODES.items():
             codes = self.levels.where(F.col("input") == name).select("level", "code")
-            rows = rows.join(codes.toDF(name, code), name, "left")
-        return rows.fillna(UNSEEN_CODE, list(CODES.values()))
+            looked_up = looked_up.join(codes.toDF(name, code), name, "left")
+        if by_category is not None:
+            looked_up = looked_up.join(by_category, "category", "left")
+        table = looked_up.withColumn("listing", F.struct(*_LISTING)).drop(*_LISTING)
+        table = materialize(table.fillna(UNSEEN_CODE, list(CODES.values())))
+        return join_splitting_hot_keys(keyed, table, "listing", "n_rows", DAY_KEY).drop("listing")
 
     @cached_property
     def level_counts(self) -> dict[str, int]:
@@ -122,22 +143,25 @@ class FillValues:
     @classmethod
     def learn(cls, train: DataFrame, encodings: Encodings) -> FillValues:
         """Take each category's mean demand, and the medians of the two measures of spread."""
-        spreads = with_segments(train, encodings.segments, "cv_demand").unpivot(
-            [], _MEDIAN_FILLED, "input", "value"
+        products = train.groupBy("product_id").agg(F.count("*").alias("weight"))
+        days = train.select("rolling_std_7", F.lit(1).alias("weight"))
+        spreads = (
+            with_segments(products, encodings.segments, "cv_demand")
+            .unionByName(days, allowMissingColumns=True)
+            .unpivot(["weight"], _MEDIAN_FILLED, "input", "value")
         )
         means, medians = concurrently(
             train.sparkSession,
             lambda: category_means(train),
-            lambda: exact_medians(spreads, "value", by=["input"]).collect(),
+            lambda: exact_medians(spreads, "value", by=["input"], weight="weight").collect(),
         )
         return cls(means, dict(medians))
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Fill missing lags and means from the category, and missing spreads with the median."""
+        """Fill missing lags and means from ``category_mean``, and spreads with the median."""
         fills = {name: F.coalesce(name, "category_mean") for name in DEMAND_LEVELS}
         fills |= {name: F.coalesce(name, F.lit(median)) for name, median in self.medians.items()}
-        joined = rows.join(self.category_means, "category", "left")
-        return joined.withColumns(fills).drop("category_mean")
+        return rows.withColumns(fills).drop("category_mean")
 
 
 def indicator_name(input_name: Column, level: Column) -> Column:
@@ -166,4 +190,5 @@ def with_demand_inputs(rows: DataFrame, encodings: Encodings) -> DataFrame:
 
 def with_stockout_inputs(rows: DataFrame, encodings: Encodings, fills: FillValues) -> DataFrame:
     """Turn feature rows into the stock-out model's inputs. What cannot be filled becomes 0."""
-    return fills.apply(encodings.apply(rows)).withColumns(_as_numbers(STOCKOUT_NUMBERS))
+    filled = fills.apply(encodings.apply(rows, fills.category_means))
+    return filled.withColumns(_as_numbers(STOCKOUT_NUMBERS))

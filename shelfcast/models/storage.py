@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,7 +13,8 @@ from pyspark.sql.types import MapType
 from shelfcast.schemas import DOUBLE, INT, STRING, schema_of
 from shelfcast.session import concurrently
 from shelfcast.sources.scratch import small_table
-from shelfcast.sources.tables import is_finished, require_replaceable, write_table
+from shelfcast.sources.tables import is_finished, write_table
+from shelfcast.sources.versions import VersionedFolder
 
 _MANIFEST = schema_of(kind=STRING, candidate=STRING, fill_values=MapType(STRING, DOUBLE))
 INPUT_SLOTS = schema_of(slot=INT, feature=STRING)
@@ -23,7 +24,6 @@ _TABLES = {
     "levels": schema_of(input=STRING, level=STRING, code=INT),
     "category_means": schema_of(category=STRING, category_mean=DOUBLE),
 }
-_ENTRIES = ("metadata", "stages", "tables", "manifest")
 
 
 class MissingModel(FileNotFoundError):
@@ -45,30 +45,31 @@ class ModelFolder:
         tables: Mapping[str, DataFrame],
         fill_values: Mapping[str, float] | None = None,
     ) -> None:
-        """Replace the saved model. The manifest goes last, so it vouches for all the rest."""
-        require_replaceable(self.spark, self.path, _ENTRIES)
-        predictor.write().overwrite().save(self.path)
-        writes = [partial(write_table, tables[name], self._table_path(name)) for name in tables]
-        concurrently(self.spark, *writes)
+        """Save a model beside the previous one, and switch to it once it is whole."""
         manifest = {"kind": self.kind, "candidate": candidate, "fill_values": fill_values or {}}
-        write_table(small_table(self.spark, [manifest], _MANIFEST), f"{self.path}/manifest")
+        with VersionedFolder(self.spark, self.path).next_version() as slot:
+            predictor.write().overwrite().save(slot)
+            outputs = {f"{slot}/tables/{name}": table for name, table in tables.items()}
+            outputs[f"{slot}/manifest"] = small_table(self.spark, [manifest], _MANIFEST)
+            writes = [partial(write_table, table, path) for path, table in outputs.items()]
+            concurrently(self.spark, *writes)
 
     def manifest(self) -> Row:
         """The model's candidate name and fill values; fails unless a whole model is there."""
-        path = f"{self.path}/manifest"
-        if is_finished(self.spark, path):
-            manifest = self.spark.read.schema(_MANIFEST).parquet(path).first()
+        if self._slot and is_finished(self.spark, f"{self._slot}/manifest"):
+            manifest = self.spark.read.schema(_MANIFEST).parquet(f"{self._slot}/manifest").first()
             if manifest.kind == self.kind:
                 return manifest
         raise MissingModel(f"There is no finished {self.kind} model at {self.path}")
 
     def predictor(self) -> PipelineModel:
         """The fitted stages."""
-        return PipelineModel.load(self.path)
+        return PipelineModel.load(self._slot)
 
     def table(self, name: str) -> DataFrame:
         """One of the tables saved with the model."""
-        return self.spark.read.schema(_TABLES[name]).parquet(self._table_path(name))
+        return self.spark.read.schema(_TABLES[name]).parquet(f"{self._slot}/tables/{name}")
 
-    def _table_path(self, name: str) -> str:
-        return f"{self.path}/tables/{name}"
+    @cached_property
+    def _slot(self) -> str | None:
+        return VersionedFolder(self.spark, self.path).current()

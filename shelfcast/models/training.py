@@ -19,11 +19,6 @@ from shelfcast.session import concurrently
 
 Outcome = TypeVar("Outcome")
 
-# Small training sets are spread over a few partitions; large ones are cut to a fixed size.
-_FEW_PARTITIONS = 8
-_LEAST_PARTITION_ROWS = 20_000
-_MOST_PARTITION_ROWS = 1_000_000
-
 
 class NotEnoughHistory(ValueError):
     """No row is old enough to train on once the holdout and the gap are set aside."""
@@ -36,7 +31,9 @@ class TrainingSettings:
     ``candidates`` narrows the kinds of model compared and ``trees`` overrides the size of the
     ensembles; both trade accuracy for time. ``max_bins`` is the number of ranges into which a
     tree cuts each input. ``parallel_fits`` fits run at once, as one alone leaves the cluster idle
-    between the levels of its trees.
+    between the levels of its trees. A training task gets about ``task_rows`` rows; raise it until
+    there are only a few tasks per core. It is a setting rather than taken from the cluster because
+    an ensemble's random draws depend on it.
     """
 
     candidates: Sequence[str] | None = None
@@ -45,6 +42,7 @@ class TrainingSettings:
     seed: int = 42
     max_bins: int = 32
     parallel_fits: int = 8
+    task_rows: int = 40_000
 
     def choose(self, estimators: Mapping[str, Estimator]) -> dict[str, Estimator]:
         """The wanted candidates among ``estimators``."""
@@ -69,16 +67,13 @@ def count_train_rows(rows: DataFrame) -> int:
 
 
 @contextmanager
-def pinned(examples: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+def pinned(examples: DataFrame, n_rows: int, settings: TrainingSettings) -> Iterator[DataFrame]:
     """Cache about ``n_rows`` examples while fitting, in a layout that depends on the data alone.
 
     Ensembles draw their samples by partition and position, so a seed only makes a fit repeatable
     if the rows always lie the same way, also when a lost partition is recomputed.
     """
-    n_partitions = max(
-        min(math.ceil(n_rows / _LEAST_PARTITION_ROWS), _FEW_PARTITIONS),
-        math.ceil(n_rows / _MOST_PARTITION_ROWS),
-    )
+    n_partitions = math.ceil(n_rows / settings.task_rows)
     cached = examples.repartition(n_partitions, *DAY_KEY).sortWithinPartitions(*DAY_KEY).persist()
     try:
         cached.count()

@@ -1,25 +1,22 @@
-"""The standing business questions: where revenue comes from and what moves sales."""
+"""The standing business questions: where revenue comes from and what moves sales.
+
+Where a function takes ``products``, pass that list for days that do not carry their category.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import exact_total, percent, percent_change
+from shelfcast.functions.numeric import exact_total, flag, percent, percent_change
+from shelfcast.operators.categories import category_totals
 from shelfcast.operators.ordering import with_running_totals
 
 
-def _categorised(days: DataFrame) -> DataFrame:
-    return days.where(F.col("category").isNotNull())
-
-
-def category_pareto(days: DataFrame) -> DataFrame:
+def category_pareto(days: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """Categories by revenue, each with its share and the cumulative share, in percent."""
-    revenue = (
-        _categorised(days)
-        .groupBy("category")
-        .agg(F.sum("revenue").alias("revenue"), F.lit(1).alias("count"))
-    )
+    totals = category_totals(days, products, revenue=F.col("revenue"))
+    revenue = totals.withColumn("count", F.lit(1))
     order = [F.round("revenue", 2).desc(), "category"]
     return with_running_totals(revenue, order, ["revenue", "count"]).select(
         "category",
@@ -44,40 +41,37 @@ def store_weekly_revenue(days: DataFrame) -> DataFrame:
     return weeks.withColumn("growth_ratio", growth)
 
 
-def _sales_lift(days: DataFrame, flag_column: str, off: str, on: str) -> DataFrame:
+def _sales_lift(
+    days: DataFrame, products: DataFrame | None, flag_column: str, off: str, on: str
+) -> DataFrame:
     """Per category, mean units sold with a flag off and on, and the lift between the two."""
-    is_off, is_on = F.col(flag_column) == 0, F.col(flag_column) == 1
+    states = {off: F.col(flag_column) == 0, on: F.col(flag_column) == 1}
+    counts = {f"n_{name}": flag(holds) for name, holds in states.items()}
+    units = {name: F.when(holds, F.col("quantity_sold")) for name, holds in states.items()}
+    means = [F.try_divide(name, f"n_{name}").alias(f"mean_{name}") for name in states]
+    flagged = days.where(F.col(flag_column).isNotNull())
     return (
-        _categorised(days)
-        .where(F.col(flag_column).isNotNull())
-        .groupBy("category")
-        .agg(
-            F.count_if(is_off).alias(f"n_{off}"),
-            F.count_if(is_on).alias(f"n_{on}"),
-            F.avg(F.when(is_off, F.col("quantity_sold"))).alias(f"mean_{off}"),
-            F.avg(F.when(is_on, F.col("quantity_sold"))).alias(f"mean_{on}"),
-        )
+        category_totals(flagged, products, **counts, **units)
+        .select("category", *counts, *means)
         .withColumn("lift_pct", percent_change(F.col(f"mean_{on}"), F.col(f"mean_{off}")))
     )
 
 
-def promotion_lift(days: DataFrame) -> DataFrame:
+def promotion_lift(days: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """How much more each category sells on promotion days."""
-    return _sales_lift(days, "promotion_flag", off="base", on="promo")
+    return _sales_lift(days, products, "promotion_flag", off="base", on="promo")
 
 
-def weekend_lift(days: DataFrame) -> DataFrame:
+def weekend_lift(days: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """How much more each category sells on days that its city observes as a weekend."""
-    return _sales_lift(days, "weekend", off="weekday", on="weekend")
+    return _sales_lift(days, products, "weekend", off="weekday", on="weekend")
 
 
-def stockout_heatmap(days: DataFrame) -> DataFrame:
+def stockout_heatmap(days: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """The share of days that close empty, per store and category."""
-    return (
-        _categorised(days)
-        .groupBy("store_id", "category")
-        .agg(F.count("*").alias("n_rows"), F.sum("stockout_flag").alias("n_stockouts"))
-        .withColumn("stockout_pct", percent("n_stockouts", "n_rows"))
+    counts = {"n_rows": F.lit(1), "n_stockouts": F.col("stockout_flag")}
+    return category_totals(days, products, ["store_id"], **counts).select(
+        "store_id", "category", *counts, percent("n_stockouts", "n_rows").alias("stockout_pct")
     )
 
 
@@ -85,7 +79,7 @@ def category_demand_trend(days: DataFrame) -> DataFrame:
     """Recorded sales against corrected demand per category and day, with a 7-day mean."""
     last_week = Window.partitionBy("category").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
     return (
-        _categorised(days)
+        days.where(F.col("category").isNotNull())
         .groupBy("category", "date")
         .agg(
             F.count("*").alias("n_rows"),

@@ -34,39 +34,50 @@ def censored_flag() -> Column:
     return flag(is_stockout() | (available_stock() <= F.col("quantity_sold")))
 
 
-def _uncensored_sales() -> Column:
+def uncensored_sales() -> Column:
+    """The units sold, or null if the day is censored."""
     return F.when(F.col("is_censored") == 0, F.col("quantity_sold"))
 
 
-def product_medians(days: DataFrame) -> DataFrame:
-    """Per product, its ``n_days`` in all stores and the exact ``median_sold`` of uncensored ones.
+def medians_of_counts(counts: DataFrame, **further: Column) -> DataFrame:
+    """Per product, its ``n_days`` and exact ``median_sold``, with any ``further`` aggregates.
 
-    The rows are first counted per quantity, so the window sees one row for each different whole
-    number of units that the product sold in a day, however many days it has.
+    ``counts`` has the ``n_days`` on which a product sold each number of ``units``, which is null
+    for censored days. So the window sees few rows, however many days the product has.
     """
-    counts = days.groupBy("product_id", _uncensored_sales().alias("units")).agg(
-        F.count("*").alias("n_days"), F.count(_uncensored_sales()).alias("n_rows")
-    )
     by_units = Window.partitionBy("product_id").orderBy("units")
     whole = by_units.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = counts.withColumns(
+    uncensored_days = F.when(F.col("units").isNotNull(), F.col("n_days")).otherwise(0)
+    running = counts.withColumn("n_rows", uncensored_days).withColumns(
         {
             "running_n_rows": F.sum("n_rows").over(by_units),
             "total_n_rows": F.sum("n_rows").over(whole),
         }
     )
     return running.groupBy("product_id").agg(
-        F.sum("n_days").alias("n_days"), median_of_counts("units").alias("median_sold")
+        F.sum("n_days").alias("n_days"),
+        median_of_counts("units").alias("median_sold"),
+        *[aggregate.alias(name) for name, aggregate in further.items()],
     )
 
 
-def with_history_means(days: DataFrame, series: Sequence[str] = tuple(SERIES_KEY)) -> DataFrame:
+def product_medians(days: DataFrame) -> DataFrame:
+    """Per product, its ``n_days`` in all stores and the ``median_sold`` of the uncensored ones."""
+    by_units = days.groupBy("product_id", uncensored_sales().alias("units"))
+    return medians_of_counts(by_units.agg(F.count("*").alias("n_days")))
+
+
+def with_history_means(
+    days: DataFrame, series: Sequence[str] = tuple(SERIES_KEY), n_days: str | None = None
+) -> DataFrame:
     """Add two means of a series' earlier uncensored sales, rounded half-even to two decimals.
 
     ``weekday_mean`` is over the last four rows on the same weekday, ``series_mean`` over all rows.
+    Where a row can be the total of several days, the column ``n_days`` says of how many.
     """
     # In hundredths, an exact half is representable, so the rounding is exact.
-    uncensored = _uncensored_sales() * 100
+    sold = uncensored_sales() * 100
+    counted = F.when(sold.isNotNull(), F.col(n_days) if n_days else 1)
     same_weekday = (
         Window.partitionBy(*series, F.weekday("date"))
         .orderBy("date")
@@ -75,7 +86,8 @@ def with_history_means(days: DataFrame, series: Sequence[str] = tuple(SERIES_KEY
     earlier = Window.partitionBy(*series).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     # The series window goes first: its shuffle also serves the finer weekday window.
     for name, rows in (("series_mean", earlier), ("weekday_mean", same_weekday)):
-        days = days.withColumn(name, F.rint(F.avg(uncensored).over(rows)) / 100)
+        mean = F.sum(sold).over(rows) / F.sum(counted).over(rows)
+        days = days.withColumn(name, F.rint(mean) / 100)
     return days
 
 
@@ -96,13 +108,15 @@ def with_corrected_demand(days: DataFrame) -> DataFrame:
 
 
 def correction_errors(days: DataFrame) -> DataFrame:
-    """Per category, how far each history mean misses on days whose true demand is known.
+    """Per category, how far each estimate misses on days whose true demand is known.
 
-    The correction cannot be checked where it is used. But on an uncensored day the same estimate
-    can be made, from earlier rows only, and held against the sales. A positive ``bias`` means
-    that the estimate runs high, and with it the reported lost sales.
+    The correction cannot be checked where it is used. But on an uncensored day the same estimates
+    can be made and held against the sales; 'chosen' is the one that the correction would take. The
+    two means see earlier rows only, whereas the product's median includes the day itself. A
+    positive ``bias`` means that an estimate runs high, and with it the reported lost sales.
     """
-    estimates = {name: [ESTIMATES[name]] for name in ("weekday", "series")}
+    estimates = {name: [column] for name, column in ESTIMATES.items()}
+    estimates["chosen"] = [F.coalesce(*ESTIMATES.values())]
     miss = F.col("estimate") - F.col("quantity_sold")
     return (
         days.where((F.col("is_censored") == 0) & F.col("category").isNotNull())

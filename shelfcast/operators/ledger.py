@@ -41,25 +41,24 @@ def is_stockout() -> Column:
     return F.col("closing_stock") == 0
 
 
-def audit_ledger(inventory: DataFrame) -> DataFrame:
-    """One row per day, store and product, flagging stock-outs and closings that don't add up.
-
-    The reported numbers are never altered. A closing that cannot be verified is a mismatch.
-    """
+def with_audit_flags(ledger: DataFrame) -> DataFrame:
+    """Flag stock-outs, and closings that don't add up or cannot be verified."""
     expected = at_least(wide("opening_stock") + F.col("received_stock") - F.col("sold"), 0)
-    return (
-        first_per_key(standard_ledger_rows(inventory), DAY_KEY, WRITTEN_IDS)
-        .drop(*WRITTEN_IDS)
-        .withColumns(
-            {
-                "expected_closing": expected,
-                "is_inventory_mismatch": 1 - flag(F.col("closing_stock") == expected),
-                "stockout_flag": flag(is_stockout()),
-            }
-        )
+    return ledger.withColumns(
+        {
+            "expected_closing": expected,
+            "is_inventory_mismatch": 1 - flag(F.col("closing_stock") == expected),
+            "stockout_flag": flag(is_stockout()),
+        }
     )
 
 
+def audit_ledger(inventory: DataFrame) -> DataFrame:
+    """One flagged row per day, store and product. The reported numbers are never altered."""
+    rows = first_per_key(standard_ledger_rows(inventory), DAY_KEY, WRITTEN_IDS)
+    return with_audit_flags(rows.drop(*WRITTEN_IDS))
+
+
 def missing_days(keys: DataFrame) -> DataFrame:
     """The runs of calendar days that a series skips, across which row lags are not day lags."""
     return (

@@ -27,6 +27,11 @@ def lost_revenue() -> Column:
     return lost_units() * F.col("avg_selling_price")
 
 
+def loss_totals() -> list[Column]:
+    """The aggregates ``lost_units`` and ``lost_sales``. A day without a price adds no money."""
+    return [total(lost_units()).alias("lost_units"), total(lost_revenue()).alias("lost_sales")]
+
+
 def is_recent(as_of: dt.date | None) -> Column:
     """Whether a row lies in the 30 days that end on ``as_of``."""
     return F.col("date") > day(as_of, -RECENT_DAYS)
@@ -39,8 +44,7 @@ def lost_sales_by_series(
     return days.groupBy(*SERIES_KEY, *attributes).agg(
         F.count("*").alias("n_days"),
         F.sum("is_censored").alias("censored_days"),
-        total(lost_units()).alias("lost_units"),
-        total(lost_revenue()).alias("lost_sales"),
+        *loss_totals(),
         total(F.when(is_recent(as_of), lost_revenue())).alias("lost_sales_30d"),
     )
 
@@ -48,8 +52,9 @@ def lost_sales_by_series(
 def costliest_stockouts(days: DataFrame, as_of: dt.date | None, size: int = 20) -> DataFrame:
     """The series that lost the most money recently, with their share of the chain's loss."""
     attributes = ["city", "category"]
+    recent_stockouts = days.where(is_recent(as_of) & (F.col("is_censored") == 1))
     losses = materialize(
-        lost_sales_by_series(days, as_of, attributes)
+        lost_sales_by_series(recent_stockouts, as_of, attributes)
         .select(*SERIES_KEY, *attributes, "lost_sales_30d")
         .where(F.col("lost_sales_30d") != 0)
     )

@@ -46,14 +46,21 @@ def observed_days(ledger: DataFrame, daily: DataFrame) -> DataFrame:
     return _with_idle_days_filled(ledger.join(daily, DAY_KEY, "left"))
 
 
-def match_days(ledger: DataFrame, daily: DataFrame) -> DataFrame:
-    """The observed days with their history means, computed now: the one pass over the raw facts.
+def paired_days(ledger: DataFrame, daily: DataFrame) -> DataFrame:
+    """The observed days, and with ``in_ledger`` null the sales that have no ledger row.
 
-    All later steps only scan this narrow table. Sales without a ledger row are kept too, with
-    ``in_ledger`` null, because they count towards a product's history.
+    Those are no part of the panel, but count towards a product's history.
     """
     both = ledger.withColumn("in_ledger", F.lit(True)).join(daily, DAY_KEY, "full")
-    return materialize(with_history_means(_with_idle_days_filled(both), [*SERIES_KEY, "in_ledger"]))
+    return _with_idle_days_filled(both)
+
+
+def match_days(ledger: DataFrame, daily: DataFrame) -> DataFrame:
+    """The paired days with their history means, computed now: the one pass over the raw facts.
+
+    All later steps only scan this narrow table.
+    """
+    return materialize(with_history_means(paired_days(ledger, daily), [*SERIES_KEY, "in_ledger"]))
 
 
 def match_sources(sources: Sources) -> DataFrame:
@@ -68,22 +75,23 @@ def sale_dates(matched: DataFrame) -> DataFrame:
 
 
 def _with_product_facts(days: DataFrame, facts: DataFrame) -> DataFrame:
-    return join_splitting_hot_keys(days, materialize(facts), "product_id", "n_days", DAY_KEY)
-
-
-def _with_list_price_fallback(days: DataFrame) -> DataFrame:
-    return days.withColumn("avg_selling_price", F.coalesce("avg_selling_price", "mrp"))
+    return join_splitting_hot_keys(days, facts, "product_id", "n_days", DAY_KEY)
 
 
 def corrected_days(matched: DataFrame) -> DataFrame:
     """The ledger's days with corrected demand, but no attributes."""
     days = matched.where("in_ledger")
-    return with_corrected_demand(_with_product_facts(days, product_medians(days)))
+    return with_corrected_demand(_with_product_facts(days, materialize(product_medians(days))))
 
 
 def with_products(days: DataFrame, products: DataFrame) -> DataFrame:
-    """Add product attributes. A day without a selling price takes the list price."""
-    return _with_list_price_fallback(days.join(products, "product_id", "left"))
+    """Add product attributes. A day without a selling price takes the list price.
+
+    ``products`` is a stored table that also has each product's ``n_days``, by which a hot one is
+    split.
+    """
+    price = F.coalesce("avg_selling_price", "mrp")
+    return _with_product_facts(days, products).withColumn("avg_selling_price", price)
 
 
 def with_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
@@ -96,8 +104,8 @@ def with_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
     return rows.join(weather, CITY_DAY_KEY, "left")
 
 
-def product_days(matched: DataFrame, products: DataFrame) -> DataFrame:
-    """The ledger's days with product attributes, the sparse-history flag and corrected demand.
+def estimated_days(matched: DataFrame, products: DataFrame) -> DataFrame:
+    """The ledger's days with product attributes, the sparse-history flag and all three estimates.
 
     Everything known per product is gathered in one table first, so the days go through a single
     join on the product.
@@ -108,7 +116,12 @@ def product_days(matched: DataFrame, products: DataFrame) -> DataFrame:
         .join(sales_history(sale_dates(matched)), "product_id", "left")
         .join(products, "product_id", "left")
     )
-    return with_corrected_demand(_with_list_price_fallback(_with_product_facts(days, facts)))
+    return with_products(days, materialize(facts))
+
+
+def product_days(matched: DataFrame, products: DataFrame) -> DataFrame:
+    """The same with corrected demand in the place of the estimates."""
+    return with_corrected_demand(estimated_days(matched, products))
 
 
 def assemble_panel(

@@ -9,12 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import total
+from shelfcast.functions.numeric import flag, total
 from shelfcast.functions.risk import HIGH_RISK, manager_action, risk_tier, stock_level_risk
-from shelfcast.operators.ordering import top_per_group
+from shelfcast.functions.rows import labelled_rows
+from shelfcast.operators.categories import category_totals
+from shelfcast.operators.ordering import top_list, top_per_group
 from shelfcast.schemas import SERIES_KEY
 
 RISK_FLAGS = ["promotion_flag", "weekend_flag", "festival_flag", "holiday"]
@@ -43,11 +45,27 @@ def with_stock_level_risk(rows: DataFrame) -> DataFrame:
     return rows.withColumn("risk_score", stock_level_risk())
 
 
+def _urgency(score: str) -> list[Column | str]:
+    return [F.desc(score), F.desc_nulls_last("reorder_qty"), *SERIES_KEY]
+
+
+def ranked_alerts(plan: DataFrame, score: str, size: int = 5) -> DataFrame:
+    """The most urgent high-risk rows of each store, with ``store_place`` and ``chain_place``.
+
+    The chain's first few are necessarily among their stores' first few; the others have no place.
+    """
+    high_risk = plan.where(F.col(score) >= HIGH_RISK)
+    in_stores = top_per_group(high_risk, ["store_id"], _urgency(score), size)
+    in_chain = top_list(high_risk, _urgency(score), size)
+    return in_stores.withColumnRenamed("place", "store_place").join(
+        in_chain.select(*SERIES_KEY, F.col("place").alias("chain_place")), SERIES_KEY, "left"
+    )
+
+
 def priority_alerts(plan: DataFrame, score: str, per_store: int = 5) -> DataFrame:
     """Each store's most urgent high-risk products: by risk, then by the size of the order."""
-    urgency = [F.desc(score), F.desc_nulls_last("reorder_qty"), "product_id"]
     high_risk = plan.where(F.col(score) >= HIGH_RISK)
-    return top_per_group(high_risk, ["store_id"], urgency, per_store).select(
+    return top_per_group(high_risk, ["store_id"], _urgency(score), per_store).select(
         "store_id",
         "place",
         "product_id",
@@ -89,20 +107,47 @@ def answer_requests(plan: DataFrame, score: str, requests: Sequence[Request]) ->
     )
 
 
-def risk_lift_by_flag(
-    rows: DataFrame, score: str, flags: Sequence[str] = tuple(RISK_FLAGS)
-) -> DataFrame:
-    """Per category, how far each flag moves the mean score when it is on rather than off."""
-    on, off = F.col("state") == 1, F.col("state") == 0
+def risk_lift_by_flag(rows: DataFrame, score: str, products: DataFrame | None = None) -> DataFrame:
+    """Per category, how far each flag moves the mean score when it is on rather than off.
+
+    Pass the list ``products`` for rows that do not carry their category.
+    """
+    terms, figures = {}, {}
+    for name in RISK_FLAGS:
+        states = {f"{name}_on": F.col(name) == 1, f"{name}_off": F.col(name) == 0}
+        terms |= {f"n_{state}": flag(holds) for state, holds in states.items()}
+        terms |= {state: F.when(holds, F.col(score)) for state, holds in states.items()}
+        means = [F.try_divide(state, f"n_{state}") for state in states]
+        figures[name] = [*(f"n_{state}" for state in states), *means]
+    per_flag = labelled_rows("driver", ["n_on", "n_off", "mean_on", "mean_off"], figures)
     return (
-        rows.where(F.col("category").isNotNull())
-        .unpivot(["category", score], list(flags), "driver", "state")
-        .groupBy("category", "driver")
-        .agg(
-            F.count_if(on).alias("n_on"),
-            F.count_if(off).alias("n_off"),
-            F.avg(F.when(on, F.col(score))).alias("mean_on"),
-            F.avg(F.when(off, F.col(score))).alias("mean_off"),
-        )
+        category_totals(rows, products, **terms)
+        .select("category", per_flag)
         .withColumn("lift", F.col("mean_on") - F.col("mean_off"))
     )
+
+
+def explain_risk(today: DataFrame, lifts: DataFrame, score: str) -> DataFrame:
+    """One row per series and flag, with the ``risk_lift_by_flag`` of the series' category.
+
+    ``place`` ranks the flags that are on today and raise the risk, strongest first.
+    """
+    states = {name: [F.col(name).eqNullSafe(1)] for name in RISK_FLAGS}
+    raises_risk = F.col("is_active") & (F.col("lift") > 0)
+    strongest_first = Window.partitionBy(*SERIES_KEY).orderBy(
+        raises_risk.desc_nulls_last(), F.desc("lift"), "driver"
+    )
+    return (
+        today.select(*SERIES_KEY, "category", score, labelled_rows("driver", ["is_active"], states))
+        .join(lifts, ["category", "driver"], "left")
+        .fillna(0, ["n_on", "n_off"])
+        .select(
+            *SERIES_KEY,
+            "driver",
+            "category",
+            score,
+            "is_active",
+            *lifts.drop("category", "driver").columns,
+            F.when(raises_risk, F.row_number().over(strongest_first)).alias("place"),
+        )
+    )

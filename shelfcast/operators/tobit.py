@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import weekend_flag
+from shelfcast.operators.categories import category_totals
 from shelfcast.schemas import BIGINT, DOUBLE, STRING, schema_of
 
 # The fit travels with the task, so executors need not have the library installed.
@@ -100,17 +101,14 @@ def _fit_category(counts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([estimate], columns=_ESTIMATES.names)
 
 
-def censored_regression(days: DataFrame) -> DataFrame:
+def censored_regression(days: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """Maximum-likelihood estimates of true daily demand for each category.
 
     A category is left out unless its uncensored days show two different quantities in every
-    combination of promotion and weekend, which guarantees that the maximum exists.
+    combination of promotion and weekend, which guarantees that the maximum exists. Pass the list
+    ``products`` for days that do not carry their category.
     """
-    return (
-        days.where(F.col("category").isNotNull())
-        .withColumn("weekend_flag", weekend_flag("date"))
-        .groupBy("category", *_REGRESSORS, "is_censored", "quantity_sold")
-        .agg(F.count("*").alias("n_rows"))
-        .groupBy("category")
-        .applyInPandas(_fit_category, _ESTIMATES)
-    )
+    dated = days.withColumn("weekend_flag", weekend_flag("date"))
+    cell = [*_REGRESSORS, "is_censored", "quantity_sold"]
+    counts = category_totals(dated, products, cell, n_rows=F.lit(1))
+    return counts.groupBy("category").applyInPandas(_fit_category, _ESTIMATES)

@@ -39,7 +39,8 @@ def business_question_report(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def category_revenue_pareto(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Categories by revenue, with their shares and cumulative shares."""
-    return business.category_pareto(Derived(spark, raw_folder).observed_by_product)
+    data = Derived(spark, raw_folder)
+    return business.category_pareto(data.observed_days, data.products)
 
 
 def store_weekly_revenue(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -49,19 +50,20 @@ def store_weekly_revenue(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def promo_lift_by_category(spark: SparkSession, raw_folder: str) -> DataFrame:
     """How much more each category sells on promotion days."""
-    return business.promotion_lift(Derived(spark, raw_folder).observed_by_product)
+    data = Derived(spark, raw_folder)
+    return business.promotion_lift(data.observed_days, data.products)
 
 
 def weekend_lift_by_category(spark: SparkSession, raw_folder: str) -> DataFrame:
     """How each category's weekend sales differ from its weekday sales."""
     data = Derived(spark, raw_folder)
-    return business.weekend_lift(data.with_place(data.observed_by_product))
+    return business.weekend_lift(data.with_place(data.observed_days), data.products)
 
 
 def stockout_heatmap(spark: SparkSession, raw_folder: str) -> DataFrame:
     """How often each store runs out in each category."""
     data = Derived(spark, raw_folder)
-    return business.stockout_heatmap(data.ledger.join(data.products, "product_id"))
+    return business.stockout_heatmap(data.ledger, data.products)
 
 
 def category_demand_trend(spark: SparkSession, raw_folder: str) -> DataFrame:

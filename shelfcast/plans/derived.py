@@ -8,9 +8,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.layout import OutputFolder
+from shelfcast.models.inputs import MODEL_COLUMNS
 from shelfcast.operators import dimensions, panel, sales
 from shelfcast.operators.features import with_calendar_features, with_series_features
-from shelfcast.operators.ledger import audit_ledger
+from shelfcast.operators.ledger import audit_ledger, standard_ledger_rows
 from shelfcast.operators.ordering import latest_date
 from shelfcast.operators.weather import interpolate_temperatures
 from shelfcast.schemas import DAY_KEY, FEATURES, PANEL
@@ -89,8 +90,10 @@ class Derived:
 
     @cached_property
     def observed_by_product(self) -> DataFrame:
-        """Observed days with product attributes."""
-        return panel.with_products(self.observed_days, self.products)
+        """Observed days with product attributes, for results that keep one row per day."""
+        counts = standard_ledger_rows(self.inventory).groupBy("product_id").count()
+        listed = counts.toDF("product_id", "n_days").join(self.products, "product_id", "left")
+        return panel.with_products(self.observed_days, materialize(listed))
 
     @cached_property
     def observed_by_store(self) -> DataFrame:
@@ -128,6 +131,11 @@ class Derived:
         """The whole feature table."""
         return with_calendar_features(self.with_place(self.series_features)).select(*FEATURES.names)
 
+    @cached_property
+    def model_features(self) -> DataFrame:
+        """The columns of the feature table that the models read, computed now."""
+        return materialize(self.features.select(*MODEL_COLUMNS))
+
     def with_place(self, days: DataFrame) -> DataFrame:
         """Add the store's attributes and its city's weather."""
         return panel.with_weather(panel.with_stores(days, self.stores), self.weather)

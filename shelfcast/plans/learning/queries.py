@@ -1,7 +1,7 @@
 """Queries that train models and apply them.
 
-They are meant for a quick look, so their ensembles are small unless other ``settings`` are
-passed. Everything else is as in the training jobs, whose default is the full size.
+Ensembles have their full 200 or 300 trees, as in the training jobs. For a quick look, pass a
+lower number as ``trees``.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from shelfcast.jobs.layout import OutputFolder
 from shelfcast.models.demand import DemandTrainer
 from shelfcast.models.forecast_errors import FORECAST, residual_histogram
 from shelfcast.models.permutation import permutation_importance
+from shelfcast.models.score_quality import precision_recall_curve
 from shelfcast.models.splits import is_holdout
-from shelfcast.models.stockout import StockoutTrainer
+from shelfcast.models.stockout import PROBABILITY, StockoutTrainer, with_probability
 from shelfcast.models.training import TrainingSettings
-from shelfcast.operators.features import DEMAND_TARGET
+from shelfcast.operators.features import DEMAND_TARGET, STOCKOUT_LABEL
 from shelfcast.plans.derived import Derived, scratch_output
 from shelfcast.schemas import DAY_KEY
 from shelfcast.session import concurrently
@@ -26,22 +27,27 @@ from shelfcast.sources.raw import read_raw
 from shelfcast.sources.scratch import materialize, scratch_path
 from shelfcast.sources.tables import write_table
 
-QUICK = TrainingSettings(trees=10)
-# A comparison fits every candidate six times.
-QUICK_COMPARISON = TrainingSettings(trees=5)
 # The candidate used where a query needs one model rather than a comparison.
 SINGLE_CANDIDATE = "tree"
 
 
-def _features(spark: SparkSession, raw_folder: str) -> DataFrame:
-    return materialize(Derived(spark, raw_folder).features)
-
-
 def _stored_features(spark: SparkSession, raw_folder: str) -> tuple[OutputFolder, DataFrame]:
     out = scratch_output(spark)
     return out, write_table(Derived(spark, raw_folder).features, out.features)
 
 
+def _with_demand_model(spark: SparkSession, raw_folder: str) -> OutputFolder:
+    out, features = _stored_features(spark, raw_folder)
+    DemandTrainer(features).fit(SINGLE_CANDIDATE).save(out.demand_model)
+    return out
+
+
+def _with_stockout_model(spark: SparkSession, raw_folder: str) -> OutputFolder:
+    out, features = _stored_features(spark, raw_folder)
+    StockoutTrainer(features).fit(SINGLE_CANDIDATE).save(out.stockout_model)
+    return out
+
+
 def _ready_to_score(spark: SparkSession, raw_folder: str) -> OutputFolder:
     """An output folder with the feature and segment tables and both saved models."""
     out, features = _stored_features(spark, raw_folder)
@@ -55,63 +61,64 @@ def _ready_to_score(spark: SparkSession, raw_folder: str) -> OutputFolder:
 
 
 def _holdout_forecast(
-    spark: SparkSession, raw_folder: str, candidate: str, settings: TrainingSettings
+    spark: SparkSession, raw_folder: str, candidate: str, trees: int | None = None
 ) -> DataFrame:
-    trainer = DemandTrainer(_features(spark, raw_folder), settings)
+    features = Derived(spark, raw_folder).model_features
+    trainer = DemandTrainer(features, TrainingSettings(trees=trees))
     scored = trainer.fit(candidate).forecast(trainer.rows.where(is_holdout()))
     return scored.select(*DAY_KEY, DEMAND_TARGET, FORECAST)
 
 
-def demand_model_train(
-    spark: SparkSession, raw_folder: str, settings: TrainingSettings = QUICK_COMPARISON
-) -> DataFrame:
+def demand_model_train(spark: SparkSession, raw_folder: str, trees: int | None = None) -> DataFrame:
     """The four demand models against the baseline, on the folds and on the holdout."""
     out, _ = _stored_features(spark, raw_folder)
-    return training.train_demand_model(spark, out.features, out.demand_model, out.reports, settings)
+    paths = out.features, out.demand_model, out.reports
+    return training.train_demand_model(spark, *paths, TrainingSettings(trees=trees))
 
 
 def stockout_model_train(
-    spark: SparkSession, raw_folder: str, settings: TrainingSettings = QUICK_COMPARISON
+    spark: SparkSession, raw_folder: str, trees: int | None = None
 ) -> DataFrame:
     """The three class-weighted stock-out models, on the folds and on the holdout."""
     out, _ = _stored_features(spark, raw_folder)
     paths = out.features, out.stockout_model, out.reports
-    return training.train_stockout_model(spark, *paths, settings)
+    return training.train_stockout_model(spark, *paths, TrainingSettings(trees=trees))
 
 
 def demand_linear_forecast(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Holdout forecasts of 7-day demand by ordinary least squares."""
-    return _holdout_forecast(spark, raw_folder, "linear", TrainingSettings())
+    return _holdout_forecast(spark, raw_folder, "linear")
 
 
 def demand_forest_forecast(
-    spark: SparkSession, raw_folder: str, settings: TrainingSettings = QUICK
+    spark: SparkSession, raw_folder: str, trees: int | None = None
 ) -> DataFrame:
     """Holdout forecasts of 7-day demand by a random forest."""
-    return _holdout_forecast(spark, raw_folder, "forest", settings)
+    return _holdout_forecast(spark, raw_folder, "forest", trees)
 
 
 def demand_boosted_forecast(
-    spark: SparkSession, raw_folder: str, settings: TrainingSettings = QUICK
+    spark: SparkSession, raw_folder: str, trees: int | None = None
 ) -> DataFrame:
     """Holdout forecasts of 7-day demand by gradient-boosted trees."""
-    return _holdout_forecast(spark, raw_folder, "boosted", settings)
+    return _holdout_forecast(spark, raw_folder, "boosted", trees)
 
 
 def demand_model_residuals(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The bias, spread and shape of a trained demand model's holdout errors."""
-    scored = _holdout_forecast(spark, raw_folder, SINGLE_CANDIDATE, TrainingSettings())
+    scored = _holdout_forecast(spark, raw_folder, SINGLE_CANDIDATE)
     return residual_histogram(materialize(scored))
 
 
 def demand_walk_forward(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The forecasts of a model that is retrained before each fold, beside the baseline's."""
-    return DemandTrainer(_features(spark, raw_folder)).walk_forward(SINGLE_CANDIDATE)
+    return DemandTrainer(Derived(spark, raw_folder).model_features).walk_forward(SINGLE_CANDIDATE)
 
 
 def demand_feature_importance(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The 15 inputs on which the demand tree relies most."""
-    return DemandTrainer(_features(spark, raw_folder)).fit("tree").most_important_inputs()
+    trainer = DemandTrainer(Derived(spark, raw_folder).model_features)
+    return trainer.fit("tree").most_important_inputs()
 
 
 def series_forecast_check(
@@ -121,28 +128,43 @@ def series_forecast_check(
     product_id: str | None = None,
 ) -> DataFrame:
     """A saved demand model's error, latest forecast and stock gap for each chosen series."""
-    out, features = _stored_features(spark, raw_folder)
-    DemandTrainer(features).fit(SINGLE_CANDIDATE).save(out.demand_model)
-    return scoring.check_series(spark, out, store_id, product_id)
+    return scoring.check_series(spark, _with_demand_model(spark, raw_folder), store_id, product_id)
+
+
+def demand_model_error_report(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """A saved demand model's error beside the baseline's, by segment and day by day."""
+    out = _with_demand_model(spark, raw_folder)
+    store_segments(spark, out.features, out.segments)
+    return scoring.store_error_report(spark, out)
 
 
 def stockout_risk_labels(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Every panel row's probability and risk tier under a saved stock-out model."""
-    out, features = _stored_features(spark, raw_folder)
-    StockoutTrainer(features).fit(SINGLE_CANDIDATE).save(out.stockout_model)
-    return scoring.store_risk_labels(spark, out)
+    return scoring.store_risk_labels(spark, _with_stockout_model(spark, raw_folder))
+
+
+def stockout_risk_explanations(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """How far promotions, weekends, festivals and holidays move each series' risk today."""
+    return scoring.explain_todays_risk(spark, _with_stockout_model(spark, raw_folder))
+
+
+def stockout_model_threshold_search(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """The holdout precision-recall curve of a trained stock-out model, and its best threshold."""
+    trainer = StockoutTrainer(Derived(spark, raw_folder).model_features)
+    scored = with_probability(trainer.fit(SINGLE_CANDIDATE).classifier, trainer.holdout)
+    return precision_recall_curve(scored, STOCKOUT_LABEL, PROBABILITY)
 
 
 def stockout_permutation_importance(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The stock-out model's inputs, ranked by how much holdout F1 falls when each is shuffled."""
-    trainer = StockoutTrainer(_features(spark, raw_folder))
+    trainer = StockoutTrainer(Derived(spark, raw_folder).model_features)
     importance = permutation_importance(trainer.fit(SINGLE_CANDIDATE), trainer.holdout)
     return write_table(importance, scratch_path(spark))
 
 
 def stockout_label_comparison(spark: SparkSession, raw_folder: str) -> DataFrame:
     """How much better a tree looks when it learns today's stock-out instead of next week's."""
-    return StockoutTrainer(_features(spark, raw_folder)).compare_labels()
+    return StockoutTrainer(Derived(spark, raw_folder).model_features).compare_labels()
 
 
 def replenishment_recommendations(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -150,6 +172,17 @@ def replenishment_recommendations(spark: SparkSession, raw_folder: str) -> DataF
     return scoring.store_recommendations(spark, _ready_to_score(spark, raw_folder))
 
 
+def daily_order_plan(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Today's orders from saved models, net of incoming stock, at two service levels."""
+    sources = [read_raw(spark, raw_folder, name) for name in ("purchase_orders", "products")]
+    return scoring.store_daily_orders(spark, _ready_to_score(spark, raw_folder), *sources)
+
+
+def inventory_risk_report(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Today's risk table, priority alerts and heatmap, from saved models."""
+    return scoring.store_risk_report(spark, _ready_to_score(spark, raw_folder))
+
+
 def whatif_rescoring(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Today's recommendations under each of the planner's scenarios, without retraining."""
     scenarios = read_raw(spark, raw_folder, "whatif_scenarios")

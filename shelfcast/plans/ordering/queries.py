@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day
-from shelfcast.jobs.full_run import RunOptions, run_all
-from shelfcast.operators import reasons, replenishment, risk_views
+from shelfcast.jobs.full_run import RunOptions, require_success, run_all
+from shelfcast.operators import policy_backtest, reasons, replenishment, risk_views
 from shelfcast.operators.panel import with_stores
 from shelfcast.operators.segments import product_segments
 from shelfcast.plans.derived import Derived, scratch_output
@@ -34,17 +34,30 @@ def baseline_reorder_plan(spark: SparkSession, raw_folder: str) -> DataFrame:
 def resume_from_saved_stages(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The same plan, made in three runs of which only the first sees the raw sources."""
     out = scratch_output(spark)
-    run_all(spark, raw_folder, out.root, RunOptions(stop_after="cleaning"))
-    run_all(spark, None, out.root, RunOptions(skip_cleaning=True, stop_after="segments"))
-    last_run = RunOptions(skip_cleaning=True, skip_features=True, use_models=False)
-    run_all(spark, None, out.root, last_run)
+    runs = [
+        (raw_folder, RunOptions(stop_after="cleaning")),
+        (None, RunOptions(skip_cleaning=True, stop_after="segments")),
+        (None, RunOptions(skip_cleaning=True, skip_features=True, use_models=False)),
+    ]
+    for sources, options in runs:
+        require_success(run_all(spark, sources, out.root, options))
     return read_table(spark, out.reorder_plan, REORDER_PLAN)
 
 
 def reorder_net_of_open_orders(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Today's orders, less the stock that is already on its way."""
     data = Derived(spark, raw_folder)
-    return replenishment.net_of_open_orders(_plan(data), data.raw("purchase_orders"), data.today)
+    net = replenishment.net_of_open_orders(_plan(data), data.raw("purchase_orders"), data.today)
+    stock = ["current_stock", "recommended_stock", "incoming_stock", "overdue_stock"]
+    return net.select(*SERIES_KEY, *stock, "reorder_qty")
+
+
+def reorder_policy_backtest(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """The sales that the reorder rule would have lost, and the stock it takes, against reality."""
+    columns = [*policy_backtest.REPLAY_INPUTS, "revenue"]
+    features = materialize(Derived(spark, raw_folder).series_features.select(*columns))
+    plans = replenishment.plan_for_every_day(features, product_segments(features))
+    return policy_backtest.replay_reorder_rule(plans)
 
 
 def stock_projection(spark: SparkSession, raw_folder: str) -> DataFrame:

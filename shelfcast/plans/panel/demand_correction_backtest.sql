@@ -1,17 +1,19 @@
--- The two history means, held against the sales of uncensored days.
+-- The three estimates and the first of them that exists, held against uncensored days' sales.
 WITH estimated AS (
-    SELECT category, is_censored, quantity_sold, [
-        avg(100 * quantity_sold) FILTER (is_censored = 0) OVER (
+    SELECT category, is_censored, quantity_sold,
+        round_even(avg(100 * quantity_sold) FILTER (is_censored = 0) OVER (
             PARTITION BY store_id, product_id, isodow(date) ORDER BY date
-            ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),
-        avg(100 * quantity_sold) FILTER (is_censored = 0) OVER (
+            ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING), 0) / 100 AS by_weekday,
+        round_even(avg(100 * quantity_sold) FILTER (is_censored = 0) OVER (
             PARTITION BY store_id, product_id ORDER BY date
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-    ] AS cents
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) / 100 AS by_series,
+        median(quantity_sold) FILTER (is_censored = 0) OVER (PARTITION BY product_id) AS by_product
     FROM master_table_build
 ), misses AS (
-    SELECT category, quantity_sold, unnest(['weekday', 'series']) AS estimate_source,
-           round_even(unnest(cents), 0) / 100 - quantity_sold AS miss
+    SELECT category, quantity_sold,
+           unnest(['weekday', 'series', 'product', 'chosen']) AS estimate_source,
+           unnest([by_weekday, by_series, by_product, coalesce(by_weekday, by_series, by_product)])
+               - quantity_sold AS miss
     FROM estimated WHERE is_censored = 0 AND category IS NOT NULL
 )
 SELECT category, estimate_source, count(*) AS n_rows, avg(miss) AS bias, avg(abs(miss)) AS mae,

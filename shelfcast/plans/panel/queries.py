@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import cleaning
 from shelfcast.operators import censoring, ledger, quality, tobit
-from shelfcast.operators.panel import with_products
+from shelfcast.operators.panel import estimated_days, match_days
 from shelfcast.operators.weather import clean_weather
 from shelfcast.plans.derived import Derived, scratch_output
 from shelfcast.schemas import DAY_KEY
@@ -38,13 +38,14 @@ def censored_demand_correction(spark: SparkSession, raw_folder: str) -> DataFram
 def demand_correction_backtest(spark: SparkSession, raw_folder: str) -> DataFrame:
     """How well the correction's estimates match sales on the days when nothing ran out."""
     data = Derived(spark, raw_folder)
-    estimated = censoring.with_history_means(data.observed_days)
-    return censoring.correction_errors(with_products(estimated, data.products))
+    matched = match_days(data.ledger, data.daily_sales)
+    return censoring.correction_errors(estimated_days(matched, data.products))
 
 
 def censored_demand_tobit(spark: SparkSession, raw_folder: str) -> DataFrame:
     """True daily demand per category, estimated by censored regression."""
-    return tobit.censored_regression(Derived(spark, raw_folder).observed_by_product)
+    data = Derived(spark, raw_folder)
+    return tobit.censored_regression(data.observed_days, data.products)
 
 
 def ledger_sales_reconciliation(spark: SparkSession, raw_folder: str) -> DataFrame:

@@ -50,7 +50,7 @@ def time_series_folds(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def demand_model_inputs(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The demand model's numbers and indicators for every row, encoded from train rows only."""
-    rows = splits.with_split(materialize(Derived(spark, raw_folder).features), DEMAND_TARGET)
+    rows = splits.with_split(Derived(spark, raw_folder).model_features, DEMAND_TARGET)
     encodings = inputs.Encodings.learn(rows.where(splits.is_train()))
     return inputs.with_demand_inputs(rows, encodings).select(
         *DAY_KEY, "split_name", DEMAND_TARGET, *inputs.DEMAND_NUMBERS, "indicators"
@@ -59,7 +59,7 @@ def demand_model_inputs(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def stockout_model_inputs(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The stock-out model's filled and coded inputs for every row, learned from train rows only."""
-    rows = with_label_and_split(materialize(Derived(spark, raw_folder).features))
+    rows = with_label_and_split(Derived(spark, raw_folder).model_features)
     encodings = inputs.Encodings.learn(rows.where(splits.is_train()))
     fills = inputs.FillValues.learn(rows.where(splits.is_train()), encodings)
     return inputs.with_stockout_inputs(rows, encodings, fills).select(
@@ -105,11 +105,12 @@ def stockout_score_metrics(spark: SparkSession, raw_folder: str) -> DataFrame:
 def stockout_threshold_search(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The holdout precision-recall curve of the stock-level risk score, and its best threshold."""
     holdout = _split_ledger(spark, raw_folder, "risk_score").where(splits.is_holdout())
-    return score_quality.precision_recall_curve(holdout, STOCKOUT_LABEL, "risk_score")
+    curve = score_quality.precision_recall_curve(holdout, STOCKOUT_LABEL, "risk_score")
+    return curve.drop("n_holdout", "n_positive")
 
 
 def risk_lift_by_category(spark: SparkSession, raw_folder: str) -> DataFrame:
     """How far promotions, weekends, festivals and holidays move each category's mean risk score."""
     data = Derived(spark, raw_folder)
-    days = with_calendar_features(data.with_place(data.observed_by_product))
-    return risk_lift_by_flag(with_stock_level_risk(days), "risk_score")
+    days = with_calendar_features(data.with_place(data.observed_days))
+    return risk_lift_by_flag(with_stock_level_risk(days), "risk_score", data.products)

@@ -199,6 +199,27 @@ RECOMMENDATIONS = schema_of(
     safety_stock=BIGINT,
     forecast_source=STRING,
 )
+DAILY_ORDERS = schema_of(
+    store_id=STRING,
+    product_id=STRING,
+    abc_xyz=STRING,
+    current_stock=INT,
+    incoming_stock=BIGINT,
+    overdue_stock=BIGINT,
+    forecast_7day=BIGINT,
+    forecast_source=STRING,
+    z_score=DOUBLE,
+    safety_stock=BIGINT,
+    reorder_qty=BIGINT,
+    critical_ratio=DOUBLE,
+    nudged_z=DOUBLE,
+    nudged_safety_stock=BIGINT,
+    nudged_reorder_qty=BIGINT,
+    stockout_probability=DOUBLE,
+    risk_tier=STRING,
+    reason=STRING,
+    manager_action=STRING,
+)
 
 
 def require_columns(table: DataFrame, schema: T.StructType, name: str) -> None:

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from shelfcast.cli import main
 from shelfcast.jobs import reports, scoring, training
-from shelfcast.jobs.full_run import RunOptions, run_all
+from shelfcast.jobs.full_run import RunFailed, RunOptions, run_all
 from shelfcast.jobs.layout import OutputFolder
 from shelfcast.models.demand import DemandModel
 from shelfcast.models.recommendations import with_scenarios
+from shelfcast.models.storage import MissingModel
 from shelfcast.models.training import TrainingSettings
 from shelfcast.operators.risk_views import Request
 from shelfcast.plans.catalog import all_queries
+from shelfcast.plans.learning import queries as learning
+from shelfcast.plans.ordering.queries import resume_from_saved_stages
 from shelfcast.schemas import REORDER_PLAN, SERIES_KEY
 from shelfcast.sources.raw import read_raw
 from shelfcast.sources.tables import MissingTable, is_finished, read_table
@@ -150,7 +153,7 @@ def test_the_csv_files_list_the_riskiest_first(spark, out, tmp_path, as_if_large
 @pytest.mark.parametrize("damaged", ["manifest/_SUCCESS", "metadata/part*", "tables/levels/part*"])
 def test_the_baseline_replaces_an_unusable_demand_model(spark, out, tmp_path, connection, damaged):
     copy = copy_of(out, tmp_path)
-    (file,) = Path(copy.demand_model).glob(damaged)
+    (file,) = Path(copy.demand_model).glob(f"*/{damaged}")
     if file.suffix:
         # The corrupted content is made up for the test.
         file.write_text("not a model")
@@ -164,6 +167,70 @@ def test_the_baseline_replaces_an_unusable_demand_model(spark, out, tmp_path, co
     assert_same_rows(advice.select(*columns), plan.select(columns))
 
 
+def test_a_failure_outside_the_demand_model_is_no_reason_to_fall_back(spark, out, tmp_path, caplog):
+    copy = copy_of(out, tmp_path)
+    (file,) = Path(copy.stockout_model).glob("*/tables/levels/part*")
+    # The corrupted content is made up for the test.
+    file.write_text("not a table")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        scoring.store_recommendations(spark, copy)
+    assert "baseline" not in caplog.text
+
+
+def test_what_if_needs_the_demand_model(spark, out, chain, tmp_path):
+    folder = OutputFolder(out.root)
+    folder.demand_model = str(tmp_path)
+    with pytest.raises(MissingModel, match="demand"):
+        scoring.rescore_what_if(spark, folder, read_raw(spark, chain, "whatif_scenarios"))
+
+
+def test_a_resumed_run_raises_the_error_of_its_failed_stage(spark, tmp_path):
+    with pytest.raises(RunFailed, match="'cleaning' failed .* pos_transactions"):
+        resume_from_saved_stages(spark, str(tmp_path))
+
+
+def test_daily_orders_without_a_demand_model_are_the_net_baseline_plan(
+    spark, out, chain, tmp_path, connection
+):
+    copy = copy_of(out, tmp_path)
+    copy.demand_model = f"{tmp_path}/nothing"
+    sources = [read_raw(spark, chain, name) for name in ("purchase_orders", "products")]
+    orders = scoring.store_daily_orders(spark, copy, *sources)
+
+    net = defined_rows(connection, "reorder_net_of_open_orders").drop_columns("recommended_stock")
+    assert_same_rows(orders.where("forecast_source = 'baseline'").select(net.column_names), net)
+    unlisted = orders.where("product_id = 'UNKNOWN'").collect()
+    assert {(row.critical_ratio, row.nudged_z - row.z_score) for row in unlisted} == {(None, 0)}
+    assert is_finished(spark, copy.daily_orders)
+
+
+def test_decision_reports_are_stored_from_the_command_line(spark, out, tmp_path, recommendations):
+    copy = copy_of(out, tmp_path)
+    for command in ("risk-report", "error-report"):
+        assert main([command, "--out", copy.root], spark) == 0
+    assert spark.read.parquet(f"{copy.reports}/risk_table").count() == len(recommendations)
+    for name in ("risk_alerts", "risk_heatmap", "demand_errors_by_day", "demand_errors_by_segment"):
+        assert not spark.read.parquet(f"{copy.reports}/{name}").isEmpty()
+
+
+def test_the_stored_errors_are_the_saved_models(spark, out, chain_features, connection):
+    scored = DemandModel.load(spark, out.demand_model).forecast(chain_features).toPandas()
+    splits = defined_rows(connection, "holdout_split").to_pandas()
+    holdout = scored.merge(splits).query("split_name == 'holdout'")
+    misses = (holdout.next_7_day_demand - holdout.predicted_demand).abs()
+    stored = spark.read.parquet(f"{out.reports}/demand_errors").where("dimension = 'store_type'")
+    expected = misses.groupby(holdout.store_type).mean().to_dict()
+    assert dict(stored.select("segment", "mae").collect()) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(("options", "trees"), [([], None), (["--trees", "7"], 7)])
+def test_a_query_has_full_ensembles_unless_told_otherwise(spark, monkeypatch, options, trees):
+    calls = []
+    monkeypatch.setattr(learning, "_holdout_forecast", lambda *args: calls.append(args[2:]))
+    assert main(["query", "demand_forest_forecast", "--raw", "unread", *options], spark) == 0
+    assert calls == [("forest", trees)]
+
+
 def test_scenarios_edit_only_what_they_name(spark, chain):
     edited = "avg_discount_pct discount_pct price_change promotion_flag festival_flag lead_days"
     columns = (

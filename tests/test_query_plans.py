@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import business, features, skew
+from shelfcast.models.inputs import Encodings, FillValues, with_stockout_inputs
+from shelfcast.operators import features, skew
+from shelfcast.plans.catalog import all_queries
 from shelfcast.plans.derived import Derived
 from shelfcast.schemas import PANEL
 from tests.support import assert_same_rows, physical_plan
@@ -32,7 +35,7 @@ def test_matching_ledger_and_sales_needs_no_shuffle_of_its_own(spark, chain, as_
 
 def test_a_report_reads_only_the_columns_it_needs(spark, chain, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = physical_plan(business.promotion_lift(Derived(spark, chain).observed_by_product))
+    plan = physical_plan(all_queries()["promo_lift_by_category"](spark, chain))
     read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*?)>", plan))))
     assert read == {
         *("date", "store", "product", "category"),
@@ -65,3 +68,36 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, as_if_large, monkey
 def test_splitting_hot_products_changes_no_feature(spark, chain, chain_features, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_PART", 100)
     assert_same_rows(Derived(spark, chain).features, chain_features)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "promo_lift_by_category",
+        "weekend_lift_by_category",
+        "stockout_heatmap",
+        "censored_demand_tobit",
+        "risk_lift_by_category",
+    ],
+)
+def test_days_are_summed_before_any_shuffle_by_product(spark, chain, as_if_large, name):
+    plan = physical_plan(all_queries()[name](spark, chain))
+    shuffled = re.findall(r"Exchange hashpartitioning\(product_id#\d+, \d+\).*\n\W*(\w+)", plan)
+    # The other side of the join is the product list.
+    assert shuffled == ["HashAggregate", "Filter"]
+
+
+@pytest.mark.parametrize("name", ["calendar_price_features", "demand_correction_backtest"])
+def test_days_that_stay_apart_are_salted_by_product(spark, chain, as_if_large, monkeypatch, name):
+    plain = all_queries()[name](spark, chain).toArrow()
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 100)
+    salted = all_queries()[name](spark, chain)
+    assert ["product_id", "salt"] in shuffle_keys(physical_plan(salted))
+    assert_same_rows(salted, plain)
+
+
+def test_encoding_shuffles_the_feature_table_at_most_once(chain_features, as_if_large):
+    encodings = Encodings.learn(chain_features)
+    fills = FillValues.learn(chain_features, encodings)
+    plan = physical_plan(with_stockout_inputs(chain_features, encodings, fills))
+    assert shuffle_keys(plan) == [["listing"], ["listing"]]

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import reasons, replenishment, risk_views
 from shelfcast.operators.ledger import roll_stock_forward
-from shelfcast.plans.ordering.queries import newsvendor_service_levels
-from shelfcast.schemas import FEATURES
+from shelfcast.plans.ordering.queries import newsvendor_service_levels, reorder_policy_backtest
+from shelfcast.schemas import FEATURES, SERIES_KEY
 from shelfcast.sources.scratch import small_table
-from tests.support import column, date, table
+from tests.support import column, database, date, defined_rows, table
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -62,6 +64,41 @@ def test_plan_falls_back_rounds_to_even_and_keeps_unknowns_null(spark):
     ]
 
 
+def test_the_policy_backtest_equals_a_loop_over_each_series(spark, chain):
+    connection = database(chain)
+    days = defined_rows(connection, "feature_table_build").to_pandas().sort_values("date")
+    classes = defined_rows(connection, "abc_xyz_segments").to_pandas().set_index("product_id")
+    z = days.product_id.map(classes.abc_xyz).fillna("CZ").map(replenishment.SEGMENT_Z_SCORES)
+    mean = days.rolling_mean_7.fillna(days.groupby("category").corrected_demand.transform("mean"))
+    spread = days.rolling_std_7.fillna(days.rolling_std_7.median())
+    safety = z * spread * days.lead_days.where(days.lead_days >= 0) ** 0.5
+    days["target"] = (7 * mean).round(6).round() + safety.round(6).round()
+
+    expected = {}
+    days = days.fillna({"opening_stock": 0, "avg_selling_price": 0})
+    for key, series in days.groupby(SERIES_KEY):
+        stock, awaited, orders = max(int(series.opening_stock.iloc[0]), 0), [], []
+        lost_units = lost_sales = stock_days = 0
+        for day in series.itertuples():
+            today = day.date.toordinal()
+            stock += sum(units for due, units in awaited if due <= today)
+            awaited = [(due, units) for due, units in awaited if due > today]
+            stock -= Fraction(round(100 * day.corrected_demand), 100)
+            lost, stock = max(-stock, 0), max(stock, 0)
+            lost_units, lost_sales = lost_units + lost, lost_sales + lost * day.avg_selling_price
+            stock_days += stock
+            if not math.isnan(day.target):
+                units = round(int(day.target) - stock - sum(units for _, units in awaited))
+                if units > 0:
+                    awaited.append((today + day.lead_days, units))
+                    orders.append(units)
+        if series.target.notna().any():
+            figures = (len(orders), sum(orders), lost_units, lost_sales, stock_days / len(series))
+            expected[key] = pytest.approx((len(series), *map(float, figures)))
+    replayed = reorder_policy_backtest(spark, chain).collect()
+    assert {row[:2]: row[2:8] for row in replayed} == expected
+
+
 def test_service_level_rises_with_the_critical_ratio_and_stays_in_range(spark):
     prices = [100.001, 100.5, 102.0, 110.0, 150.0, 1e3, 1e9]
     rows = [(f"{segment}{mrp}", mrp, 100.0, segment) for segment in ("AX", "BY") for mrp in prices]
