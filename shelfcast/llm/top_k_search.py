@@ -5,15 +5,18 @@ its vectors, and the greatest weight of each term. A dimension is two terms, one
 of the query's weight. Summing a query's weights times a block's maxima bounds every score in the
 block, so blocks are scored from the highest bound down until it falls below the k-th best score.
 
-Blocks are stored in segments and queries travel in batches, both of bounded size. Each segment
-meets each batch in some task, and only the best k per query leave that task. Bounds prune well
-where neighbouring ids have similar or sparse vectors, and hardly at all on dense random ones.
+Blocks are stored in segments and queries travel in batches, both of bounded size. A task takes a
+batch through its segments, carrying the best so far along, so only k rows per query leave it.
+Bounds prune well where neighbouring ids have similar or sparse vectors, and hardly at all on dense
+random ones.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +81,13 @@ def build_segments(vectors: DataFrame, block_size: int, segment_size: int) -> Da
     return in_order.mapInArrow(build, _SEGMENTS)
 
 
+class Hits(NamedTuple):
+    """A query's best vectors so far, best first."""
+
+    ids: np.ndarray = np.empty(0, np.int64)
+    scores: np.ndarray = np.empty(0, np.int64)
+
+
 class Segment:
     """A range of vectors in memory, ready to be searched."""
 
@@ -87,13 +97,13 @@ class Segment:
         self.n_blocks_scored = 0
         self._largest = max(int(self.maxima.max()), -int(self.minima.min()))
 
-    def best(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best vectors other than ``own_id``."""
+    def best(self, query: np.ndarray, own_id: int, k: int, so_far: Hits = Hits()) -> Hits:
+        """The ``k`` best of the hits ``so_far`` and of this segment's vectors but ``own_id``."""
         if np.abs(query.astype(float)).sum() * self._largest > _LONG.max / 2:
             query = query.astype(object)
         bounds = _saturated(self.maxima @ np.maximum(query, 0) + self.minima @ np.minimum(query, 0))
         by_bound = np.argsort(~bounds, kind="stable")
-        ids = scores = np.empty(0, np.int64)
+        ids, scores = so_far
         for start in range(0, len(by_bound), _BLOCKS_PER_STEP):
             kth = scores[-1] if len(scores) == k else _LONG.min
             blocks = by_bound[start : start + _BLOCKS_PER_STEP]
@@ -110,7 +120,7 @@ class Segment:
             scores = np.concatenate([scores, products[enters]])
             top = np.lexsort((ids, ~scores))[:k]
             ids, scores = ids[top], scores[top]
-        return ids, scores
+        return Hits(ids, scores)
 
 
 def _saturated(values: np.ndarray) -> np.ndarray:
@@ -118,20 +128,23 @@ def _saturated(values: np.ndarray) -> np.ndarray:
     return values.clip(_LONG.min, _LONG.max).astype(np.int64) if values.dtype == object else values
 
 
-def _search_tile(tile: pa.StructScalar, k: int, block_size: int) -> pa.RecordBatch:
-    """The best ``k`` of one segment for each query of one batch."""
-    width, queries = tile["width"].as_py(), tile["queries"].values
-    matrices = [
-        np.frombuffer(tile[name].as_py(), np.int64).reshape(-1, width)
-        for name in ("forward", "maxima", "minima")
-    ]
-    segment = Segment(tile["ids"].values.to_numpy(), matrices, block_size)
-    query_ids = queries.field("vec_id").to_numpy()
-    vectors = _as_matrix(queries.field("vector"), width)[:, :width]
-    ids, scores = zip(*(segment.best(*query, k) for query in zip(vectors, query_ids)))
+def _search_batch(tiles: Iterable[pa.StructScalar], k: int, block_size: int) -> pa.RecordBatch:
+    """The best ``k`` for each query of one batch, among the segments that it is paired with."""
+    found = {}
+    for tile in tiles:
+        width, queries = tile["width"].as_py(), tile["queries"].values
+        matrices = [
+            np.frombuffer(tile[name].as_py(), np.int64).reshape(-1, width)
+            for name in ("forward", "maxima", "minima")
+        ]
+        segment = Segment(tile["ids"].values.to_numpy(), matrices, block_size)
+        vectors = _as_matrix(queries.field("vector"), width)[:, :width]
+        for query_id, vector in zip(queries.field("vec_id").to_numpy(), vectors):
+            found[query_id] = segment.best(vector, query_id, k, found.get(query_id, Hits()))
+    ids, scores = zip(*found.values())
     return pa.record_batch(
         {
-            "query_id": np.repeat(query_ids, [len(found) for found in ids]),
+            "query_id": np.repeat(list(found), list(map(len, ids))),
             "vec_id": np.concatenate(ids),
             "score": np.concatenate(scores),
         }
@@ -159,9 +172,9 @@ def search_top_k(
         raise ValueError("k must be at least 1")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile in batch.to_struct_array():
-                yield _search_tile(tile, k, block_size)
+        tiles = chain.from_iterable(batch.to_struct_array() for batch in batches)
+        for _, same_queries in groupby(tiles, lambda tile: tile["batch"].as_py()):
+            yield _search_batch(same_queries, k, block_size)
 
     segments = build_segments(vectors.select("vec_id", "vector"), block_size, segment_size)
     segments = materialize(segments)
@@ -181,12 +194,13 @@ def search_top_k(
         F.pmod(F.hash(F.col("ids")[0]), F.lit(n_columns)).alias("grid_column"),
     )
     batches = batches.select(
-        "queries",
+        "*",
         (F.col("batch") % n_rows).cast("int").alias("grid_row"),
         F.explode(F.sequence(F.lit(0), F.lit(n_columns - 1))).alias("grid_column"),
     )
     cell = ["grid_row", "grid_column"]
-    tiles = segments.repartition(n_tasks, *cell).join(batches, cell)
+    # A merge join lists all segments for one batch before the next, and can spill them meanwhile.
+    tiles = batches.repartition(n_tasks, *cell).join(segments.hint("merge"), cell)
     hits = tiles.mapInArrow(search, "query_id long, vec_id long, score long")
     best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")

@@ -9,7 +9,7 @@ import pytest
 
 from shelfcast.llm import queries
 from shelfcast.llm.definitions import NEAREST_VECTORS_SQL
-from shelfcast.llm.top_k_search import Segment, quantize, search_top_k
+from shelfcast.llm.top_k_search import Hits, Segment, quantize, search_top_k
 from tests.llm.support import sql_result, with_clashing_columns
 from tests.support import assert_same_rows, table
 
@@ -53,6 +53,10 @@ def test_blocks_that_cannot_hold_a_winner_stay_closed():
     assert ids.tolist() == [hit[2] for hit in expected]
     assert segment.n_blocks_scored < len(blocks) / 10
 
+    unbeatable, segment.n_blocks_scored = Hits(np.array([-1]), np.array([10**12])), 0
+    assert segment.best(forward[100], 100, 1, unbeatable).ids == [-1]
+    assert segment.n_blocks_scored == 0
+
 
 def test_odd_rows(spark):
     embeddings = [
