@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import tiktoken
@@ -13,11 +14,14 @@ from tokenizers import Tokenizer
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # tiktoken's matcher runs out of stack on runs of about a million characters.
 _MAX_RANKED_CHARS = 400_000
+_CHARS_PER_STRETCH = 100_000
+_BLANK_AFTER_WORD = re.compile(r"(?<=\S) ")
 
 
 def _plain_ranks(definition: dict) -> dict[bytes, int] | None:
     """The id of each token's bytes, if this is a byte-level BPE whose ids follow its merges."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    added_tokens = definition.get("added_tokens", [])
     affixes = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
     is_plain = (
         model.get("type") == "BPE"
@@ -25,6 +29,7 @@ def _plain_ranks(definition: dict) -> dict[bytes, int] | None:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and not any(token["rstrip"] or " " in token["content"] for token in added_tokens)
     )
     if not is_plain:
         return None
@@ -40,6 +45,15 @@ def _plain_ranks(definition: dict) -> dict[bytes, int] | None:
     return {t.translate(byte_of).encode("latin-1"): vocabulary[t] for t in alphabet + merged}
 
 
+def _stretches(text: str) -> Iterator[str]:
+    """Cut a long text where the byte-level pattern would cut it anyway."""
+    start = 0
+    while cut := _BLANK_AFTER_WORD.search(text, start + _CHARS_PER_STRETCH):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def load_encoder(definition: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its ids under a JSON definition, with no special token added.
 
@@ -51,13 +65,19 @@ def load_encoder(definition: str) -> Callable[[str], np.ndarray]:
     tokenizer.no_padding()
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     ranks = _plain_ranks(json.loads(definition))
-    ranked = ranks and tiktoken.Encoding(
+
+    def by_definition(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    if ranks is None:
+        return by_definition
+    ranked = tiktoken.Encoding(
         "plain", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
 
-    def encode(text: str) -> np.ndarray:
-        if ranked and len(text) <= _MAX_RANKED_CHARS and not any(mark in text for mark in added):
-            return ranked.encode_to_numpy(text, disallowed_special=())
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    def by_ranks(text: str) -> np.ndarray:
+        if len(text) > _MAX_RANKED_CHARS or any(mark in text for mark in added):
+            return by_definition(text)
+        return ranked.encode_to_numpy(text, disallowed_special=())
 
-    return encode
+    return lambda text: np.concatenate([by_ranks(stretch) for stretch in _stretches(text)])

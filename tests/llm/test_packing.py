@@ -96,7 +96,7 @@ def test_ids_are_those_of_the_tokenizers_library(name, is_plain):
     draw, alphabet = random.Random(0), "'''   \n\t\x1c\x85\u00a0\u180estrevmldS1²Ⅷ.é\u0301日😀\x00"
     texts = ["".join(draw.choices(alphabet, k=draw.randrange(30))) for _ in range(3000)]
     texts += [f"a{chr(point)}'s 1{chr(point)} " for point in range(0xE000, 0x32000, 53)]
-    texts += ["a<|endoftext|>b", " " * 1_100_000 + "x"]
+    texts += ["a<|endoftext|>b", " " * 1_100_000 + "x", "".join(texts) * 5 + "<|endoftext|>"]
     encode, tokenizer = load_encoder(definition), Tokenizer.from_str(definition)
     for text in texts:
         assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
