@@ -2,8 +2,8 @@
 
 All patterns of up to three lengths that fill a sequence are enumerated, and non-negative least
 squares finds how often to repeat each so that together they match the histogram (Krell et al.,
-"Efficient sequence packing without cross-contamination", 2021). The counts are rounded, and the
-pieces left over go in by best fit, longest first.
+"Efficient sequence packing without cross-contamination", 2021). The counts are rounded and filled
+with pieces that add up exactly. The pieces left over go in by best fit, longest first.
 
 The size of all this depends on the capacity of a sequence, not on the number of pieces.
 """
@@ -11,12 +11,13 @@ The size of all this depends on the capacity of a sequence, not on the number of
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
-# Lengths are rounded up into at most this many classes, which gives about 22,000 patterns.
+# The fit rounds lengths to at most this many classes, which gives about 22,000 patterns.
 LENGTH_CLASSES = 512
 
 
@@ -73,42 +74,44 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
 
 
 def _take_pattern(
-    choices: list[range], repeats: int, stock: list[int], capacity: int
+    choices: list[np.ndarray], repeats: int, stock: np.ndarray, capacity: int
 ) -> Iterator[Layout]:
-    """Take a piece for each range of lengths out of ``stock``, up to ``repeats`` times."""
-    while repeats:
-        lengths = []
-        for choice in choices:
-            length = next((n for n in reversed(choice) if stock[n] > lengths.count(n)), None)
-            if length is None:
-                return
-            lengths.append(length)
-        taken = min(repeats, *(stock[length] // lengths.count(length) for length in lengths))
-        for length in lengths:
-            stock[length] -= taken
+    """Fill up to ``repeats`` sequences to the brim, with one length from each of ``choices``.
+
+    The best-stocked filling goes first. Each layout uses up a length or the repeats, so there are
+    no more of them than lengths and patterns.
+    """
+    fillings = np.stack([grid.ravel() for grid in np.meshgrid(*choices[:-1])])
+    fillings = np.vstack([fillings, capacity - fillings.sum(axis=0)])
+    fillings = fillings[:, np.isin(fillings[-1], choices[-1])]
+    copies = (fillings == fillings[:, None]).sum(axis=0)
+    while repeats and (supply := (stock[fillings] // copies).min(axis=0)).any():
+        lengths, taken = fillings[:, supply.argmax()], min(int(supply.max()), repeats)
+        np.subtract.at(stock, lengths, taken)
         repeats -= taken
-        yield Layout(capacity - sum(lengths), tuple((length, 1) for length in lengths), taken)
+        yield Layout(0, tuple(Counter(lengths.tolist()).items()), taken)
 
 
-def _pattern_layouts(stock: list[int], capacity: int) -> Iterator[Layout]:
+def _pattern_layouts(stock: np.ndarray, capacity: int) -> Iterator[Layout]:
     """Take the fitted patterns out of ``stock``, as far as it has their pieces."""
-    step = -(-capacity // LENGTH_CLASSES)
-    n_classes = capacity // step
-    # A piece of the top class needs no partner, and full pieces would dwarf all other counts.
-    histogram = np.bincount(-(-np.arange(capacity + 1) // step), stock)[: n_classes + 1]
-    histogram[n_classes] = 0
+    n_classes = min(capacity, LENGTH_CLASSES)
+    class_of = np.rint(np.arange(capacity + 1) * n_classes / capacity).astype(np.int64)
+    lengths = [np.flatnonzero(class_of == number) for number in range(n_classes + 1)]
+    # The shortest pieces fit anywhere, and the longest need no partner.
+    histogram = np.bincount(class_of, stock)
+    histogram[[0, n_classes]] = 0
     patterns = exact_patterns(n_classes)
     repeats = np.rint(fit_repeats(patterns, histogram)).astype(np.int64)
     chosen = zip(patterns[repeats > 0].tolist(), repeats[repeats > 0].tolist())
     for pattern, count in sorted(chosen, reverse=True):
-        choices = [range((part - 1) * step + 1, part * step + 1) for part in pattern if part]
+        choices = [lengths[part] for part in pattern if part]
         yield from _take_pattern(choices, count, stock, capacity)
 
 
-def _fit_residuals(layouts: list[Layout], stock: list[int], capacity: int) -> None:
+def _fit_residuals(layouts: list[Layout], stock: np.ndarray, capacity: int) -> None:
     """Add the pieces of ``stock`` to the sorted ``layouts``, each where it leaves least room."""
     for length in range(capacity, 0, -1):
-        left = stock[length]
+        left = int(stock[length])
         while left:
             tightest = bisect_left(layouts, (length,))
             is_open = tightest < len(layouts)
@@ -125,7 +128,7 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
     """Layouts that hold exactly ``histogram[length]`` pieces of each length."""
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"The length of a piece must be from 1 to {capacity}")
-    stock = [histogram.get(length, 0) for length in range(capacity + 1)]
+    stock = np.array([histogram.get(length, 0) for length in range(capacity + 1)])
     layouts = sorted(_pattern_layouts(stock, capacity))
     _fit_residuals(layouts, stock, capacity)
     return layouts
