@@ -85,6 +85,19 @@ def _maximal_parts(turns: DataFrame) -> DataFrame:
     return prefixes.select("conv_id", "part").distinct().join(maximal, "conv_id")
 
 
+def _render(turn: Column, template: ChatTemplate) -> Column:
+    """A turn's ``head`` and ``body`` as text, and what training needs to know about it."""
+    role, text, has_marker = turn["role"], turn["text"], F.lit(False)
+    for marker in filter(None, [template.turn_start.strip(), template.turn_end.strip()]):
+        has_marker |= role.contains(marker) | text.contains(marker)
+    return F.struct(
+        F.concat(F.lit(template.turn_start), role, F.lit(template.role_end)).alias("head"),
+        F.concat(text, F.lit(template.turn_end)).alias("body"),
+        role.isin(*template.trained_roles).alias("is_trained"),
+        has_marker.alias("has_marker"),
+    )
+
+
 def _trained_spans(turns: Column) -> Column:
     """The character ranges of the trained turns' texts, each with its closing marker."""
 
@@ -122,25 +135,11 @@ def format_chats(
     """
     turns = _logged_turns(conversations, turns_per_part)
     maximal = keep_only_result(turns.sparkSession, lambda: _maximal_parts(turns))
-
-    has_marker = F.lit(False)
-    for marker in filter(None, [template.turn_start.strip(), template.turn_end.strip()]):
-        has_marker |= F.col("role").contains(marker) | F.col("text").contains(marker)
-    rendered_turn = F.struct(
-        "turn",
-        "digest",
-        F.concat(F.lit(template.turn_start), "role", F.lit(template.role_end)).alias("head"),
-        F.concat("text", F.lit(template.turn_end)).alias("body"),
-        F.col("role").isin(*template.trained_roles).alias("is_trained"),
-    )
-    parts = (
-        turns.join(maximal, ["conv_id", "part"])
-        .groupBy("conv_id", "part", "n_copies")
-        .agg(
-            F.sort_array(F.collect_set(rendered_turn)).alias("turns"),
-            F.bool_or(has_marker).alias("has_markers"),
-        )
-    )
+    # Gathering comes before the join so that a row repeated without end is folded on the map side.
+    gathered = F.collect_set(F.struct("turn", "digest", "role", "text")).alias("turns")
+    rendered = F.transform(F.sort_array("turns"), lambda turn: _render(turn, template))
+    part = ["conv_id", "part"]
+    parts = turns.groupBy(*part).agg(gathered).join(maximal, part).withColumn("turns", rendered)
     pieces = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"]))
     return parts.select(
         "conv_id",
@@ -149,5 +148,5 @@ def format_chats(
         "n_copies",
         F.array_join(pieces, "").alias("text"),
         _trained_spans(F.col("turns")).alias("trained_spans"),
-        "has_markers",
+        F.array_max("turns.has_marker").alias("has_markers"),
     )

@@ -11,14 +11,14 @@ from shelfcast.sources.scratch import materialize
 def _downward(edges: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
     """Each edge once, from its larger end ``node`` to its smaller end ``target``."""
     turned = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("target"))
-    return turned.where(F.col("node") != F.col("target")).distinct()
+    return materialize(turned.where(F.col("node") != F.col("target")).distinct())
 
 
 def _with_parents(edges: DataFrame) -> DataFrame:
     """Add the parents of both ends. A node's parent is its least neighbour, or itself."""
-    parents = edges.groupBy("node").agg(F.min("target").alias("parent"))
+    parents = materialize(edges.groupBy("node").agg(F.min("target").alias("parent")))
     joined = edges.join(parents, "node").join(parents.toDF("target", "above"), "target", "left")
-    return joined.withColumn("above", F.coalesce("above", "target"))
+    return materialize(joined.withColumn("above", F.coalesce("above", "target")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,9 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     left. No adjacency list is built: a hub costs a partial aggregate and a join that Spark can
     split. Each step is stored, so the loss of an executor repeats no earlier one.
     """
-    step = materialize(_with_parents(_downward(edges, *edges.columns)))
     is_tree_edge = F.col("target") == F.col("parent")
-    while not step.where(~is_tree_edge | (F.col("target") != F.col("above"))).isEmpty():
-        moved = F.when(is_tree_edge, F.col("node")).otherwise(F.col("parent"))
-        step = materialize(_with_parents(_downward(step, moved, "above")))
-    return step.select("node", F.col("target").alias("component_id"))
+    is_settled = is_tree_edge & (F.col("target") == F.col("above"))
+    moved = F.when(is_tree_edge, F.col("node")).otherwise(F.col("parent"))
+    edges = _downward(edges, *edges.columns)
+    while not (step := _with_parents(edges)).where(~is_settled).isEmpty():
+        edges = _downward(step, moved, "above")
+    return edges.toDF("node", "component_id")

@@ -91,7 +91,7 @@ def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """
     number = F.regexp_extract(url_path(F.col("url")), r"/(\d+)(\.html|/)?$", 1).try_cast("long")
     is_good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    judged = labels.groupBy("doc_id").agg(F.bool_and(is_good).alias("is_good"))
+    judged = labels.select("doc_id", is_good.alias("is_good"))
     return pages.select("url", number.alias("doc_id")).join(judged, "doc_id")
 
 
