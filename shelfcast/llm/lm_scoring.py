@@ -185,7 +185,8 @@ def _train(
     for stage, rate in enumerate(settings.learning_rates):
         documents = training.where(F.pmod("draw", F.lit(n_stages)) == stage)
         # Shards are few bytes but much work, so each gets its own task.
-        weights = _train_stage(documents.repartitionById(n_shards, "shard"), weights, settings, rate)
+        shards = documents.repartitionById(n_shards, "shard")
+        weights = _train_stage(shards, weights, settings, rate)
     return weights
 
 

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The fit rounds lengths to at most this many classes, which gives about 22,000 patterns.
+# The fit sorts lengths into at most this many classes, which gives about 22,000 patterns.
 LENGTH_CLASSES = 512
 
 

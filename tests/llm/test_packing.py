@@ -77,7 +77,8 @@ def test_patterns_find_what_best_fit_alone_misses():
 )
 def test_a_plan_holds_every_piece_and_wastes_little(capacity, typical, scale):
     lengths = np.random.default_rng(0).lognormal(math.log(typical), 1, 20_000).astype(int)
-    histogram = {n: count * scale for n, count in Counter((lengths % capacity + 1).tolist()).items()}
+    counts = Counter((lengths % capacity + 1).tolist())
+    histogram = {length: count * scale for length, count in counts.items()}
     layouts, placed = plan_layouts(histogram, capacity), Counter()
     for room, entries, repeats in layouts:
         assert 0 <= room == capacity - sum(length * copies for length, copies in entries)
@@ -140,6 +141,8 @@ def test_the_query_packs_the_sample_tightly(spark, data_dir, tokenizer_file):
     texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     pieces = expected_pieces(dict(texts.collect()), tokenizer_file, 2048)
     rows = queries.packed_pieces(spark, folder).collect()
-    expected = [(*key, start, len(ids) // 4, zlib.crc32(ids)) for key, (start, ids) in pieces.items()]
+    expected = [
+        (*key, start, len(ids) // 4, zlib.crc32(ids)) for key, (start, ids) in pieces.items()
+    ]
     assert sorted(row[:5] for row in rows) == sorted(expected)
     assert assert_gapless(rows, 2048) <= 1.01 * math.ceil(sum(row.length for row in rows) / 2048)

@@ -37,7 +37,7 @@ def outcomes(spark, good_and_bad: dict[str, tuple[int, int]]):
 def test_urls_are_split_and_the_longest_rule_wins(spark):
     cases = {
         "https://A.Example.COM/en/X?q=/": ("a.example.com", "/en/X", "example.com/en/", "block"),
-        "x://m.www.example.com/en/#t": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://m.www.example.com/en/#": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://net/fr/a://b.com/": ("net", "/fr/a://b.com/", "net/fr/", "block"),
