@@ -22,6 +22,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One job generates several hundred classes, many of which the next stage needs again.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # Listing a table would otherwise take one task for each of its dates.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    # Recording the Python call site of every expression slows down the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
