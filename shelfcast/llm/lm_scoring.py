@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays, gru
-from shelfcast.llm.corpus import keep_only_result, one_row_per_id, whole_text
+from shelfcast.llm.corpus import keep_only_result, one_row_per_id, shuffle_partitions, whole_text
 from shelfcast.sources.scratch import materialize
 
 # The symbol of all words that are not broadcast, then one per binary order of a broadcast rank.
@@ -176,6 +176,7 @@ def _train(
     """The network's weights after one pass over all training documents, in random order."""
     n_stages = len(settings.learning_rates)
     n_shards = max(math.ceil(vocabulary.n_tokens / settings.shard_tokens / max(n_stages, 1)), 1)
+    n_tasks = min(n_shards, shuffle_partitions(encoded.sparkSession))
     training = encoded.where(~F.col("held_out")).select(
         "symbols",
         F.xxhash64("doc_id").alias("draw"),
@@ -184,8 +185,8 @@ def _train(
     weights = settings.shape.initial_weights(vocabulary.symbol_counts)
     for stage, rate in enumerate(settings.learning_rates):
         documents = training.where(F.pmod("draw", F.lit(n_stages)) == stage)
-        # Shards are few bytes but much work, so each gets its own task.
-        shards = documents.repartitionById(n_shards, "shard")
+        # Shards are few bytes but much work, so Spark must not merge their tasks by size.
+        shards = documents.repartitionById(n_tasks, "shard")
         weights = _train_stage(shards, weights, settings, rate)
     return weights
 
