@@ -1,4 +1,4 @@
-"""Byte-level BPE encoding and decoding, as column expressions that need no shuffle.
+"""Byte-level BPE encoding and decoding. Neither needs a shuffle.
 
 Lists of ids and offsets are binary values of little-endian unsigned 32-bit integers, which is the
 layout that training loaders map into memory.
@@ -99,11 +99,18 @@ def _tokens_by_id(ranks: Ranks) -> pa.Array:
     return pa.array(tokens, pa.binary())
 
 
-def encode_documents(documents: DataFrame, ranks: Ranks) -> DataFrame:
+def _decoded(tokens: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each run of ``ids``."""
+    data, offsets = unpack(tokens.take(np.minimum(ids, len(tokens) - 1)))
+    return pack(data, offsets[bounds])
+
+
+def encode_documents(documents: DataFrame, ranks: Ranks, decode_again: bool = False) -> DataFrame:
     """Encode each ``text``. Returns ``doc_id``, ``n_tokens``, ``ids`` and ``offsets``.
 
     ``offsets`` holds the byte of the UTF-8 text at which each token starts, so any range of tokens
-    can be traced back to its text. No string is a special token.
+    can be traced back to its text. No string is a special token. ``decode_again`` adds the bytes
+    ``decoded`` from the ids, as ``decode`` would, but without a second Python process per task.
 
     Every input row gives one output row, even with a null or repeated id. A null text counts as
     empty and has no tokens, and a long one is encoded whole. Other columns are ignored, and an
@@ -111,23 +118,25 @@ def encode_documents(documents: DataFrame, ranks: Ranks) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SliceEncoder(partial(merge_pairs, ranks))
-        token_lengths = pc.binary_length(_tokens_by_id(ranks)).to_numpy()
+        encoder, tokens = SliceEncoder(partial(merge_pairs, ranks)), _tokens_by_id(ranks)
+        token_lengths = pc.binary_length(tokens).to_numpy()
         for portion in portions(batches):
             ids, bounds = encoder.encode(portion["text"])
             starts, n_tokens = bounds_of(token_lengths.take(ids)), np.diff(bounds)
             offsets = starts[:-1] - np.repeat(starts[bounds[:-1]], n_tokens)
-            yield pa.record_batch(
-                {
-                    "doc_id": portion["doc_id"],
-                    "n_tokens": n_tokens,
-                    "ids": pack(ids, bounds),
-                    "offsets": pack(offsets.astype(ID_TYPE), bounds),
-                }
-            )
+            columns = {
+                "doc_id": portion["doc_id"],
+                "n_tokens": n_tokens,
+                "ids": pack(ids, bounds),
+                "offsets": pack(offsets.astype(ID_TYPE), bounds),
+            }
+            if decode_again:
+                columns["decoded"] = _decoded(tokens, ids, bounds)
+            yield pa.record_batch(columns)
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, n_tokens long, ids binary, offsets binary")
+    schema = "doc_id long, n_tokens long, ids binary, offsets binary"
+    return texts.mapInArrow(encode, f"{schema}, decoded binary" if decode_again else schema)
 
 
 def decode(ids: Column | str, ranks: Ranks) -> Column:
@@ -138,9 +147,7 @@ def decode(ids: Column | str, ranks: Ranks) -> Column:
     def decode_ids(column: pa.Array) -> pa.Array:
         texts = [pa.array([], pa.binary())]
         for portion in portions([pa.record_batch({"ids": column.fill_null(b"")})], "ids"):
-            numbers, bounds = unpack(portion["ids"], ID_TYPE)
-            data, offsets = unpack(tokens.take(np.minimum(numbers, len(tokens) - 1)))
-            texts.append(pack(data, offsets[bounds]))
+            texts.append(_decoded(tokens, *unpack(portion["ids"], ID_TYPE)))
         return pa.concat_arrays(texts)
 
     return decode_ids(ids)

@@ -76,11 +76,12 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's token count, and digests of its ids and of what they decode to."""
     ranks = byte_bpe.read_ranks(vocabulary_file(RANK_FILE, tokenizers))
-    return byte_bpe.encode_documents(read_corpus_table(spark, folder, "documents"), ranks).select(
+    documents = read_corpus_table(spark, folder, "documents")
+    return byte_bpe.encode_documents(documents, ranks, decode_again=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
