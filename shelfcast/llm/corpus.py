@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.ordering import first_per_key
@@ -62,6 +62,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def by_bucket(rows: DataFrame) -> GroupedData:
+    """Group by the integer ``bucket``. Tasks take buckets in turn; a hash would deal unevenly."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket").groupBy("bucket")
+
+
 def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and free the scratch tables that it made on the way."""
     path = scratch_path(spark)

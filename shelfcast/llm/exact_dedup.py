@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import as_objects, portions, run_bounds
-from shelfcast.llm.corpus import keep_only_result, one_row_per_id, shuffle_partitions
+from shelfcast.llm.corpus import by_bucket, keep_only_result, one_row_per_id, shuffle_partitions
 from shelfcast.sources.scratch import materialize
 
 BUCKET_BYTES = 16 << 20
@@ -98,14 +98,14 @@ def _resolve(records: DataFrame, bucket_bytes: int, level: int = 0) -> DataFrame
         math.ceil(total_bytes / (bucket_bytes * _PLANNED_FILL)),
         4 * shuffle_partitions(records.sparkSession),
     )
-    dealt = spilled.withColumn("bucket", F.pmod("hash", F.lit(n_buckets)))
+    dealt = spilled.withColumn("bucket", F.pmod("hash", F.lit(n_buckets)).cast("int"))
 
     # Two records always fit, however long: it takes two to compare.
     n_parts = F.least(F.ceil(F.sum("n_bytes") / bucket_bytes), F.ceil(F.count("*") / 2))
     sizes = dealt.groupBy("bucket").agg(n_parts.alias("n_parts"))
     overflowing = materialize(sizes.where(F.col("n_parts") > 1))
     fitting = dealt.join(overflowing, "bucket", "left_anti")
-    settled = _per_member(fitting.groupBy("bucket").applyInArrow(_settle, _SETTLED))
+    settled = _per_member(by_bucket(fitting).applyInArrow(_settle, _SETTLED))
     if overflowing.isEmpty():
         return settled
 
