@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.corpus import shuffle_partitions
+from shelfcast.llm.corpus import by_bucket, shuffle_partitions
 
 # A bucket receives the shingles of about this much text.
 BUCKET_BYTES = 4 << 20
@@ -31,7 +31,7 @@ COMMON_FROM = 8
 
 # Kinds of postings. Each document also sends the size of its set, in the place of a hash.
 _RARE, _COMMON, _SET_SIZE = range(3)
-_PARCELS = "bucket long, id_steps binary, hashes binary, kinds binary"
+_PARCELS = "bucket int, id_steps binary, hashes binary, kinds binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +93,7 @@ def _parcels(postings: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
     id_steps[bounds[:-1]] = doc_ids[order[bounds[:-1]]]
     return pa.record_batch(
         {
-            "bucket": buckets[order[bounds[:-1]]].astype(np.int64),
+            "bucket": buckets[order[bounds[:-1]]].astype(np.int32),
             "id_steps": arrays.pack(id_steps, bounds),
             "hashes": arrays.pack(hashes[order], bounds),
             "kinds": arrays.pack(kinds[order], bounds),
@@ -148,7 +148,7 @@ def shingle_profiles(texts: DataFrame, width: int) -> DataFrame:
     # Sorting makes a task that is run again send exactly what it sent before.
     parcels = texts.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS)
     weights = (
-        parcels.groupBy("bucket")
+        by_bucket(parcels)
         .applyInArrow(_merge_shingles, "doc_id long, token long, weight long")
         .groupBy("doc_id", "token")
         .agg(F.sum("weight").alias("weight"))
