@@ -179,7 +179,8 @@ def _with_cuts(documents: DataFrame, units: Units, rank: Column | None) -> DataF
     repeated = _repeated_ranges(distinct.select(doc_id, rank, whole_text().alias("text")), units)
     joined = distinct.select(doc_id, F.struct("*").alias("row")).join(repeated, "doc_id", "left")
     affected = F.when(F.col("ranges").isNotNull(), whole_text("row.text"))
-    cut = F.arrow_udf(_cut_texts, _CUT)(affected, "ranges")
+    # Declared so only to keep the optimizer from cutting twice, for a filter and for the result.
+    cut = F.arrow_udf(_cut_texts, _CUT).asNondeterministic()(affected, "ranges")
     return joined.select("row", cut.alias("cut")).select(
         "row",
         F.coalesce("cut.text", "row.text").alias("text"),
