@@ -30,7 +30,8 @@ MIN_SCORE = 0.7
 # How many of the hashed terms go to words, shapes, pairs of shapes, and either kind of recurrence.
 _WORD_TERMS, _SHAPE_TERMS, _PAIR_TERMS, _GAP_TERMS = 512, 256, 224, 16
 N_TERMS = _WORD_TERMS + _SHAPE_TERMS + _PAIR_TERMS + 2 * _GAP_TERMS
-_DOCUMENTS_PER_BLOCK = 128
+_DOCUMENTS_PER_BLOCK = 64
+_PORTION_BYTES = 256 << 10
 # Cosines closer than this are a tie.
 _TOLERANCE = 1e-9
 
@@ -120,7 +121,7 @@ class QualityModel:
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
             model, scores = QualityModel(**fields.value), [np.empty(0)]
-            for portion in arrays.portions([pa.record_batch({"text": texts})]):
+            for portion in arrays.portions([pa.record_batch({"text": texts})], size=_PORTION_BYTES):
                 weights = term_weights(portion["text"])
                 for start in range(0, len(weights), _DOCUMENTS_PER_BLOCK):
                     scores.append(model.vote(weights[start : start + _DOCUMENTS_PER_BLOCK]))
@@ -135,7 +136,7 @@ def _labelled_weights(
     """The term weights and labels of at most ``max_examples`` documents, drawn by hashed id."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in arrays.portions(batches):
+        for portion in arrays.portions(batches, size=_PORTION_BYTES):
             bounds = np.arange(len(portion) + 1) * N_TERMS
             weights = arrays.pack(term_weights(portion["text"]).ravel(), bounds)
             yield portion.select(["doc_id", "label"]).append_column("weights", weights)
