@@ -1,7 +1,8 @@
-"""Comparing two groups of weighted token sets within a task."""
+"""Storing a group of weighted token sets compactly, and comparing two groups within a task."""
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -9,78 +10,106 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+GROUP_SCHEMA = "group_id long, smallest long, union binary, members binary"
 # Overlaps are summed over this many tokens at a time, which bounds the dense matrices.
 _COLUMNS_PER_PRODUCT = 2048
 
 
-class Sets(NamedTuple):
-    """The members of a group, and the entries of their token sets."""
+class Members(NamedTuple):
+    """The sets of a group, as entries that point into its sorted token union."""
 
     ids: np.ndarray
     sizes: np.ndarray
-    owners: np.ndarray  # the member that each entry belongs to
-    tokens: np.ndarray
-    weights: np.ndarray
+    weights: np.ndarray  # per token of the union
+    owners: np.ndarray  # per entry, its member
+    places: np.ndarray  # per entry, its token
 
 
 class Links(NamedTuple):
-    """Pairs of similar sets."""
+    """The similarity of some queries with the members of a group; 0 where they do not link."""
 
-    doc_id: np.ndarray
-    other_id: np.ndarray
+    query_ids: np.ndarray
+    member_ids: np.ndarray
     similarity: np.ndarray
 
 
-def read_sets(group: pa.ListScalar) -> Sets:
-    """Lay out a list of (doc_id, n_shingles, tokens) as flat arrays."""
-    ids, sizes, entries = group.values.flatten()
-    tokens, weights = entries.flatten().flatten()
-    owners = np.repeat(np.arange(len(ids)), pc.list_value_length(entries).to_numpy())
-    return Sets(ids.to_numpy(), sizes.to_numpy(), owners, tokens.to_numpy(), weights.to_numpy())
-
-
-def _column_blocks(sets: Sets, columns: np.ndarray) -> Iterator[np.ndarray]:
-    """The members' weights for the sorted tokens in ``columns``, a block of columns at a time."""
-    places = np.where(np.isin(sets.tokens, columns), np.searchsorted(columns, sets.tokens), -1)
-    for start in range(0, len(columns), _COLUMNS_PER_PRODUCT):
-        block = np.zeros((len(sets.ids), min(_COLUMNS_PER_PRODUCT, len(columns) - start)))
-        inside = (places >= start) & (places < start + _COLUMNS_PER_PRODUCT)
-        block[sets.owners[inside], places[inside] - start] = sets.weights[inside]
-        yield block
-
-
-def links_in_tile(tile: pa.StructScalar, percent: int) -> Links | None:
+def pack_group(sets: pa.Table) -> pa.Table:
+    """One row for a group. Similar sets compress to a fraction, so it is cheap to send around."""
+    entries, sizes = sets["tokens"].combine_chunks(), sets["n_shingles"].to_numpy()
+    tokens, weights = (entries.flatten().field(name).to_numpy() for name in ("token", "weight"))
+    union, firsts, places = np.unique(tokens, return_index=True, return_inverse=True)
+    lengths = pc.list_value_length(entries).to_numpy()
+    parts = [[len(sets), len(union)], sets["doc_id"].to_numpy(), sizes, lengths, weights[firsts]]
+    return pa.table(
+        {
+            "group_id": sets["group_id"][:1],
+            "smallest": [sizes.min()],
+            "union": [union.tobytes()],
+            "members": [zlib.compress(np.concatenate([*parts, places], dtype=np.int64), 1)],
+        }
+    )
+
+
+def _open(packed: bytes) -> Members:
+    values = np.frombuffer(zlib.decompress(packed), np.int64)
+    n_members, n_tokens = values[:2]
+    cuts = np.cumsum([n_members, n_members, n_members, n_tokens])
+    ids, sizes, lengths, weights, places = np.split(values[2:], cuts)
+    return Members(ids, sizes, weights, np.repeat(np.arange(n_members), lengths), places)
+
+
+def _column_blocks(members: Members, places: np.ndarray) -> Iterator[np.ndarray]:
+    """The members' weights for some tokens of their union, a block of columns at a time."""
+    column_of = np.full(len(members.weights), -1)
+    column_of[places] = np.arange(len(places))
+    columns = column_of[members.places]
+    for start in range(0, len(places), _COLUMNS_PER_PRODUCT):
+        weights = members.weights[places[start : start + _COLUMNS_PER_PRODUCT]]
+        holds = np.zeros((len(members.ids), len(weights)), bool)
+        inside = (columns >= start) & (columns < start + len(weights))
+        holds[members.owners[inside], columns[inside] - start] = True
+        yield holds * weights.astype(float)
+
+
+def compare_groups(tile: dict, percent: int) -> Links | None:
     """The links from a tile's ``queries`` to its ``members``; none if the group stays closed.
 
     A query's overlap with the group's token ``union`` bounds its overlap with every member. The
     group is opened only for the queries whose bound would do for its ``smallest`` member.
     """
-    queries = read_sets(tile["queries"])
-    in_union = np.isin(queries.tokens, tile["union"].values.to_numpy())
-    bounds = np.bincount(queries.owners, queries.weights * in_union, len(queries.ids))
-    least_union = queries.sizes + np.maximum(tile["smallest"].as_py() - bounds, 0)
+    unions = (np.frombuffer(tile[name], np.int64) for name in ("query_union", "union"))
+    _, ours, theirs = np.intersect1d(*unions, assume_unique=True, return_indices=True)
+    queries = _open(tile["queries"])
+    in_both = np.bincount(ours, queries.weights[ours], len(queries.weights))
+    bounds = np.bincount(queries.owners, in_both[queries.places], len(queries.ids))
+    least_union = queries.sizes + np.maximum(tile["smallest"] - bounds, 0)
     qualifying = np.flatnonzero(100 * bounds >= percent * least_union)
     if not len(qualifying):
         return None
 
-    members = read_sets(tile["members"])
-    columns = np.unique(queries.tokens[in_union])
-    blocks = zip(_column_blocks(queries, columns), _column_blocks(members, columns))
-    overlaps = sum(ours[qualifying] @ np.sign(theirs).T for ours, theirs in blocks)
-    unions = queries.sizes[qualifying, None] + members.sizes - overlaps
-    is_other = queries.ids[qualifying, None] != members.ids
-    rows, others = np.nonzero((100 * overlaps >= percent * unions) & is_other)
-    similarity = overlaps[rows, others] / unions[rows, others]
-    return Links(queries.ids[qualifying[rows]], members.ids[others], similarity)
+    members = _open(tile["members"])
+    blocks = zip(_column_blocks(queries, ours), _column_blocks(members, theirs))
+    overlaps = sum(asked[qualifying] @ np.sign(held).T for asked, held in blocks)
+    totals = queries.sizes[qualifying, None] + members.sizes - overlaps
+    is_link = (100 * overlaps >= percent * totals) & (queries.ids[qualifying, None] != members.ids)
+    return Links(queries.ids[qualifying], members.ids, is_link * overlaps / totals)
+
+
+def listed_links(links: Links) -> list[np.ndarray]:
+    """The two ids and the similarity of every link."""
+    rows, columns = np.nonzero(links.similarity)
+    return [links.query_ids[rows], links.member_ids[columns], links.similarity[rows, columns]]
 
 
-def spanning_stars(links: Links) -> tuple[np.ndarray, np.ndarray]:
+def spanning_stars(links: Links) -> list[np.ndarray]:
     """Edges that connect what the links connect: from each id to the least one it can reach."""
-    ids, ends = np.unique(np.concatenate([links.doc_id, links.other_id]), return_inverse=True)
-    opposite = np.roll(ends, len(links.doc_id))
-    labels = np.arange(len(ids))
-    while (labels[ends] != labels[opposite]).any():
-        np.minimum.at(labels, ends, labels[opposite])
-        labels = labels[labels]
-    is_leaf = labels != np.arange(len(ids))
-    return ids[is_leaf], ids[labels[is_leaf]]
+    is_link = links.similarity > 0
+    of_queries, of_members, is_stable = links.query_ids, links.member_ids, False
+    while not is_stable:
+        offered = np.where(is_link, of_members, of_queries[:, None]).min(axis=1)
+        of_queries = np.minimum(of_queries, offered)
+        reached = np.where(is_link, of_queries[:, None], of_members).min(axis=0)
+        of_members, is_stable = reached, np.array_equal(reached, of_members)
+    ids = np.concatenate([links.query_ids, links.member_ids])
+    roots = np.concatenate([of_queries, of_members])
+    return [ids[ids != roots], roots[ids != roots]]

@@ -1,36 +1,31 @@
 """An exact Jaccard self-join on word shingles, through a token-group matrix.
 
-Similar documents are put into groups of bounded size, and each group stores the union of its
-members' tokens. The matrix says which groups hold a token and how much overlap that token leaves
-room for. It pairs up the groups that can have a link; the unions then bound each query's overlap
-with a group, and only a group that passes both bounds is opened. Grouping affects the work alone,
-never the result, which is exact up to collisions of 64-bit hashes.
+Documents are reduced to the tokens that they share (``shingles``), and those that share enough are
+put into groups of similar ones, which are compared where they could link (``token_groups``).
+Grouping affects the work alone, never the result, which is exact up to collisions of 64-bit hashes.
 
 Sets of sizes m and n link at ``percent`` p if their overlap is at least p (m + n) / (100 + p).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.corpus import document_texts, keep_only_result, one_row_per_id
-from shelfcast.llm.group_overlap import Links, links_in_tile, spanning_stars
 from shelfcast.llm.shingles import shingle_profiles
+from shelfcast.llm.token_groups import TokenGroups
 from shelfcast.operators.ordering import first_per_key
 from shelfcast.operators.skew import join_splitting_hot_keys
 from shelfcast.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
-# A larger cluster of similar documents is dealt into groups of about this many members or tokens.
+# A larger cluster of similar documents is dealt into groups of about this many members.
 GROUP_SIZE = 512
-_GROUP_TOKENS = 100_000
 
 
 class JaccardJoin:
@@ -72,9 +67,7 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """All links between representatives: ``doc_id`` < ``other_id``, and ``similarity``."""
-        each_apart = self._groups.select("group_id", F.col("group_id").alias("side"))
-        tiles = self._own_tiles().union(self._tiles_between(each_apart))
-        links = self._compare(tiles, tuple, "doc_id long, other_id long, similarity double")
+        links = self._groups.links(self._groups.candidate_tiles())
         ends = ("doc_id", "other_id")
         ordered = links.select(F.least(*ends), F.greatest(*ends), "similarity")
         return ordered.toDF(*links.columns).distinct()
@@ -83,15 +76,14 @@ class JaccardJoin:
         """Per document, ``n_shingles`` and ``component_id``: the least id reachable by links.
 
         A link between documents that are connected already changes nothing. So each group is first
-        compared only with itself and with one hub per token, which connects a huge family of near
-        copies in linear time. Then come all the candidate groups that this has not yet united.
+        compared only with itself and with two hubs, which connects a huge family of near copies in
+        linear time. Then come all the candidate groups that this has not yet united.
         """
-        first_tiles = materialize(self._own_tiles().union(self._hub_tiles()))
-        roots = connected_components(self._forest(first_tiles))
-        other_tiles = self._tiles_between(self._sides(roots)).join(
-            first_tiles, first_tiles.columns, "left_anti"
-        )
-        further = materialize(self._forest(other_tiles))
+        first_tiles = materialize(self._groups.own_tiles().union(self._groups.hub_tiles()))
+        roots = connected_components(self._groups.forest(first_tiles))
+        groups = self._groups.regrouped(roots)
+        other_tiles = groups.candidate_tiles(roots).join(first_tiles, first_tiles.columns, "anti")
+        further = materialize(groups.forest(other_tiles))
         if not further.isEmpty():
             roots = connected_components(roots.union(further))
         rooted = self.members.join(roots, F.col("representative_id") == F.col("node"), "left")
@@ -115,8 +107,8 @@ class JaccardJoin:
         return materialize(profiles)
 
     @cached_property
-    def _sets(self) -> DataFrame:
-        """The representatives that can link with another, each with its ``group_id``.
+    def _groups(self) -> TokenGroups:
+        """The representatives that can link with another, in groups of similar ones.
 
         Tokens are ordered from rare to frequent. If one is the rarest that two sets share, their
         overlap is at most its weight plus that of all later ones, which is its ``remaining``.
@@ -129,9 +121,11 @@ class JaccardJoin:
         holders = materialize(holders.withColumn("n_holders", F.col("count")))
         counted = join_splitting_hot_keys(postings, holders, "token", "count", ["doc_id"])
         frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("n_holders"), "token")
-        # A weighted min-hash: the more two sets overlap, the likelier they draw the same anchor.
-        draw = -F.log((F.xxhash64("token") / 2.0**64) + 0.5) / F.col("weight")
         size, shared, percent = F.col("n_shingles"), F.col("n_shared"), self._percent
+        # A weighted min-hash: the more two sets overlap, the likelier they draw the same anchor.
+        # Their rarest tokens are left out, as that is where near copies differ.
+        is_core = 100 * (F.col("remaining") - F.col("weight")) < percent * size
+        draw = F.when(is_core, -F.log((F.xxhash64("token") / 2.0**64) + 0.5) / F.col("weight"))
         sets = materialize(
             counted.withColumn("remaining", F.sum("weight").over(frequent_first))
             .groupBy("doc_id", "n_shingles")
@@ -142,113 +136,10 @@ class JaccardJoin:
             )
             .where(100 * shared >= percent * size)
         )
-
         # Sets that can only link with smaller ones would loosen the bounds of the others' groups.
         links_equals = (100 + percent) * shared >= 2 * percent * size
         clustered = sets.withColumn("cluster", F.xxhash64("anchor", links_equals))
-        load = F.greatest(F.count("*") / self._group_size, F.sum(F.size("tokens")) / _GROUP_TOKENS)
-        large = clustered.groupBy("cluster").agg(F.ceil(load).alias("n_groups"))
-        large = materialize(large.where(F.col("n_groups") > 1))
-        part = F.pmod(F.xxhash64("doc_id"), "n_groups")
-        return clustered.join(large, "cluster", "left").select(
-            F.xxhash64("cluster", part).alias("group_id"), "doc_id", "n_shingles", "tokens"
-        )
-
-    @cached_property
-    def _groups(self) -> DataFrame:
-        """Each group's members, the union of their tokens, and the size of its smallest set."""
-        tokens = F.transform("tokens", lambda entry: entry.dropFields("remaining")).alias("tokens")
-        groups = self._sets.groupBy("group_id").agg(
-            F.collect_list(F.struct("doc_id", "n_shingles", tokens)).alias("members"),
-            F.min("n_shingles").alias("smallest"),
-        )
-        all_tokens = F.flatten(F.transform("members", lambda member: member["tokens"]["token"]))
-        return materialize(groups.withColumn("union", F.array_distinct(all_tokens)))
-
-    @cached_property
-    def _matrix(self) -> DataFrame:
-        """The entries of the token-group matrix that can be the rarest shared token of a link.
-
-        Among the members that hold the token, ``smallest`` is the least size, and ``reach`` the
-        greatest size of a set that they could link with through it. The entry is ``indexed`` if
-        one of them could be the smaller side of that link. Boilerplate, being frequent, gets no
-        entry in a document that has enough else.
-        """
-        size, remaining, percent = F.col("n_shingles"), F.col("remaining"), self._percent
-        reach = F.floor(remaining * (100 + percent) / percent) - size
-        return materialize(
-            self._sets.select("group_id", "n_shingles", F.inline("tokens"))
-            .where(100 * remaining >= percent * size)
-            .groupBy("token", "group_id")
-            .agg(
-                F.min(size).alias("smallest"),
-                F.max(reach).alias("reach"),
-                F.bool_or(reach >= size).alias("indexed"),
-            )
-        )
-
-    def _own_tiles(self) -> DataFrame:
-        return self._groups.select("group_id", F.col("group_id").alias("other_group"))
-
-    def _hub_tiles(self) -> DataFrame:
-        """Each group with the first indexed group of each of its tokens."""
-        indexed = self._matrix.where("indexed")
-        hubs = indexed.groupBy("token").agg(F.min("group_id").alias("other_group"))
-        return _unordered_tiles(self._matrix.join(hubs, "token"))
-
-    def _sides(self, roots: DataFrame) -> DataFrame:
-        """A ``side`` per group, equal for groups that lie wholly within one component."""
-        members = self._groups.select("group_id", F.explode("members.doc_id").alias("node"))
-        root = F.coalesce("component_id", "node")
-        is_united = F.min(root) == F.max(root)
-        side = F.struct(is_united, F.when(is_united, F.min(root)).otherwise(F.col("group_id")))
-        return members.join(roots, "node", "left").groupBy("group_id").agg(side.alias("side"))
-
-    def _tiles_between(self, sides: DataFrame) -> DataFrame:
-        """The pairs of groups on different sides that the matrix cannot rule out.
-
-        A token's entries are merged per side first, so groups of one side are never paired up.
-        """
-        entries = materialize(self._matrix.join(sides, "group_id"))
-        indexed = entries.where("indexed").withColumnsRenamed(
-            {"side": "other_side", "group_id": "other_group"}
-        )
-        merged = indexed.groupBy("token", "other_side").agg(
-            F.min("smallest").alias("other_smallest"), F.max("reach").alias("other_reach")
-        )
-        reaching = entries.join(merged, "token").where(
-            (F.col("side") != F.col("other_side"))
-            & (F.col("other_smallest") <= F.col("reach"))
-            & (F.col("smallest") <= F.col("other_reach"))
-        )
-        holders = indexed.select("token", "other_side", "other_group")
-        return _unordered_tiles(reaching.join(holders, ["token", "other_side"]))
-
-    def _compare(self, tiles: DataFrame, keep: Callable[[Links], tuple], schema: str) -> DataFrame:
-        """Find the links of each pair of groups, and return the columns that ``keep`` makes."""
-        percent, names = self._percent, [field.split()[0] for field in schema.split(",")]
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for tile in batch.to_struct_array():
-                    if links := links_in_tile(tile, percent):
-                        yield pa.record_batch(list(keep(links)), names=names)
-
-        queries = self._groups.select("group_id", F.col("members").alias("queries"))
-        targets = self._groups.withColumnRenamed("group_id", "other_group")
-        filled = tiles.join(queries, "group_id").join(targets, "other_group")
-        return filled.mapInArrow(compare, schema)
-
-    def _forest(self, tiles: DataFrame) -> DataFrame:
-        """Edges that connect what the tiles' links connect, at most one per document and tile."""
-        return self._compare(tiles, spanning_stars, "doc_id long, other_id long")
-
-
-def _unordered_tiles(pairs: DataFrame) -> DataFrame:
-    """Each pair of different groups once."""
-    ends = ("group_id", "other_group")
-    different = pairs.where(F.col("group_id") != F.col("other_group"))
-    return different.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct()
+        return TokenGroups(clustered, percent, self._group_size)
 
 
 def near_duplicate_components(documents: DataFrame, **settings: int) -> DataFrame:

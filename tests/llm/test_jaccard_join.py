@@ -11,6 +11,7 @@ from shelfcast.llm import queries
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.definitions import NEAR_DUPLICATE_GROUPS_SQL
 from shelfcast.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicate_components
+from shelfcast.llm.token_groups import TokenGroups
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
@@ -110,18 +111,21 @@ def test_the_threshold_is_inclusive_and_only_a_to_z_are_folded(spark):
     assert [result[i].component_id for i in texts] == [1, 1, 3, 4, 5, 5, 7, 8, 9, 10]
 
 
-def test_a_large_family_is_united_without_comparing_all_its_groups(spark, monkeypatch):
+@pytest.mark.parametrize("n_strays", [0, 40])
+def test_a_large_family_is_united_without_comparing_all_its_groups(spark, monkeypatch, n_strays):
     draw, words, n_tiles = random.Random(0), made_up_words(0, 300), []
     texts = {doc_id: " ".join(edited(words, 2, draw)) for doc_id in range(600)}
-    forest = JaccardJoin._forest
+    # Strays come in pairs that link with each other, but not with the family.
+    texts |= {1000 + n: " ".join([*words, prose(1 + n // 2, 110 + n % 2)]) for n in range(n_strays)}
+    forest = TokenGroups.forest
 
-    def counted_forest(join, tiles):
+    def counted_forest(groups, tiles):
         n_tiles.append(tiles.count())
-        return forest(join, tiles)
+        return forest(groups, tiles)
 
-    monkeypatch.setattr(JaccardJoin, "_forest", counted_forest)
+    monkeypatch.setattr(TokenGroups, "forest", counted_forest)
     result = near_duplicate_components(documents(spark, texts), group_size=6)
-    assert {row.component_id for row in result.collect()} == {0}
+    assert {row.component_id for row in result.collect()} == {0, *range(1000, 1000 + n_strays, 2)}
     assert sum(n_tiles) < 100 * 99 / 2 / 4
 
 
