@@ -10,6 +10,7 @@ A *tile* is a pair of groups, ``group_id`` and ``other_group``, that one task co
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from copy import copy
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from shelfcast.llm import group_overlap
 from shelfcast.llm.corpus import shuffle_partitions
 from shelfcast.sources.scratch import materialize
 
+# A group holds about this many tokens at most, however few members that makes.
+_GROUP_TOKENS = 100_000
 _TILE = ("group_id", "other_group")
 
 
@@ -55,40 +58,56 @@ def _with_root(sets: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", "doc_id"))
 
 
+def _load(group_size: int) -> Column:
+    """How many groups some sets fill, by their number or by that of their tokens."""
+    return F.greatest(F.count("*") / group_size, F.sum(F.size("tokens")) / _GROUP_TOKENS)
+
+
+def _deal(sets: DataFrame, percent: int, group_size: int) -> list[DataFrame]:
+    """The sets with their ``group_id``, the stored groups, and their matrix."""
+    sizes = sets.groupBy("cluster").agg(F.ceil(_load(group_size)).alias("n_groups"))
+    large = materialize(sizes.where(F.col("n_groups") > 1))
+    group_id = F.xxhash64("cluster", F.pmod(F.xxhash64("doc_id"), "n_groups"))
+    dealt = sets.join(large, "cluster", "left").withColumn("group_id", group_id)
+    grouped = dealt.groupBy("group_id")
+    packed = grouped.applyInArrow(group_overlap.pack_group, group_overlap.GROUP_SCHEMA)
+    return [dealt, materialize(packed), _stored_matrix(dealt, percent)]
+
+
 class TokenGroups:
     """Sets dealt into groups by their ``cluster``; a cluster too large for one fills several.
 
     A set has ``doc_id``, ``n_shingles`` and ``tokens``, each with its weight and ``remaining``.
     """
 
-    def __init__(self, sets: DataFrame, percent: int, group_size: int, group_tokens: int = 100_000):
-        self._percent, self._limits = percent, (group_size, group_tokens)
-        sizes = sets.groupBy("cluster").agg(F.ceil(self._load()).alias("n_groups"))
-        self._large_clusters = materialize(sizes.where(F.col("n_groups") > 1))
-        group_id = F.xxhash64("cluster", F.pmod(F.xxhash64("doc_id"), "n_groups"))
-        dealt = sets.join(self._large_clusters, "cluster", "left")
-        self._sets = dealt.withColumn("group_id", group_id)
-        grouped = self._sets.groupBy("group_id")
-        packed = grouped.applyInArrow(group_overlap.pack_group, group_overlap.GROUP_SCHEMA)
-        self._groups = materialize(packed)
-        self._matrix = _stored_matrix(self._sets, percent)
+    def __init__(self, sets: DataFrame, percent: int, group_size: int):
+        self._percent, self._group_size = percent, group_size
+        self._sets, self._groups, self._matrix = _deal(sets, percent, group_size)
 
     def regrouped(self, roots: DataFrame) -> TokenGroups:
         """Deal the large clusters again, so that a large component has groups of its own.
 
         Otherwise a few strays in each group would keep all of them from counting as connected.
-        All other groups keep their ids and members.
+        All other groups stay as they are stored.
         """
-        if self._large_clusters.isEmpty():
+        large = self._sets.where(F.col("n_groups").isNotNull())
+        dissolved = materialize(large.select("group_id").distinct())
+        if dissolved.isEmpty():
             return self
-        rooted, is_large = _with_root(self._sets, roots), F.col("n_groups").isNotNull()
-        loads = rooted.where(is_large).groupBy("cluster", "root").agg(self._load().alias("load"))
+        rooted = _with_root(large, roots)
+        loads = rooted.groupBy("cluster", "root").agg(_load(self._group_size).alias("load"))
         families = materialize(loads.where(F.col("load") >= 0.5))
         finer = F.xxhash64("cluster", F.when(F.col("load").isNotNull(), F.col("root")))
-        cluster = F.when(is_large, finer).otherwise(F.col("cluster")).alias("cluster")
         marked = rooted.join(families, ["cluster", "root"], "left")
-        sets = materialize(marked.select("doc_id", "n_shingles", "tokens", cluster))
-        return TokenGroups(sets, self._percent, *self._limits)
+        sets = materialize(marked.select("doc_id", "n_shingles", "tokens", finer.alias("cluster")))
+
+        before = self._sets, self._groups, self._matrix
+        result = copy(self)
+        result._sets, result._groups, result._matrix = (
+            old.join(dissolved, "group_id", "anti").select(*new.columns).union(new)
+            for old, new in zip(before, _deal(sets, self._percent, self._group_size))
+        )
+        return result
 
     def own_tiles(self) -> DataFrame:
         """Each group with itself."""
@@ -142,11 +161,6 @@ class TokenGroups:
         """Edges that connect what the tiles' links connect, at most two per document and tile."""
         return self._compare(tiles, group_overlap.spanning_stars, "doc_id long, other_id long")
 
-    def _load(self) -> Column:
-        """How many groups some sets fill, by their number or by that of their tokens."""
-        group_size, group_tokens = self._limits
-        return F.greatest(F.count("*") / group_size, F.sum(F.size("tokens")) / group_tokens)
-
     def _compare(self, tiles: DataFrame, keep: Callable, schema: str) -> DataFrame:
         percent, names = self._percent, [field.split()[0] for field in schema.split(",")]
 
