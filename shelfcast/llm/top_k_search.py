@@ -5,8 +5,10 @@ its vectors, and the greatest weight of each term. A dimension is two terms, one
 of the query's weight. Summing a query's weights times a block's maxima bounds every score in the
 block, so blocks are scored from the highest bound down until it falls below the k-th best score.
 
-Blocks are stored in segments and queries travel in batches, both of bounded size. A task takes a
-batch through its segments, carrying the best so far along, so only k rows per query leave it.
+Blocks are stored in segments. The work is a grid whose cells each hold one batch of queries and a
+few segments, so memory is bounded whatever the size of either side. A query carries its best so
+far from segment to segment, and only k rows of it leave a cell.
+
 Bounds prune well where neighbouring ids have similar or sparse vectors, and hardly at all on dense
 random ones.
 """
@@ -14,8 +16,8 @@ random ones.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +32,8 @@ from shelfcast.sources.scratch import materialize
 
 BLOCK_SIZE = 8
 SEGMENT_SIZE = 2048
-QUERIES_PER_BATCH = 2048
+QUERIES_PER_BATCH = 8192
+_SEGMENTS_PER_CELL = 16
 # Blocks are scored this many at a time, which spreads the cost of a call to numpy.
 _BLOCKS_PER_STEP = 16
 _LONG = np.iinfo(np.int64)
@@ -128,27 +131,24 @@ def _saturated(values: np.ndarray) -> np.ndarray:
     return values.clip(_LONG.min, _LONG.max).astype(np.int64) if values.dtype == object else values
 
 
-def _search_batch(tiles: Iterable[pa.StructScalar], k: int, block_size: int) -> pa.RecordBatch:
-    """The best ``k`` for each query of one batch, among the segments that it is paired with."""
-    found = {}
-    for tile in tiles:
-        width, queries = tile["width"].as_py(), tile["queries"].values
+def _search_cell(segments: pa.Table, queries: pa.Table, k: int, block_size: int) -> pa.Table:
+    """The best ``k`` of some segments for each of some queries."""
+    query_ids = queries["vec_id"].to_numpy()
+    width = segments["width"].to_numpy().max(initial=1)
+    vectors = _as_matrix(queries["vector"].combine_chunks(), width)
+    found = [Hits()] * len(query_ids)
+    for stored in chain.from_iterable(batch.to_struct_array() for batch in segments.to_batches()):
+        width = stored["width"].as_py()
         matrices = [
-            np.frombuffer(tile[name].as_py(), np.int64).reshape(-1, width)
+            np.frombuffer(stored[name].as_py(), np.int64).reshape(-1, width)
             for name in ("forward", "maxima", "minima")
         ]
-        segment = Segment(tile["ids"].values.to_numpy(), matrices, block_size)
-        vectors = _as_matrix(queries.field("vector"), width)[:, :width]
-        for query_id, vector in zip(queries.field("vec_id").to_numpy(), vectors):
-            found[query_id] = segment.best(vector, query_id, k, found.get(query_id, Hits()))
-    ids, scores = zip(*found.values())
-    return pa.record_batch(
-        {
-            "query_id": np.repeat(list(found), list(map(len, ids))),
-            "vec_id": np.concatenate(ids),
-            "score": np.concatenate(scores),
-        }
-    )
+        segment = Segment(stored["ids"].values.to_numpy(), matrices, block_size)
+        asked = zip(vectors[:, :width], query_ids, found)
+        found = [segment.best(vector, own_id, k, so_far) for vector, own_id, so_far in asked]
+    ids, scores = map(np.concatenate, zip(Hits(), *found))
+    n_hits = np.array([len(hits.ids) for hits in found], np.int64)
+    return pa.table({"query_id": query_ids.repeat(n_hits), "vec_id": ids, "score": scores})
 
 
 def search_top_k(
@@ -171,36 +171,29 @@ def search_top_k(
     if k < 1:
         raise ValueError("k must be at least 1")
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = chain.from_iterable(batch.to_struct_array() for batch in batches)
-        for _, same_queries in groupby(tiles, lambda tile: tile["batch"].as_py()):
-            yield _search_batch(same_queries, k, block_size)
+    def search(segments: pa.Table, queries: pa.Table) -> pa.Table:
+        return _search_cell(segments, queries, k, block_size)
 
     segments = build_segments(vectors.select("vec_id", "vector"), block_size, segment_size)
-    segments = materialize(segments)
-    n_batches = max(math.ceil(queries.count() / queries_per_batch), 1)
-    batches = queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n_batches)).alias("batch")).agg(
-        F.collect_list(F.struct("vec_id", "vector")).alias("queries")
-    )
-
-    # Tasks form a grid. A segment goes to one column and a batch to one row, so each is copied
-    # about as often as the square root of the number of tasks, whatever the size of the other.
+    segments = materialize(segments.withColumn("first_id", F.col("ids")[0]))
+    n_rows = max(math.ceil(queries.count() / queries_per_batch), 1)
     n_tasks = shuffle_partitions(vectors.sparkSession)
-    n_rows = min(n_batches, math.isqrt(n_tasks))
-    n_columns = math.ceil(n_tasks / n_rows)
+    n_columns = math.ceil(max(segments.count() / _SEGMENTS_PER_CELL, n_tasks / n_rows))
+
+    # A segment is large, so its id fans out to the rows and fetches it afterwards.
     segments = segments.select(
-        "*",
+        "first_id",
         F.explode(F.sequence(F.lit(0), F.lit(n_rows - 1))).alias("grid_row"),
-        F.pmod(F.hash(F.col("ids")[0]), F.lit(n_columns)).alias("grid_column"),
-    )
-    batches = batches.select(
-        "*",
-        (F.col("batch") % n_rows).cast("int").alias("grid_row"),
+        F.pmod(F.hash("first_id"), F.lit(n_columns)).alias("grid_column"),
+    ).join(segments, "first_id", "left")
+    batches = queries.select(
+        "vec_id",
+        "vector",
+        F.pmod(F.hash("vec_id"), F.lit(n_rows)).alias("grid_row"),
         F.explode(F.sequence(F.lit(0), F.lit(n_columns - 1))).alias("grid_column"),
     )
     cell = ["grid_row", "grid_column"]
-    # A merge join lists all segments for one batch before the next, and can spill them meanwhile.
-    tiles = batches.repartition(n_tasks, *cell).join(segments.hint("merge"), cell)
-    hits = tiles.mapInArrow(search, "query_id long, vec_id long, score long")
+    cells = segments.groupBy(*cell).cogroup(batches.groupBy(*cell))
+    hits = cells.applyInArrow(search, "query_id long, vec_id long, score long")
     best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
