@@ -25,6 +25,9 @@ def portions(
         lengths = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
         for start, end in pairwise(run_bounds(np.cumsum(lengths + _ROW_BYTES) // size)):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and would keep the peak of each allocator side by side.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
