@@ -127,7 +127,8 @@ class JaccardJoin:
         is_core = 100 * (F.col("remaining") - F.col("weight")) < percent * size
         draw = F.when(is_core, -F.log((F.xxhash64("token") / 2.0**64) + 0.5) / F.col("weight"))
         sets = materialize(
-            counted.withColumn("remaining", F.sum("weight").over(frequent_first))
+            counted.where(F.col("n_holders").isNotNull())
+            .withColumn("remaining", F.sum("weight").over(frequent_first))
             .groupBy("doc_id", "n_shingles")
             .agg(
                 F.collect_list(F.struct("token", "weight", "remaining")).alias("tokens"),
