@@ -30,7 +30,7 @@ MIN_SCORE = 0.7
 # How many of the hashed terms go to words, shapes, pairs of shapes, and either kind of recurrence.
 _WORD_TERMS, _SHAPE_TERMS, _PAIR_TERMS, _GAP_TERMS = 512, 256, 224, 16
 N_TERMS = _WORD_TERMS + _SHAPE_TERMS + _PAIR_TERMS + 2 * _GAP_TERMS
-_DOCUMENTS_PER_BLOCK = 64
+_DOCUMENTS_PER_BLOCK, _EXAMPLES_PER_BLOCK = 64, 512
 _PORTION_BYTES = 256 << 10
 # Cosines closer than this are a tie.
 _TOLERANCE = 1e-9
@@ -153,6 +153,7 @@ def _labelled_weights(
     examples = texts.join(F.broadcast(drawn), "doc_id")
     table = examples.mapInArrow(weigh, "doc_id long, label double, weights binary").toArrow()
     table = table.sort_by("doc_id")
+    pa.default_memory_pool().release_unused()
     weights, _ = arrays.unpack(table["weights"], np.float32)
     return weights.reshape(-1, N_TERMS), table["label"].to_numpy()
 
@@ -171,12 +172,14 @@ def fit_quality_model(
     """
     weights, targets = _labelled_weights(documents, labels, max_examples)
     rarity = 1 + np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0)))
-    tf_idf = _unit_rows(weights * rarity.astype(np.float32))
+    blocks = np.array_split(weights, len(weights) // _EXAMPLES_PER_BLOCK + 1)
+    tf_idf = (_unit_rows(block * rarity) for block in blocks)
     # The eigenvectors of the Gram matrix are the right singular vectors, weakest first.
-    strengths, directions = np.linalg.eigh((tf_idf.T @ tf_idf).astype(np.float64))
+    strengths, directions = np.linalg.eigh(sum(block.T @ block for block in tf_idf))
     strongest = np.flatnonzero(strengths > 1e-6 * strengths[-1])[-dimensions:]
     projection = rarity[:, None] * directions[:, strongest]
-    return QualityModel(projection, _unit_rows(weights @ projection), targets, neighbours)
+    examples = np.vstack([_unit_rows(block @ projection) for block in blocks])
+    return QualityModel(projection, examples, targets, neighbours)
 
 
 def score_quality(
