@@ -3,16 +3,20 @@
 Each unit of text is normalised and digested. Digests are grouped over the whole corpus, the
 earliest occurrence of each stays, and the others are cut out of the original texts.
 
-The units are lines or paragraphs. A passage pasted into the middle of a line is neither, so
-windows of words are units too. They start where a word's hash is the least in its neighbourhood
-(winnowing), which picks the same windows in every copy of a passage, whatever stands around it.
+The units are lines or paragraphs. A passage pasted into the middle of a line is neither, so every
+*run* of 50 words is a unit too. Shuffling one digest per word would cost many times the corpus.
+Instead each run picks a *core* within it by its words alone (winnowing), and the neighbouring runs
+with the same core travel as one *stretch*. A stretch that occurred before goes whole. One whose
+core is in no different stretch holds no other repeat. Only the rest, which lie where copies begin
+to differ, are compared run by run. The result is that of comparing all runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from functools import partial
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +26,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.corpus import one_row_per_id, whole_text
+from shelfcast.llm.corpus import keep_only_result, one_row_per_id, whole_text
+from shelfcast.sources.scratch import materialize
 
 # A task compares this many of its own units with each other before it sends them off.
-_UNITS_PER_SHIPMENT = 1 << 19
+_UNITS_PER_SHIPMENT = 1 << 18
+_PORTION_BYTES = 1 << 20
+# Different seeds keep a line apart from a core with the same words.
+_BLOCK_SEED, _CORE_SEED = 1, 2
+_OCCURRENCES = (
+    "key long, digest long, rank long, doc_id long, start int, end int, salt long, varies boolean"
+)
 _CUT = "text string, removed array<struct<start: long, end: long>>"
 
 
@@ -36,99 +47,177 @@ class Units:
     kind: Literal["line", "paragraph"] = "line"
     # Shorter lines or paragraphs, such as "Yes.", recur by chance and are left alone.
     min_words: int = 5
-    # A repeated passage of this many words is caught wherever it stands; None turns that off.
+    # A repeated passage of at least this many words goes wherever it stands; None turns that off.
     passage_words: int | None = 50
-    # Fewer than this many words at either end of such a passage may stay behind.
-    passage_margin: int = 16
 
     def __post_init__(self):
-        if self.passage_words and not 0 < self.passage_margin < self.passage_words:
-            raise ValueError("passage_margin must be positive and less than passage_words")
+        if self.passage_words is not None and self.passage_words < 2:
+            raise ValueError("passage_words must be at least 2")
 
 
-def _block_ranges(texts: pa.Array, words: arrays.Words, units: Units) -> np.ndarray:
-    """The first word of each line or paragraph, and the word after its last, as two rows."""
+class _Spans(NamedTuple):
+    """Ranges of words. Those with the same key meet in one task."""
+
+    firsts: np.ndarray
+    ends: np.ndarray
+    keys: np.ndarray
+
+
+# Finds spans, given some texts, their words and the hashes of the normalised words.
+_Finder = Callable[[pa.Array, arrays.Words, np.ndarray], _Spans]
+
+
+def _range_hashes(
+    hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray, seeds: np.ndarray | int
+) -> np.ndarray:
+    """A 64-bit hash of each range of words."""
+    packed = hashes.tobytes()
+    ranges = (packed[first:end] for first, end in zip((8 * firsts).tolist(), (8 * ends).tolist()))
+    seeds = np.broadcast_to(seeds, len(firsts)).tolist()
+    return np.fromiter(map(xxhash.xxh64_intdigest, ranges, seeds), np.uint64, len(firsts))
+
+
+def _blocks(texts: pa.Array, words: arrays.Words, hashes: np.ndarray, units: Units) -> _Spans:
+    """The lines or paragraphs."""
     data, _ = arrays.unpack(texts)
     next_words = np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))
     if units.kind == "paragraph":
         next_words = next_words[1:][next_words[1:] == next_words[:-1]]
     cuts = np.union1d(next_words, words.bounds)
-    return np.stack([cuts[:-1], cuts[1:]])[:, np.diff(cuts) >= units.min_words]
+    firsts, ends = np.stack([cuts[:-1], cuts[1:]])[:, np.diff(cuts) >= units.min_words]
+    return _Spans(firsts, ends, _range_hashes(hashes, firsts, ends, _BLOCK_SEED))
+
 
+def _stretches(
+    texts: pa.Array, words: arrays.Words, hashes: np.ndarray, run_words: int, max_runs: int
+) -> _Spans:
+    """All runs of ``run_words`` words, in stretches of up to ``max_runs``, keyed by their core.
 
-def _passage_ranges(hashes: np.ndarray, text_bounds: np.ndarray, units: Units) -> np.ndarray:
-    """The same for one window within every run of ``passage_words`` words."""
-    n_runs = np.maximum(np.diff(text_bounds) - units.passage_words + 1, 0)
-    # Hash above and position below, so that the least key is the leftmost least hash.
+    A run's core starts at the least of its first ``max_runs`` word pairs, by hash.
+    """
+    runs = arrays.ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - run_words + 1, 0))
+    # Hash above and position below, so that the least value is the leftmost least hash.
     pairs = arrays.window_hashes(hashes, 2)
     least = pairs << np.uint64(32) | np.arange(len(pairs), dtype=np.uint64)
     reach = 1
-    while reach < units.passage_margin:
-        step = min(reach, units.passage_margin - reach)
+    while reach < max_runs:
+        step = min(reach, max_runs - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    chosen = least[arrays.ranges(text_bounds[:-1], n_runs)].astype(np.uint32).astype(np.int64)
-    starts = chosen[arrays.run_bounds(chosen)[:-1]]
-    return np.stack([starts, starts + units.passage_words - units.passage_margin + 1])
+    chosen = least[runs].astype(np.uint32).astype(np.int64)
+    bounds = arrays.run_bounds(chosen)
+    cores = chosen[bounds[:-1]]
+    keys = _range_hashes(hashes, cores, cores + run_words - max_runs + 1, _CORE_SEED)
+    return _Spans(runs[bounds[:-1]], runs[bounds[1:] - 1] + run_words, keys)
 
 
-def _digest_units(portion: pa.RecordBatch, units: Units) -> pa.RecordBatch:
-    """The units of some documents in reading order, with their digests and byte ranges."""
+def _digest_spans(portion: pa.RecordBatch, finders: Sequence[_Finder]) -> pa.RecordBatch:
+    """Each finder's spans in reading order, with their byte ranges. Key and digest name a text."""
     words = arrays.split_words(portion["text"])
     normalised = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKD"))
     hashes = arrays.hash_strings(normalised)[words.codes]
-    ranges = _block_ranges(portion["text"], words, units)
-    if units.passage_words:
-        ranges = np.hstack([ranges, _passage_ranges(hashes, words.bounds, units)])
-    # A window that is exactly a line must not count as a repeat of that line.
-    firsts, ends = np.divmod(np.unique(ranges[0] << 32 | ranges[1]), 1 << 32)
-
-    packed = hashes.tobytes()
-    digests = [
-        xxhash.xxh3_128_digest(packed[first:end])
-        for first, end in zip((8 * firsts).tolist(), (8 * ends).tolist())
-    ]
+    found = [find(portion["text"], words, hashes) for find in finders]
+    firsts, ends, keys = map(np.concatenate, zip(*found))
     owners = np.searchsorted(words.bounds, firsts, "right") - 1
-    text_starts = arrays.unpack(portion["text"])[1][owners]
+    shifts = (portion["offset"].to_numpy() - arrays.unpack(portion["text"])[1][:-1])[owners]
     return pa.record_batch(
         {
-            "digest": pa.array(digests, pa.binary()),
+            "key": keys.view(np.int64),
+            "digest": _range_hashes(hashes, firsts, ends, keys).view(np.int64),
             "rank": portion["rank"].take(owners),
             "doc_id": portion["doc_id"].take(owners),
-            "start": (words.starts[firsts] - text_starts).astype(np.int32),
-            "end": (words.ends[ends - 1] - text_starts).astype(np.int32),
+            "start": (words.starts[firsts] + shifts).astype(np.int32),
+            "end": (words.ends[ends - 1] + shifts).astype(np.int32),
         }
     )
 
 
-def _repeated_ranges(texts: DataFrame, units: Units) -> DataFrame:
-    """Per document that has any, the sorted byte ranges of the units that occurred before.
+def _first_appearances(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A code for each value, given out in order of appearance, and whether it is new there."""
+    codes = values.dictionary_encode().indices.to_numpy()
+    return codes, np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+
 
-    A task first settles its own units. Only its earliest occurrence of a digest goes on to meet
-    those of the other tasks; the later ones are salted, so a line in a third of all documents
-    does not end up in one place.
+def _settle_locally(shipment: pa.RecordBatch) -> pa.RecordBatch:
+    """Blank the spans that occurred before, and salt all but the earliest span of each key.
+
+    ``varies`` says that different spans have the key.
+    """
+    _, is_new = _first_appearances(shipment["digest"])
+    keys, is_earliest = _first_appearances(shipment["key"])
+    return pa.record_batch(
+        {
+            **{name: pc.if_else(is_new, shipment[name], None) for name in ("key", "digest")},
+            **{name: shipment[name] for name in ("rank", "doc_id", "start", "end")},
+            "salt": pc.if_else(is_earliest, None, shipment["doc_id"]),
+            "varies": np.bincount(keys, is_new)[keys] > 1,
+        }
+    )
+
+
+def _compare(texts: DataFrame, finders: Sequence[_Finder]) -> DataFrame:
+    """The spans that occurred before (``is_repeat``), and those that share a key with another.
+
+    A task first settles its own spans. Only its earliest one of a key goes on to meet those of the
+    other tasks, so a line or passage in a third of all documents does not end up in one place.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (_digest_units(portion, units) for portion in arrays.portions(batches))
-        for shipment in arrays.gathered(found, _UNITS_PER_SHIPMENT):
-            # Codes are given out in order of first appearance.
-            codes = shipment["digest"].dictionary_encode().indices.to_numpy()
-            is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-            yield shipment.append_column("salt", pc.if_else(is_first, None, shipment["doc_id"]))
+        portions = arrays.portions(batches, size=_PORTION_BYTES)
+        found = (_digest_spans(portion, finders) for portion in portions)
+        yield from map(_settle_locally, arrays.gathered(found, _UNITS_PER_SHIPMENT))
 
     earliest_first = [F.asc_nulls_last("rank"), "doc_id"]
-    occurrences = texts.sortWithinPartitions(*earliest_first).mapInArrow(
-        digest, "digest binary, rank long, doc_id long, start int, end int, salt long"
-    )
-    rivals = Window.partitionBy("digest", "salt").orderBy(*earliest_first, "start")
+    spans = texts.sortWithinPartitions(*earliest_first, "offset").mapInArrow(digest, _OCCURRENCES)
+    rivals = Window.partitionBy("key", "salt").orderBy("digest", *earliest_first, "start")
+    all_rivals = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_repeat = F.col("digest").isNull() | F.lag("digest").over(rivals).eqNullSafe(F.col("digest"))
+    differ = F.min("digest").over(all_rivals) != F.max("digest").over(all_rivals)
+    varies = differ | F.max("varies").over(all_rivals)
+    judged = spans.withColumns({"is_repeat": is_repeat, "varies": varies})
+    return judged.where("is_repeat OR varies").select("doc_id", "is_repeat", "start", "end")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Per document and ``is_repeat``, the sorted ``ranges``, with overlapping ones united."""
+    keys = ["doc_id", "is_repeat"]
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+    covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    n_gaps = F.count_if("follows_gap").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        occurrences.withColumn("place", F.row_number().over(rivals))
-        .where((F.col("place") > 1) | F.col("salt").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
+        spans.withColumn("follows_gap", F.col("start") > covered_to)
+        .withColumn("n_gaps", n_gaps)
+        .groupBy(*keys, "n_gaps")
+        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("range"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("range")).alias("ranges"))
     )
 
 
+def _excerpts(texts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """One row per range, with its ``text`` and the ``offset`` of that in the document."""
+
+    def excerpt(span: Column) -> Column:
+        text = F.col("text").substr(span["start"] + 1, span["end"] - span["start"])
+        return F.struct(span["start"].alias("offset"), text.cast("string").alias("text"))
+
+    joined = texts.withColumn("text", F.col("text").cast("binary")).join(ranges, "doc_id")
+    return joined.select("doc_id", "rank", F.inline(F.transform("ranges", excerpt)))
+
+
+def _repeated_ranges(texts: DataFrame, units: Units) -> DataFrame:
+    """Per document that has any, the sorted byte ranges of the units that occurred before."""
+    wholes, blocks = texts.withColumn("offset", F.lit(0)), partial(_blocks, units=units)
+    if units.passage_words is None:
+        return _merged(_compare(wholes, [blocks]).where("is_repeat"))
+
+    runs = partial(_stretches, run_words=units.passage_words)
+    stretches = partial(runs, max_runs=units.passage_words // 2)
+    coarse = materialize(_merged(_compare(wholes, [blocks, stretches])))
+    fine = _compare(_excerpts(texts, coarse.where("NOT is_repeat")), [partial(runs, max_runs=1)])
+    spans = coarse.select("doc_id", "is_repeat", F.inline("ranges")).unionByName(fine)
+    return _merged(spans.where("is_repeat"))
+
+
 def cut_ranges(text: bytes, starts: list[int], ends: list[int]) -> tuple[str, list[dict]]:
     """The text without some sorted byte ranges, and the character ranges that went.
 
@@ -176,7 +265,8 @@ def _with_cuts(documents: DataFrame, units: Units, rank: Column | None) -> DataF
     distinct = one_row_per_id(documents)
     doc_id = F.col("doc_id").cast("long")
     rank = (F.lit(0) if rank is None else rank).cast("long").alias("rank")
-    repeated = _repeated_ranges(distinct.select(doc_id, rank, whole_text().alias("text")), units)
+    texts = distinct.select(doc_id, rank, whole_text().alias("text"))
+    repeated = keep_only_result(texts.sparkSession, lambda: _repeated_ranges(texts, units))
     joined = distinct.select(doc_id, F.struct("*").alias("row")).join(repeated, "doc_id", "left")
     affected = F.when(F.col("ranges").isNotNull(), whole_text("row.text"))
     # Declared so only to keep the optimizer from cutting twice, for a filter and for the result.

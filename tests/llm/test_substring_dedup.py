@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
 from shelfcast.llm.substring_dedup import Units, cut_ranges, remove_repeats, without_repeats
-from tests.llm.support import ODD_TEXTS, by_id, documents, odd_documents, prose
+from tests.llm.support import ODD_TEXTS, by_id, documents, made_up_words, odd_documents, prose
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -69,14 +70,54 @@ def test_a_passage_within_a_line_is_caught_and_its_surroundings_stay(spark):
     for doc_id, text in texts.items():
         if 40 <= doc_id < 120:
             passage = set(passages[doc_id % 40].split())
-            left = remaining[doc_id].split()
-            assert len(passage.intersection(left)) <= min(len(passage) - 35, 30)
             surroundings = [word for word in text.split() if word not in passage]
-            assert [word for word in left if word not in passage] == surroundings
+            assert remaining[doc_id].split() == surroundings
         else:
             assert remaining[doc_id] == text
 
 
+def test_a_passage_one_word_too_short_stays(spark):
+    texts = {n: f"{prose(n)} a{n} {prose(100 + n % 20, 49)} z{n}" for n in range(60)}
+    assert remaining_texts(remove_repeats(documents(spark, texts)), texts) == texts
+
+
+def words_left_by_brute_force(texts: dict, run_words: int) -> dict:
+    """One pass in id order, with a set of all lines of five words or more and one of all runs."""
+    seen, left = set(), {}
+    for doc_id, text in sorted(texts.items()):
+        words = text.split()
+        cuts = [0, *accumulate(len(line.split()) for line in text.split("\n"))]
+        units = [("line", first, end) for first, end in pairwise(cuts) if end - first >= 5]
+        units += [("run", end - run_words, end) for end in range(run_words, len(words) + 1)]
+        repeated = set()
+        for kind, first, end in units:
+            unit = (kind, *words[first:end])
+            if unit in seen:
+                repeated.update(range(first, end))
+            seen.add(unit)
+        left[doc_id] = [word for place, word in enumerate(words) if place not in repeated]
+    return left
+
+
+@pytest.mark.parametrize(("run_words", "n_partitions"), [(50, 1), (50, 17), (9, 3), (2, 3)])
+def test_passages_match_comparing_every_run(spark, run_words, n_partitions):
+    """Overlapping quotations, edited copies and texts that go round in circles."""
+    draw = random.Random(run_words)
+    sources = [made_up_words(seed, 250) for seed in range(12)] + [["la"] * 250, list("abc") * 80]
+    texts = {}
+    for doc_id in range(150):
+        words = []
+        for _ in range(draw.randint(1, 4)):
+            first = draw.randrange(150)
+            words += draw.choice(sources)[first : first + draw.randint(20, 130)]
+        words[draw.randrange(len(words))] = f"édit{doc_id}"
+        texts[doc_id] = "".join(word + draw.choices(" \n", [30, 1])[0] for word in words)
+    rows = documents(spark, texts).repartition(n_partitions)
+    remaining = remaining_texts(remove_repeats(rows, Units(passage_words=run_words)), texts)
+    left = {doc_id: text.split() for doc_id, text in remaining.items()}
+    assert left == words_left_by_brute_force(texts, run_words)
+
+
 def test_a_cut_keeps_line_breaks_and_counts_characters():
     text = "é cut\n\nnext cut too".encode()
     kept, removed = cut_ranges(text, [3, 13, 17], [6, 16, 20])
