@@ -15,12 +15,12 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.beta_quantile import with_beta_quantile
 from shelfcast.operators.skew import join_splitting_hot_keys
 from shelfcast.sources.scratch import materialize
 
@@ -31,6 +31,8 @@ MIN_STRENGTH, MAX_STRENGTH, DEFAULT_STRENGTH = 1.0, 1000.0, 10.0
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _COUNTS = ("n_labelled", "n_good")
+# Shares are kept this far from 0 and 1, which rounding can reach on a host with unanimous labels.
+_TINY = 1e-9
 
 
 class UrlRule(NamedTuple):
@@ -50,6 +52,10 @@ class ReputationPolicy:
     # Further public suffixes, such as hosting services whose subdomains have different owners.
     public_suffixes: tuple[str, ...] = ()
 
+    def __post_init__(self):
+        if not 0 < self.confidence < 1:
+            raise ValueError("confidence must lie between 0 and 1")
+
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; else empty."""
@@ -116,7 +122,7 @@ def _with_posterior(nodes: DataFrame, strength: float) -> DataFrame:
     weight = F.col("n_labelled") + strength
     mean = (F.col("n_good") + strength * F.col("prior_mean")) / weight
     inherited = F.pow(strength / weight, 2) * F.col("prior_variance")
-    variance = mean * (1 - mean) / (weight + 1) + inherited
+    variance = (mean * (1 - mean) + weight * inherited) / (weight + 1)
     return nodes.withColumns({"good_share": mean, "variance": variance})
 
 
@@ -132,6 +138,15 @@ def _shrink(children: DataFrame, key: str, parents: DataFrame, parent_key: str)
     return _with_posterior(joined, prior_strength(children, F.col(parent_key)))
 
 
+def _with_lower_bound(hosts: DataFrame, confidence: float) -> DataFrame:
+    """Add the credible bound of the beta distribution with each posterior's mean and variance."""
+    mean = F.least(F.greatest("good_share", F.lit(_TINY)), F.lit(1 - _TINY))
+    spread = mean * (1 - mean)
+    weight = F.greatest(spread / F.greatest("variance", _TINY * spread) - 1, F.lit(_TINY))
+    alpha, beta = mean * weight, (1 - mean) * weight
+    return with_beta_quantile(hosts, "lower_bound", alpha, beta, 1 - confidence)
+
+
 def _roll_up(children: DataFrame, *keys: str) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in _COUNTS]
     return materialize(children.groupBy(*keys).agg(*sums, F.count("*").alias("n_children")))
@@ -143,7 +158,7 @@ def host_reputation(
     """Judge every host of ``pages`` (``url``) and of ``outcomes`` (``url``, boolean ``is_good``).
 
     Returns ``host``, ``domain``, ``suffix``, ``n_pages``, ``n_labelled``, the posterior mean
-    ``good_share`` and its ``lower_bound``, which takes the posterior to be normal. A host without
+    ``good_share`` and its ``lower_bound`` at the policy's confidence. A host without
     labels has the reputation of its nearest labelled ancestor.
     """
     host = url_host(F.col("url")).alias("host")
@@ -170,11 +185,8 @@ def host_reputation(
     judged_suffixes = _with_posterior(rooted, prior_strength(suffixes, F.lit("corpus")))
     judged_domains = _shrink(domains, "domain", judged_suffixes, "suffix")
     judged_hosts = _shrink(hosts, "host", judged_domains, "domain")
-
-    margin = NormalDist().inv_cdf(policy.confidence) * F.sqrt("variance")
-    lower_bound = F.greatest(F.col("good_share") - margin, F.lit(0.0)).alias("lower_bound")
-    return judged_hosts.select(
-        "host", "domain", "suffix", "n_pages", "n_labelled", "good_share", lower_bound
+    return _with_lower_bound(judged_hosts, policy.confidence).select(
+        "host", "domain", "suffix", "n_pages", "n_labelled", "good_share", "lower_bound"
     )
 
 

@@ -72,9 +72,20 @@ def test_a_host_is_shrunk_through_domain_and_suffix(spark):
     mean, variance, weight = 4 / 6, 4 / 6 * 2 / 6 / 7, 4 + DEFAULT_STRENGTH
     for _ in ("suffix", "domain", "host"):
         mean = (3 + DEFAULT_STRENGTH * mean) / weight
-        variance = mean * (1 - mean) / (weight + 1) + (DEFAULT_STRENGTH / weight) ** 2 * variance
+        inherited = (DEFAULT_STRENGTH / weight) ** 2 * variance
+        variance = (mean * (1 - mean) - inherited) / (weight + 1) + inherited
     assert host.good_share == pytest.approx(mean)
-    assert host.lower_bound == pytest.approx(mean - 1.6448536 * variance**0.5)
+    size = mean * (1 - mean) / variance - 1
+    shares = (np.arange(1_000_000) + 0.5) / 1_000_000
+    density = shares ** (mean * size - 1) * (1 - shares) ** ((1 - mean) * size - 1)
+    below = density[shares < host.lower_bound].sum() / density.sum()
+    assert below == pytest.approx(0.05, abs=1e-4)
+
+
+def test_unanimous_labels_give_bounds_at_the_ends(spark):
+    for counts, expected in [((50_000, 0), 1), ((0, 50_000), 0)]:
+        (host,) = host_reputation(pages(spark, []), outcomes(spark, {"a.test": counts})).collect()
+        assert host.lower_bound == pytest.approx(expected, abs=1e-3)
 
 
 def test_the_strength_of_a_beta_prior_is_recovered(spark):
