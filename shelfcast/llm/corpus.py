@@ -62,6 +62,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus, so that its join has one plan at every size."""
+    return rows.hint("merge")
+
+
 def by_bucket(rows: DataFrame) -> GroupedData:
     """Group by the integer ``bucket``. Tasks take buckets in turn; a hash would deal unevenly."""
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket").groupBy("bucket")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.corpus import document_texts, keep_only_result, one_row_per_id
+from shelfcast.llm.corpus import document_texts, keep_only_result, never_broadcast, one_row_per_id
 from shelfcast.llm.shingles import shingle_profiles
 from shelfcast.llm.token_groups import TokenGroups
 from shelfcast.operators.ordering import first_per_key
@@ -152,4 +152,4 @@ def drop_near_duplicates(documents: DataFrame, **settings: int) -> DataFrame:
     """The document with the least id of each component, with all its columns."""
     components = near_duplicate_components(documents, **settings)
     kept = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return one_row_per_id(documents).join(kept, "doc_id", "left_semi")
+    return one_row_per_id(documents).join(never_broadcast(kept), "doc_id", "left_semi")

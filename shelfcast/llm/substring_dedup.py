@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.corpus import keep_only_result, one_row_per_id, whole_text
+from shelfcast.llm.corpus import keep_only_result, never_broadcast, one_row_per_id, whole_text
 from shelfcast.sources.scratch import materialize
 
 # A task compares this many of its own units with each other before it sends them off.
@@ -200,7 +200,8 @@ def _excerpts(texts: DataFrame, ranges: DataFrame) -> DataFrame:
         text = F.col("text").substr(span["start"] + 1, span["end"] - span["start"])
         return F.struct(span["start"].alias("offset"), text.cast("string").alias("text"))
 
-    joined = texts.withColumn("text", F.col("text").cast("binary")).join(ranges, "doc_id")
+    encoded = texts.withColumn("text", F.col("text").cast("binary"))
+    joined = encoded.join(never_broadcast(ranges), "doc_id")
     return joined.select("doc_id", "rank", F.inline(F.transform("ranges", excerpt)))
 
 
@@ -267,7 +268,8 @@ def _with_cuts(documents: DataFrame, units: Units, rank: Column | None) -> DataF
     rank = (F.lit(0) if rank is None else rank).cast("long").alias("rank")
     texts = distinct.select(doc_id, rank, whole_text().alias("text"))
     repeated = keep_only_result(texts.sparkSession, lambda: _repeated_ranges(texts, units))
-    joined = distinct.select(doc_id, F.struct("*").alias("row")).join(repeated, "doc_id", "left")
+    rows = distinct.select(doc_id, F.struct("*").alias("row"))
+    joined = rows.join(never_broadcast(repeated), "doc_id", "left")
     affected = F.when(F.col("ranges").isNotNull(), whole_text("row.text"))
     # Declared so only to keep the optimizer from cutting twice, for a filter and for the result.
     cut = F.arrow_udf(_cut_texts, _CUT).asNondeterministic()(affected, "ranges")
