@@ -35,12 +35,11 @@ class ChatTemplate:
     trained_roles: tuple[str, ...] = ("assistant",)
 
 
-def _logged_turns(conversations: DataFrame, turns_per_part: int) -> DataFrame:
-    """The turns with their nulls filled, their part, and a digest of role and text."""
+def _logged_turns(conversations: DataFrame) -> DataFrame:
+    """The turns with their nulls filled, and a digest of role and text."""
     role = F.nullif(F.lower(F.trim("role")), F.lit(""))
     turns = conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("part"),
         "turn",
         F.coalesce(role, F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
@@ -49,30 +48,38 @@ def _logged_turns(conversations: DataFrame, turns_per_part: int) -> DataFrame:
     return turns.withColumn("digest", F.substring(F.sha2(content, 256), 1, 32))
 
 
+def _numbered(turns: DataFrame) -> DataFrame:
+    """The distinct turns, each with its ``position`` in its conversation, from 1."""
+    return with_position(materialize(turns.distinct()), ["turn", "digest"], ["conv_id"])
+
+
+def _part_of_position(turns_per_part: int) -> Column:
+    return F.floor((F.col("position") - 1) / turns_per_part).alias("part")
+
+
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """Per turn, the hash of its conversation up to there, and whether the conversation ends there.
 
     A turn adds a hash of its position and content. Sums can be taken in slices, so even a
     conversation with a third of all turns is spread over the cluster.
     """
-    digests = materialize(turns.select("conv_id", "part", "turn", "digest").distinct())
-    numbered = with_position(digests, ["turn", "digest"], ["conv_id"])
+    numbered = _numbered(turns.select("conv_id", "turn", "digest"))
     term = F.sha2(F.concat_ws(":", "position", "digest"), 256)
     limbs = [
         F.conv(F.substring(term, 8 * place + 1, 8), 16, 10).cast("long").alias(name)
         for place, name in enumerate(_LIMBS)
     ]
-    terms = numbered.select("conv_id", "part", "position", F.lit(1).alias("turns"), *limbs)
+    terms = numbered.select("conv_id", "position", F.lit(1).alias("turns"), *limbs)
     rolled = with_running_totals(terms, ["position"], ["turns", *_LIMBS], ["conv_id"])
     return rolled.select(
         "conv_id",
-        "part",
+        "position",
         *[F.col(f"running_{name}").alias(name) for name in _LIMBS],
         (F.col("position") == F.col("total_turns")).alias("is_whole"),
     )
 
 
-def _maximal_parts(turns: DataFrame) -> DataFrame:
+def _maximal_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """The parts of the conversations that no other one continues, or equals with a smaller id."""
     prefixes = materialize(_prefix_hashes(turns))
     wholes = (
@@ -82,7 +89,17 @@ def _maximal_parts(turns: DataFrame) -> DataFrame:
     )
     continued = prefixes.where(~F.col("is_whole")).select(*_LIMBS).distinct()
     maximal = wholes.join(continued, list(_LIMBS), "left_anti").select("conv_id", "n_copies")
-    return prefixes.select("conv_id", "part").distinct().join(maximal, "conv_id")
+    openings = prefixes.where((F.col("position") - 1) % turns_per_part == 0)
+    return openings.select("conv_id", _part_of_position(turns_per_part)).join(maximal, "conv_id")
+
+
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part``. Only the texts of long conversations are moved to find it."""
+    sizes = turns.groupBy("conv_id").count()
+    long_ones = materialize(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
+    short = turns.join(long_ones, "conv_id", "left_anti").withColumn("part", F.lit(0))
+    numbered = _numbered(turns.join(long_ones, "conv_id", "left_semi"))
+    return short.unionByName(numbered.select(*turns.columns, _part_of_position(turns_per_part)))
 
 
 def _render(turn: Column, template: ChatTemplate) -> Column:
@@ -125,21 +142,25 @@ def format_chats(
     Returns ``conv_id``, ``part``, ``n_turns``, ``n_copies`` (identical conversations, of which the
     smallest id stays), ``text``, ``trained_spans`` (character ranges from 0, end excluded) and
     ``has_markers`` (a turn itself holds one of the template's markers, and could forge a turn).
-    A row covers ``turns_per_part`` turn numbers. So a conversation is normally one row, part 0,
-    and an endless one continues in further parts instead of filling one task.
+    A row holds at most ``turns_per_part`` turns. So a conversation is normally one row, part 0,
+    and an endless one continues in further parts instead of filling one task. Turn numbers give
+    only the order: they may be timestamps, or all the same.
 
     Roles are trimmed and lower-cased; a null or blank one is ``unknown``. A null text is empty,
     and a long one is kept whole. A repeated row counts once. Different rows with one turn number
     all stay, ordered by their digests, and a null number comes first. Rows without ``conv_id`` are
     left out. Other columns are ignored, and an empty table gives an empty result.
     """
-    turns = _logged_turns(conversations, turns_per_part)
-    maximal = keep_only_result(turns.sparkSession, lambda: _maximal_parts(turns))
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
+    turns = _logged_turns(conversations)
+    maximal = keep_only_result(turns.sparkSession, lambda: _maximal_parts(turns, turns_per_part))
     # Gathering comes before the join so that a row repeated without end is folded on the map side.
     gathered = F.collect_set(F.struct("turn", "digest", "role", "text")).alias("turns")
     rendered = F.transform(F.sort_array("turns"), lambda turn: _render(turn, template))
     part = ["conv_id", "part"]
-    parts = turns.groupBy(*part).agg(gathered).join(maximal, part).withColumn("turns", rendered)
+    logged = _with_parts(turns, turns_per_part).groupBy(*part).agg(gathered)
+    parts = logged.join(maximal, part).withColumn("turns", rendered)
     pieces = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"]))
     return parts.select(
         "conv_id",

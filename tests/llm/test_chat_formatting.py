@@ -64,6 +64,21 @@ def test_an_endless_conversation_continues_in_parts_and_absorbs_its_snapshots(sp
     assert "".join(row.text for row in rows) == "".join(f"<u:{n}>" for n in range(25))
 
 
+def test_timestamps_as_turn_numbers_leave_a_conversation_in_one_part(spark):
+    turns = [(1, 1_700_000_000 + 5000 * n, "u", str(n)) for n in range(3)]
+    (row,) = format_chats(table(spark, COLUMNS, turns), BRIEF).collect()
+    assert (row.part, row.text) == (0, "<u:0><u:1><u:2>")
+
+
+@pytest.mark.parametrize("number", [None, -5, 7])
+def test_parts_stay_bounded_when_all_turns_have_one_number(spark, number):
+    turns = [(1, number, "u", str(n % 25)) for n in range(60)] + [(2, number, "u", "again")] * 30
+    parts = format_chats(table(spark, COLUMNS, turns), BRIEF, turns_per_part=10)
+    rows = parts.orderBy("conv_id", "part").collect()
+    assert [row[:3] for row in rows] == [(1, 0, 10), (1, 1, 10), (1, 2, 5), (2, 0, 1)]
+    assert all(f"<u:{n}>" in "".join(row.text for row in rows) for n in range(25))
+
+
 def test_odd_rows(spark):
     long_text = "long " * 100_000
     turns = [
