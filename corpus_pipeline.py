@@ -1,46 +1,63 @@
 """From raw documents to packed training sequences: filter, deduplicate three ways, pack.
 
-Each stage takes what the one before it kept. All but the last return the columns of ``documents``.
+Each stage takes what the one before it kept. All but the last return the columns of ``documents``,
+with nulls and further columns as they came. Every stage takes long texts whole, and gives an empty
+result for an empty table. From the second stage on, rows without an id are left out, and rows that
+share one are one document with their greatest text.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import keep_only_result, read_corpus_table
 from shelfcast.llm.exact_dedup import drop_exact_copies
 from shelfcast.llm.jaccard_join import drop_near_duplicates
+from shelfcast.llm.packing import place_pieces
 from shelfcast.llm.quality_classifier import drop_low_quality
-from shelfcast.llm.queries import packing_layout, quality_model
+from shelfcast.llm.queries import quality_model, tokenised_pieces
 from shelfcast.llm.substring_dedup import without_repeats
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that has learned from the labelled documents in ``sf_dir``."""
+    """Drop what a classifier rejects that has learned from the labelled documents in ``sf_dir``.
+
+    Each row is judged by its text alone, and goes if that is null or has no words. A score at the
+    threshold passes. Without any label, nothing is dropped.
+    """
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the largest id of each group of identical texts."""
+    """Keep the largest id of each group of identical texts. A null text equals an empty one."""
     return drop_exact_copies(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of texts that are linked by similar shingle sets."""
+    """Keep the least id of each group of texts that are linked by similar shingle sets.
+
+    A similarity at the threshold links. A text that is null or has no words stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out lines and passages that occurred before. A text with nothing else goes."""
+    """Cut out lines and passages that occurred before, by id and position, and recount ``n_chars``.
+
+    A text with nothing else goes. One that came null or empty stays as it is.
+    """
     return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each tokenised document its sequence and offset."""
-    return packing_layout(docs)
+    """One row per piece of a tokenised document: its sequence, its offset there, and its ``ids``.
+
+    ``packing.assemble_sequences`` makes one row per sequence of that. A null or empty text is one
+    piece with just the end id. Pieces of equal length are placed in the order of their documents.
+    """
+    placed = place_pieces(tokenised_pieces(docs))
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -53,8 +70,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``. Each result is stored and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keep_only_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the documents in ``sf_dir``.
+
+    Each result is stored and read again. It is made within the next stage's scratch scope, and so
+    is freed as soon as that stage's own result is stored.
+    """
+
+    def result_of(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return keep_only_result(spark, lambda: stage(spark, result_of(n_stages - 1), sf_dir))
+
+    return result_of(len(STAGES))

@@ -90,25 +90,26 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add each piece's ``sequence_id``, and its ``offset`` there, without gaps from 0.
 
     ``pieces`` has one row per ``doc_id`` and ``piece``, with a ``length`` from 1 to ``capacity``.
-    Pieces of equal length take their slots in the order of those ids. Other columns are carried
-    along, so drop ``ids`` first if only the layout is wanted.
+    Pieces of equal length take their slots in the order of those ids. The places are found from
+    these three columns alone. The others, such as ``ids``, are kept and cross one shuffle.
     """
-    carried = pieces.drop("sequence_id", "offset")
-    stored = materialize(carried.select("doc_id", "piece", "length", F.struct("*").alias("row")))
+    carried, key = pieces.drop("sequence_id", "offset"), ["doc_id", "piece"]
+    stored = materialize(carried.select(*key, "length", F.struct("*").alias("row")))
     histogram = dict(stored.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     # The plan's size is bounded by the capacity: a few runs of slots per length.
     schema = StructType([StructField(name, LongType()) for name in _SLOT_COLUMNS])
     runs = list(_slot_runs(plan_layouts(histogram, capacity)))
     slots = F.broadcast(small_table(pieces.sparkSession, runs, schema))
 
-    numbered = with_position(stored, ["doc_id", "piece"], ["length"])
+    numbered = with_position(stored.drop("row"), key, ["length"])
     slot, copies = F.col("position") - 1 - F.col("n_before"), F.col("copies")
     placed = numbered.join(slots, "length").where((slot >= 0) & (slot < F.col("n_slots")))
-    return placed.select(
-        "row.*",
+    places = placed.select(
+        *key,
         (F.col("first_sequence") + F.floor(slot / copies)).alias("sequence_id"),
         (F.col("first_offset") + slot % copies * F.col("length")).alias("offset"),
     )
+    return stored.join(places, key).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -109,12 +109,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_with_language_model(documents, in_fold(*LANGUAGE_MODEL_HOLDOUT))
 
 
-def packing_layout(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Where each piece of some documents goes, with a checksum in the place of its ids."""
+def tokenised_pieces(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The pieces of some documents, with their ids and a checksum of those."""
     pieces = packing.cut_into_pieces(documents, vocabulary_file(TOKENIZER_FILE, tokenizers))
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """The sequence and offset of every piece of every document."""
-    return packing_layout(read_corpus_table(spark, folder, "documents"), tokenizers)
+    pieces = tokenised_pieces(read_corpus_table(spark, folder, "documents"), tokenizers)
+    return packing.place_pieces(pieces.drop("ids"))

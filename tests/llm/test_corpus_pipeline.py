@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from shelfcast.llm.byte_bpe import ID_TYPE
+from shelfcast.llm.corpus import vocabulary_file
+from shelfcast.llm.packing import END_ID, assemble_sequences
+from shelfcast.llm.queries import TOKENIZER_FILE
+from shelfcast.sources.files import exists
 from shelfcast.sources.scratch import materialize
-from tests.llm.support import by_id, odd_documents, prose
+from tests.llm.support import ODD_TEXTS, by_id, odd_documents, prose
 from tests.support import assert_same_rows, table
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -34,6 +41,23 @@ def folder(spark, tmp_path_factory) -> str:
     return str(path)
 
 
+def assert_sequences_hold(pieces, texts: dict) -> None:
+    """The assembled sequences hold the ids of exactly these texts."""
+    found = [
+        (piece.doc_id, piece.piece, np.frombuffer(row.ids, ID_TYPE)[piece.offset :][: piece.length])
+        for row in assemble_sequences(pieces).collect()
+        for piece in row.pieces
+    ]
+    packed = {}
+    for doc_id, _, ids in sorted(found):
+        packed.setdefault(doc_id, []).extend(ids.tolist())
+    tokenizer = Tokenizer.from_file(str(vocabulary_file(TOKENIZER_FILE)))
+    assert packed == {
+        doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID]
+        for doc_id, text in texts.items()
+    }
+
+
 def test_each_stage_removes_its_case_and_nothing_else(spark, folder):
     results = [spark.read.parquet(f"{folder}/documents.parquet")]
     for _, stage in corpus_pipeline.STAGES:
@@ -46,12 +70,49 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, folder):
     changed = {i: row.text for i, row in kept[-1].items() if row.text != TEXTS[i]}
     assert changed == {QUOTING: prose(300, 200)}
     assert all(row.n_chars == len(row.text) for row in kept[-1].values())
-    assert {row.doc_id for row in results[-1].collect()} == set(kept[-1])
+    assert_sequences_hold(results[-1], {i: row.text for i, row in kept[-1].items()})
     assert_same_rows(corpus_pipeline.run(spark, folder), results[-1])
 
 
+def test_a_run_frees_each_result_once_the_next_is_stored(spark, folder, monkeypatch):
+    inputs, still_there = [], []
+
+    def watching_stage(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        still_there.append([exists(spark, path) for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("watch", watching_stage)] * 4)
+    assert corpus_pipeline.run(spark, folder).count() == len(TEXTS)
+    assert still_there[-1] == [True, False, False, True]
+    assert [exists(spark, path) for path in inputs] == [True, False, False, False]
+
+
+def test_the_quality_stage_drops_wordless_texts_and_judges_repeated_rows_alike(spark, folder):
+    rows = odd_documents(spark)
+    kept = corpus_pipeline.filter_by_quality(spark, rows, folder)
+    ids = [row.doc_id for row in kept.collect()]
+    assert kept.columns == rows.columns
+    assert ids.count(5) == 2 and {1, 2, 3}.isdisjoint(ids)
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"), [("exact_dedup", [1]), ("near_dedup", []), ("substring_dedup", [])]
+)
+def test_a_deduplicating_stage_on_odd_rows(spark, folder, name, dropped):
+    rows = odd_documents(spark)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, rows, folder)
+    assert kept.drop("n_chars").columns == rows.columns
+    expected = {doc_id: text for doc_id, text in ODD_TEXTS.items() if doc_id not in dropped}
+    assert {doc_id: row.text for doc_id, row in by_id(kept).items()} == expected
+
+
+def test_the_packing_stage_on_odd_rows(spark, folder):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_documents(spark), folder)
+    assert_sequences_hold(pieces, ODD_TEXTS)
+
+
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
-def test_a_stage_takes_odd_rows_and_an_empty_table(spark, folder, name):
-    stage, rows = dict(corpus_pipeline.STAGES)[name], odd_documents(spark)
-    assert 5 in {row.doc_id for row in stage(spark, rows, folder).collect()}
-    assert stage(spark, rows.limit(0), folder).isEmpty()
+def test_a_stage_takes_an_empty_table(spark, folder, name):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert stage(spark, odd_documents(spark).limit(0), folder).isEmpty()
