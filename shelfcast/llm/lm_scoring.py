@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays, gru
 from shelfcast.llm.corpus import keep_only_result, one_row_per_id, shuffle_partitions, whole_text
+from shelfcast.operators.skew import join_splitting_hot_keys
 from shelfcast.sources.scratch import materialize
 
 # The symbol of all words that are not broadcast, then one per binary order of a broadcast rank.
@@ -48,8 +49,8 @@ class LanguageModelSettings:
     # One rate per stage of training; each stage takes an equal share of the documents.
     learning_rates: tuple[float, ...] = (0.02, 0.02, 0.01, 0.005)
     shard_tokens: int = 1_000_000
-    # The counts of this many words are broadcast. The others are looked up by a join, in which no
-    # key is hot because the hot ones are these. No count is left out either way.
+    # The counts of this many frequent words are broadcast, and the others are looked up by a join.
+    # No count is left out either way.
     broadcast_words: int = 1 << 18
 
     def __post_init__(self):
@@ -205,6 +206,22 @@ def _with_network_scores(encoded: DataFrame, shape: gru.Shape, weights: np.ndarr
     return encoded.withColumn("network_score", network_score("symbols")).drop("symbols")
 
 
+def _rare_word_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per document, ``n_known`` and ``log_counts`` of its trained words that are not broadcast.
+
+    Only a word that was too long for the broadcast can be frequent here, and such a one is salted.
+    """
+    n_rows = F.when(F.octet_length("word") > _MAX_BROADCAST_BYTES, F.col("count"))
+    sized = counts.withColumn("n_rows", n_rows)
+    words = encoded.select("doc_id", F.explode("rare_words").alias("word"))
+    return (
+        join_splitting_hot_keys(words, sized, "word", "n_rows", ["doc_id"])
+        .where(F.col("count").isNotNull())
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_known"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts"))
+    )
+
+
 def _score(texts: DataFrame, settings: LanguageModelSettings) -> DataFrame:
     training = texts.where(~F.col("held_out"))
     counts = materialize(count_words(training))
@@ -212,12 +229,7 @@ def _score(texts: DataFrame, settings: LanguageModelSettings) -> DataFrame:
     encoded = materialize(_encode(texts, vocabulary))
     weights = _train(encoded, vocabulary, settings)
 
-    known_rare = (
-        encoded.select("doc_id", F.explode("rare_words").alias("word"))
-        .join(counts, "word")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_known"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts"))
-    )
+    known_rare = _rare_word_sums(encoded, counts)
     sums = encoded.withColumn("n_rare", F.size("rare_words")).drop("rare_words")
     scored = _with_network_scores(sums, settings.shape, weights)
     n_tokens, n_rare, rare_log_counts = F.col("n_tokens"), F.col("n_rare"), F.col("log_counts")

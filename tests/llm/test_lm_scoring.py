@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm import gru, queries
 from shelfcast.llm.arrays import bounds_of
 from shelfcast.llm.lm_scoring import LanguageModelSettings, score_with_language_model
+from shelfcast.operators import skew
 from tests.llm.support import ODD_TEXTS, by_id, documents, odd_documents, prose
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -98,6 +99,14 @@ def test_an_untrained_model_is_the_unigram_model_whatever_is_broadcast(spark, br
     assert all(row.score == pytest.approx(row.base_score, rel=1e-5) for row in result.values())
 
 
+def test_salting_a_frequent_long_word_keeps_the_counts_exact(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 7)
+    texts = {n: f"{'=' * 80} {prose(n, 10)} {'=' * 80} {'-' * (70 + n)}" for n in range(40)}
+    settings = LanguageModelSettings(gru.Shape(4, 6), learning_rates=())
+    scores = score_with_language_model(documents(spark, texts), F.col("doc_id") < 5, settings)
+    assert_counts(by_id(scores), texts, lambda doc_id: doc_id < 5)
+
+
 def test_averaged_shards_learn_word_order(spark):
     words = [f"w{n}" for n in range(12)]
     texts = {n: " ".join(words * 5) for n in range(400)} | {-1: " ".join(words[::-1] * 5)}
