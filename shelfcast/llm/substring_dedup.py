@@ -9,6 +9,9 @@ Instead each run picks a *core* within it by its words alone (winnowing), and th
 with the same core travel as one *stretch*. A stretch that occurred before goes whole. One whose
 core is in no different stretch holds no other repeat. Only the rest, which lie where copies begin
 to differ, are compared run by run. The result is that of comparing all runs.
+
+A *short* line or paragraph, such as "Yes.", may recur by chance. It is digested and grouped like
+any other, and its repeats go if the number of documents that hold it marks it as boilerplate.
 """
 
 from __future__ import annotations
@@ -35,7 +38,8 @@ _PORTION_BYTES = 1 << 20
 # Different seeds keep a line apart from a core with the same words.
 _BLOCK_SEED, _CORE_SEED = 1, 2
 _OCCURRENCES = (
-    "key long, digest long, rank long, doc_id long, start int, end int, salt long, varies boolean"
+    "key long, digest long, rank long, doc_id long, start int, end int, salt long, varies boolean,"
+    " short struct<key: long, digest: long, n_words: int>"
 )
 _CUT = "text string, removed array<struct<start: long, end: long>>"
 
@@ -45,10 +49,13 @@ class Units:
     """What counts as a unit of text."""
 
     kind: Literal["line", "paragraph"] = "line"
-    # Shorter lines or paragraphs, such as "Yes.", recur by chance and are left alone.
+    # A line or paragraph of this many words goes whenever it recurs, a shorter one if boilerplate.
     min_words: int = 5
     # A repeated passage of at least this many words goes wherever it stands; None turns that off.
     passage_words: int | None = 50
+    # A short unit is boilerplate if its words times the documents that hold it reach this. The
+    # fewer its words, the likelier is chance: one word takes 50 documents, and four take 13.
+    boilerplate_words: int = 50
 
     def __post_init__(self):
         if self.passage_words is not None and self.passage_words < 2:
@@ -61,6 +68,7 @@ class _Spans(NamedTuple):
     firsts: np.ndarray
     ends: np.ndarray
     keys: np.ndarray
+    is_short: np.ndarray
 
 
 # Finds spans, given some texts, their words and the hashes of the normalised words.
@@ -78,14 +86,15 @@ def _range_hashes(
 
 
 def _blocks(texts: pa.Array, words: arrays.Words, hashes: np.ndarray, units: Units) -> _Spans:
-    """The lines or paragraphs."""
+    """All lines or paragraphs that have a word."""
     data, _ = arrays.unpack(texts)
     next_words = np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))
     if units.kind == "paragraph":
         next_words = next_words[1:][next_words[1:] == next_words[:-1]]
     cuts = np.union1d(next_words, words.bounds)
-    firsts, ends = np.stack([cuts[:-1], cuts[1:]])[:, np.diff(cuts) >= units.min_words]
-    return _Spans(firsts, ends, _range_hashes(hashes, firsts, ends, _BLOCK_SEED))
+    firsts, ends = cuts[:-1], cuts[1:]
+    keys = _range_hashes(hashes, firsts, ends, _BLOCK_SEED)
+    return _Spans(firsts, ends, keys, ends - firsts < units.min_words)
 
 
 def _stretches(
@@ -107,26 +116,35 @@ def _stretches(
     bounds = arrays.run_bounds(chosen)
     cores = chosen[bounds[:-1]]
     keys = _range_hashes(hashes, cores, cores + run_words - max_runs + 1, _CORE_SEED)
-    return _Spans(runs[bounds[:-1]], runs[bounds[1:] - 1] + run_words, keys)
+    firsts, ends = runs[bounds[:-1]], runs[bounds[1:] - 1] + run_words
+    return _Spans(firsts, ends, keys, np.zeros(len(keys), bool))
 
 
 def _digest_spans(portion: pa.RecordBatch, finders: Sequence[_Finder]) -> pa.RecordBatch:
-    """Each finder's spans in reading order, with their byte ranges. Key and digest name a text."""
+    """Each finder's spans in reading order, with their byte ranges. Key and digest name a text.
+
+    ``short`` keeps that name for a short unit until it is counted, and is null for other spans.
+    """
     words = arrays.split_words(portion["text"])
     normalised = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKD"))
     hashes = arrays.hash_strings(normalised)[words.codes]
     found = [find(portion["text"], words, hashes) for find in finders]
-    firsts, ends, keys = map(np.concatenate, zip(*found))
+    firsts, ends, keys, is_short = map(np.concatenate, zip(*found))
+    key, digest = keys.view(np.int64), _range_hashes(hashes, firsts, ends, keys).view(np.int64)
+    n_words = (ends - firsts).astype(np.int32)
     owners = np.searchsorted(words.bounds, firsts, "right") - 1
     shifts = (portion["offset"].to_numpy() - arrays.unpack(portion["text"])[1][:-1])[owners]
     return pa.record_batch(
         {
-            "key": keys.view(np.int64),
-            "digest": _range_hashes(hashes, firsts, ends, keys).view(np.int64),
+            "key": key,
+            "digest": digest,
             "rank": portion["rank"].take(owners),
             "doc_id": portion["doc_id"].take(owners),
             "start": (words.starts[firsts] + shifts).astype(np.int32),
             "end": (words.ends[ends - 1] + shifts).astype(np.int32),
+            "short": pa.StructArray.from_arrays(
+                [key, digest, n_words], ["key", "digest", "n_words"], mask=pa.array(~is_short)
+            ),
         }
     )
 
@@ -150,12 +168,13 @@ def _settle_locally(shipment: pa.RecordBatch) -> pa.RecordBatch:
             **{name: shipment[name] for name in ("rank", "doc_id", "start", "end")},
             "salt": pc.if_else(is_earliest, None, shipment["doc_id"]),
             "varies": np.bincount(keys, is_new)[keys] > 1,
+            "short": shipment["short"],
         }
     )
 
 
 def _compare(texts: DataFrame, finders: Sequence[_Finder]) -> DataFrame:
-    """The spans that occurred before (``is_repeat``), and those that share a key with another.
+    """The spans that occurred before (``is_repeat``), share a key with another, or are ``short``.
 
     A task first settles its own spans. Only its earliest one of a key goes on to meet those of the
     other tasks, so a line or passage in a third of all documents does not end up in one place.
@@ -174,12 +193,13 @@ def _compare(texts: DataFrame, finders: Sequence[_Finder]) -> DataFrame:
     differ = F.min("digest").over(all_rivals) != F.max("digest").over(all_rivals)
     varies = differ | F.max("varies").over(all_rivals)
     judged = spans.withColumns({"is_repeat": is_repeat, "varies": varies})
-    return judged.where("is_repeat OR varies").select("doc_id", "is_repeat", "start", "end")
+    wanted = judged.where("is_repeat OR varies OR short IS NOT NULL")
+    return wanted.select("doc_id", "is_repeat", "short", "start", "end")
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """Per document and ``is_repeat``, the sorted ``ranges``, with overlapping ones united."""
-    keys = ["doc_id", "is_repeat"]
+def _merged(spans: DataFrame, *kinds: str) -> DataFrame:
+    """Per document and value of ``kinds``, the sorted ``ranges``, with overlapping ones united."""
+    keys = ["doc_id", *kinds]
     in_order = Window.partitionBy(*keys).orderBy("start", "end")
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     n_gaps = F.count_if("follows_gap").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
@@ -205,18 +225,33 @@ def _excerpts(texts: DataFrame, ranges: DataFrame) -> DataFrame:
     return joined.select("doc_id", "rank", F.inline(F.transform("ranges", excerpt)))
 
 
+def _whole_repeats(compared: DataFrame, units: Units) -> DataFrame:
+    """One row per range that occurred before, but for the short units that are not boilerplate.
+
+    Tasks count their own documents first. The counts are stored, so that Spark can broadcast them
+    or else split the join for a line that is in a large share of all documents.
+    """
+    shorts = compared.where("short IS NOT NULL")
+    counts = shorts.groupBy("short").agg(F.count_distinct("doc_id").alias("n_documents"))
+    is_boilerplate = F.col("n_documents") * F.col("short.n_words") >= units.boilerplate_words
+    boilerplate = materialize(counts.where(is_boilerplate).select("short"))
+    liable = compared.where("short IS NULL").unionByName(shorts.join(boilerplate, "short", "semi"))
+    return liable.where("is_repeat").select("doc_id", F.inline("ranges"))
+
+
 def _repeated_ranges(texts: DataFrame, units: Units) -> DataFrame:
-    """Per document that has any, the sorted byte ranges of the units that occurred before."""
+    """Per document that has any, the sorted byte ranges of the repeats that are to go."""
     wholes, blocks = texts.withColumn("offset", F.lit(0)), partial(_blocks, units=units)
     if units.passage_words is None:
-        return _merged(_compare(wholes, [blocks]).where("is_repeat"))
+        compared = materialize(_merged(_compare(wholes, [blocks]), "is_repeat", "short"))
+        return _merged(_whole_repeats(compared, units))
 
     runs = partial(_stretches, run_words=units.passage_words)
     stretches = partial(runs, max_runs=units.passage_words // 2)
-    coarse = materialize(_merged(_compare(wholes, [blocks, stretches])))
-    fine = _compare(_excerpts(texts, coarse.where("NOT is_repeat")), [partial(runs, max_runs=1)])
-    spans = coarse.select("doc_id", "is_repeat", F.inline("ranges")).unionByName(fine)
-    return _merged(spans.where("is_repeat"))
+    coarse = materialize(_merged(_compare(wholes, [blocks, stretches]), "is_repeat", "short"))
+    unsettled = coarse.where("NOT is_repeat AND short IS NULL")
+    fine = _compare(_excerpts(texts, unsettled), [partial(runs, max_runs=1)]).where("is_repeat")
+    return _merged(_whole_repeats(coarse, units).unionByName(fine.select("doc_id", "start", "end")))
 
 
 def cut_ranges(text: bytes, starts: list[int], ends: list[int]) -> tuple[str, list[dict]]:
@@ -286,6 +321,7 @@ def remove_repeats(
     """Cut every unit but its earliest occurrence, by ``rank``, then ``doc_id``, then position.
 
     Units are equal if their words are, after Unicode compatibility decomposition and lower-casing.
+    A short line or paragraph is cut only if enough documents hold it, as ``Units`` lays down.
     ``rank`` is a whole number per document, such as a crawl time; null comes last. Returns per
     document ``doc_id``, the remaining ``text``, ``n_removed_chars`` and ``removed``: the character
     ranges of the original text, from 0 and end excluded, without which it is the remaining one.

@@ -44,6 +44,38 @@ def test_lines_match_one_pass_with_a_set(spark):
     assert remaining_texts(result, texts) == expected
 
 
+@pytest.mark.parametrize(
+    ("units", "n_partitions"),
+    [(Units(), 1), (Units(), 17), (Units(passage_words=None), 3), (Units("paragraph"), 3)],
+)
+def test_a_short_footer_of_many_documents_goes_and_chance_repeats_stay(spark, units, n_partitions):
+    # The texts and their footer are made up for the test.
+    bodies = {n: prose(n, 20) + ("\n\nAnd." if n % 10 == 0 else "") for n in range(60)}
+    texts = {n: f"{body}\n\nAll rights reserved." for n, body in bodies.items()}
+    result = remove_repeats(documents(spark, texts).repartition(n_partitions), units)
+    assert remaining_texts(result, texts) == bodies | {0: texts[0]}
+
+
+@pytest.mark.parametrize(("n_words", "n_documents"), [(1, 50), (2, 25), (3, 17), (4, 13)])
+def test_a_shorter_line_needs_more_documents_to_be_boilerplate(spark, n_words, n_documents):
+    """Each document counts once, and the occurrence that stays is the earliest by rank."""
+    common, rarer = (" ".join([word] * n_words) for word in ("common", "rarer"))
+    last = n_documents - 1
+    texts = {n: f"{common}\n{rarer}\nown{n}\n{rarer}" for n in range(last)}
+    texts[last] = f"{common.upper()}\nown{last}\n{common}"
+    expected = {n: f"{rarer}\nown{n}\n{rarer}" for n in range(last)}
+    expected[last] = f"{common.upper()}\nown{last}"
+    latest_first = remove_repeats(documents(spark, texts), rank=-F.col("doc_id"))
+    assert remaining_texts(latest_first, texts) == expected
+
+
+def test_a_document_of_nothing_but_short_boilerplate_is_dropped(spark):
+    # The notice is made up for the test.
+    texts = {n: "Page not found." for n in range(30)} | {30: "Page not found.\nSorry."}
+    kept = by_id(without_repeats(documents(spark, texts)))
+    assert {doc_id: row.text for doc_id, row in kept.items()} == {0: texts[0], 30: "Sorry."}
+
+
 def test_units_are_normalised_and_the_rank_decides(spark):
     texts = {1: "Un café très fin ici\nOui.", 2: "début\nUN  CAFE\u0301 TRÈS\tﬁn ici\r\nOui."}
     rows = documents(spark, texts)
