@@ -54,7 +54,7 @@ _OPTIONS = {
     "--task-rows": {
         "type": int,
         "default": TrainingSettings.task_rows,
-        "help": "train rows per task (default: %(default)s)",
+        "help": "train rows per task, up to 40 times as many if large (default: %(default)s)",
     },
     "--no-folds": {**_SWITCH, "help": "assess models on the holdout only"},
     "--single-line": {**_SWITCH, "help": "no value holds a line break, so files can be split"},
