@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from shelfcast.models.demand import DemandTrainer
 from shelfcast.models.training import TrainingSettings, pinned
 from shelfcast.schemas import DAY_KEY
 from tests.support import assert_same_rows
@@ -22,3 +24,16 @@ def test_training_tasks_grow_before_they_multiply(keyed_rows):
         assert_same_rows(examples, keyed_rows)
     assert [settings.n_tasks(n) for n in (1, 300_000, 3_000_000, 40_000_000)] == [1, 8, 24, 48]
     assert all(10**power / settings.n_tasks(10**power) <= 1_600_000 for power in range(12))
+
+
+def test_demand_vectors_are_built_after_the_shuffle(chain_features, monkeypatch):
+    plans, fit = [], RandomForestRegressor._fit
+
+    def watched_fit(forest, examples):
+        plans.append(examples._jdf.queryExecution().analyzed().toString())
+        return fit(forest, examples)
+
+    monkeypatch.setattr(RandomForestRegressor, "_fit", watched_fit)
+    DemandTrainer(chain_features, TrainingSettings(trees=2)).fit("forest")
+    after, before = plans[0].split("RepartitionByExpression")
+    assert "features#" in after and "features#" not in before
