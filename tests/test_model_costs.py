@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -17,6 +18,19 @@ def keyed_rows(spark):
     return spark.range(500).withColumns({name: F.col("id") for name in DAY_KEY})
 
 
+@pytest.fixture
+def vectors_built(spark, monkeypatch):
+    """A running count of the rows that are turned into input vectors."""
+    count, assemble = spark.sparkContext.accumulator(0), VectorAssembler._transform
+    counted = F.udf(lambda: count.add(1) or True, "boolean").asNondeterministic()
+
+    def counting(assembler, rows):
+        return assemble(assembler, rows.where(counted()))
+
+    monkeypatch.setattr(VectorAssembler, "_transform", counting)
+    return count
+
+
 def test_training_tasks_grow_before_they_multiply(keyed_rows):
     settings = TrainingSettings()
     with pinned(keyed_rows, 30_000_000, settings) as examples:
@@ -37,3 +51,9 @@ def test_demand_vectors_are_built_after_the_shuffle(chain_features, monkeypatch)
     DemandTrainer(chain_features, TrainingSettings(trees=2)).fit("forest")
     after, before = plans[0].split("RepartitionByExpression")
     assert "features#" in after and "features#" not in before
+
+
+def test_each_fold_builds_vectors_for_its_own_rows_only(chain_features, vectors_built):
+    forecasts = DemandTrainer(chain_features).walk_forward("linear")
+    vectors_built.value = 0
+    assert len(forecasts.collect()) == vectors_built.value > 0
