@@ -57,3 +57,9 @@ def test_each_fold_builds_vectors_for_its_own_rows_only(chain_features, vectors_
     forecasts = DemandTrainer(chain_features).walk_forward("linear")
     vectors_built.value = 0
     assert len(forecasts.collect()) == vectors_built.value > 0
+
+
+def test_pinned_examples_leave_the_memory_to_the_fit(keyed_rows):
+    with pinned(keyed_rows, 500, TrainingSettings()) as examples:
+        assert examples.storageLevel.useDisk and not examples.storageLevel.useMemory
+    assert not examples.storageLevel.useDisk
