@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from shelfcast.models import demand, stockout
 from shelfcast.models.demand import DemandTrainer
+from shelfcast.models.least_squares import LeastSquares
 from shelfcast.models.training import TrainingSettings, pinned
 from shelfcast.schemas import DAY_KEY
 from tests.support import assert_same_rows
@@ -31,6 +35,25 @@ def vectors_built(spark, monkeypatch):
     return count
 
 
+@pytest.fixture
+def threads_of_large_fits(monkeypatch):
+    """Make the train rows seem many, and note the thread of each fit of the given estimators."""
+    for module in (demand, stockout):
+        monkeypatch.setattr(module, "count_train_rows", lambda rows: 30_000_000)
+    monkeypatch.setattr(TrainingSettings, "n_tasks", lambda settings, n_rows: 1)
+    threads = []
+
+    def noted(fit):
+        return lambda *arguments: threads.append(threading.get_ident()) or fit(*arguments)
+
+    def watch(*estimators):
+        for estimator in estimators:
+            monkeypatch.setattr(estimator, "_fit", noted(estimator._fit))
+        return threads
+
+    return watch
+
+
 def test_training_tasks_grow_before_they_multiply(keyed_rows):
     settings = TrainingSettings()
     with pinned(keyed_rows, 30_000_000, settings) as examples:
@@ -63,3 +86,10 @@ def test_pinned_examples_leave_the_memory_to_the_fit(keyed_rows):
     with pinned(keyed_rows, 500, TrainingSettings()) as examples:
         assert examples.storageLevel.useDisk and not examples.storageLevel.useMemory
     assert not examples.storageLevel.useDisk
+
+
+def test_large_fits_take_turns_and_none_is_left_out(chain_features, threads_of_large_fits):
+    threads, settings = threads_of_large_fits(LeastSquares), TrainingSettings(["linear"])
+    DemandTrainer(chain_features, settings).compare()
+    assert len(threads) == 6 and len(set(threads)) == 1
+    assert [settings.fits_at_once(n) for n in (300_000, 3_000_000, 30_000_000)] == [8, 3, 1]
