@@ -9,14 +9,22 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from shelfcast.jobs import scoring
 from shelfcast.models import demand, stockout
 from shelfcast.models.demand import DemandTrainer
 from shelfcast.models.least_squares import LeastSquares
 from shelfcast.models.training import TrainingSettings, pinned
+from shelfcast.plans.learning import queries
 from shelfcast.schemas import DAY_KEY
 from tests.support import assert_same_rows
 
 
+@pytest.fixture(scope="module")
+def trained(spark, chain):
+    """An output folder with the chain's tables and both models."""
+    return queries._ready_to_score(spark, chain)
+
+
 @pytest.fixture
 def keyed_rows(spark):
     return spark.range(500).withColumns({name: F.col("id") for name in DAY_KEY})
@@ -93,3 +101,8 @@ def test_large_fits_take_turns_and_none_is_left_out(chain_features, threads_of_l
     DemandTrainer(chain_features, settings).compare()
     assert len(threads) == 6 and len(set(threads)) == 1
     assert [settings.fits_at_once(n) for n in (300_000, 3_000_000, 30_000_000)] == [8, 3, 1]
+
+
+def test_errors_by_segment_score_the_holdout_only(spark, trained, vectors_built):
+    chain_wide = scoring.store_error_report(spark, trained).where("dimension = 'chain'")
+    assert vectors_built.value == chain_wide.agg(F.sum("n_rows")).first()[0]
