@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import threading
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.jobs import scoring
-from shelfcast.models import demand, stockout
+from shelfcast.models import demand, permutation, stockout
 from shelfcast.models.demand import DemandTrainer
+from shelfcast.models.inputs import STOCKOUT_INPUTS
 from shelfcast.models.least_squares import LeastSquares
+from shelfcast.models.score_quality import confusion_counts, f1_score
+from shelfcast.models.stockout import PROBABILITY, StockoutTrainer, with_probability
 from shelfcast.models.training import TrainingSettings, pinned
 from shelfcast.plans.learning import queries
 from shelfcast.schemas import DAY_KEY
@@ -25,6 +30,11 @@ def trained(spark, chain):
     return queries._ready_to_score(spark, chain)
 
 
+@pytest.fixture(scope="module")
+def risk_trainer(chain_features):
+    return StockoutTrainer(chain_features, TrainingSettings(trees=2))
+
+
 @pytest.fixture
 def keyed_rows(spark):
     return spark.range(500).withColumns({name: F.col("id") for name in DAY_KEY})
@@ -106,3 +116,34 @@ def test_large_fits_take_turns_and_none_is_left_out(chain_features, threads_of_l
 def test_errors_by_segment_score_the_holdout_only(spark, trained, vectors_built):
     chain_wide = scoring.store_error_report(spark, trained).where("dimension = 'chain'")
     assert vectors_built.value == chain_wide.agg(F.sum("n_rows")).first()[0]
+
+
+@pytest.mark.parametrize("candidate", ["tree", "forest", "boosted"])
+def test_importance_skips_only_swaps_that_change_nothing(risk_trainer, monkeypatch, candidate):
+    model, holdout = risk_trainer.fit(candidate), risk_trainer.holdout
+    own = holdout.withColumn("own", vector_to_array(F.col("features")))
+    shuffled = permutation.with_shuffled(own, "own", holdout.count(), n_repeats=3, seed=42)
+    swaps = shuffled.select("*", F.posexplode("shuffled").alias("slot", "swap"))
+    swapped = array_to_vector(F.expr("transform(own, (value, i) -> if(i = slot, swap, value))"))
+    f1 = (
+        with_probability(model.classifier, swaps.withColumn("features", swapped))
+        .groupBy("slot", "repeat")
+        .agg(f1_score(*confusion_counts("stockout_next_7", PROBABILITY)).alias("f1"))
+        .toPandas()
+        .pivot(index="slot", columns="repeat", values="f1")
+    )
+
+    scored = []
+
+    def watched(classifier, rows):
+        scored.append(rows)
+        return with_probability(classifier, rows)
+
+    monkeypatch.setattr(permutation, "with_probability", watched)
+    ranking = permutation.permutation_importance(model, holdout, n_repeats=3).toPandas()
+    ranking = ranking.set_index("feature").loc[STOCKOUT_INPUTS]
+    drops = ranking.base_f1.iloc[0] - f1.to_numpy()
+    assert np.any(drops)
+    assert list(ranking.importance_mean) == pytest.approx(drops.mean(axis=1), abs=1e-12)
+    assert list(ranking.importance_std) == pytest.approx(drops.std(axis=1), abs=1e-12)
+    assert scored[-1].count() < swaps.where("swap != own[slot]").count()
