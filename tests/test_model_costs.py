@@ -6,9 +6,10 @@ import threading
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.jobs import scoring
@@ -147,3 +148,9 @@ def test_importance_skips_only_swaps_that_change_nothing(risk_trainer, monkeypat
     assert list(ranking.importance_mean) == pytest.approx(drops.mean(axis=1), abs=1e-12)
     assert list(ranking.importance_std) == pytest.approx(drops.std(axis=1), abs=1e-12)
     assert scored[-1].count() < swaps.where("swap != own[slot]").count()
+
+
+def test_the_two_models_take_turns_on_a_large_table(spark, chain, threads_of_large_fits):
+    threads = threads_of_large_fits(DecisionTreeRegressor, DecisionTreeClassifier)
+    queries._ready_to_score(spark, chain)
+    assert len(threads) == 2 and len(set(threads)) == 1
