@@ -154,3 +154,9 @@ def test_the_two_models_take_turns_on_a_large_table(spark, chain, threads_of_lar
     threads = threads_of_large_fits(DecisionTreeRegressor, DecisionTreeClassifier)
     queries._ready_to_score(spark, chain)
     assert len(threads) == 2 and len(set(threads)) == 1
+
+
+def test_explaining_todays_risk_scores_history_once(spark, trained, chain_features, vectors_built):
+    n_today = max(chain_features.groupBy("date").count().collect())["count"]
+    assert scoring.explain_todays_risk(spark, trained).collect()
+    assert vectors_built.value == chain_features.count() + n_today
