@@ -101,3 +101,8 @@ def test_encoding_shuffles_the_feature_table_at_most_once(chain_features, as_if_
     fills = FillValues.learn(chain_features, encodings)
     plan = physical_plan(with_stockout_inputs(chain_features, encodings, fills))
     assert shuffle_keys(plan) == [["listing"], ["listing"]]
+
+
+def test_all_features_share_one_pass_over_the_series(chain_features):
+    plan = physical_plan(features.build_features(chain_features.select(*PANEL.names)))
+    assert plan.count("Window [") == 1
