@@ -2,12 +2,35 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from shelfcast.jobs.sales_store import SalesStore
 from shelfcast.operators.sales import daily_sales
 from shelfcast.session import default_settings
 from shelfcast.sources import tables
 from shelfcast.sources.raw import read_raw
-from tests.support import assert_same_rows, database, defined_rows
+from tests.support import (
+    assert_same_rows,
+    database,
+    defined_rows,
+    physical_plan,
+    raw_table,
+    sale,
+)
+
+
+@pytest.fixture
+def journal_plans(monkeypatch):
+    """The plans of the rows that go to any journal."""
+    plans, write = [], tables.Journal.write
+
+    def watched(journal, rows):
+        plans.append(physical_plan(rows))
+        return write(journal, rows)
+
+    monkeypatch.setattr(tables.Journal, "write", watched)
+    return plans
 
 
 def test_a_default_lasts_until_the_last_of_overlapping_writes_ends(spark):
@@ -33,3 +56,18 @@ def test_sales_that_fill_their_files_are_not_shuffled_by_week(spark, chain, tmp_
     monkeypatch.setattr(tables, "MIN_FILE_ROWS", 10_000)
     store.daily.append(gained)
     assert "week_start" in shuffled
+
+
+def test_a_large_batch_is_joined_by_its_late_rows_only(spark, tmp_path, configure, journal_plans):
+    store = SalesStore(spark, str(tmp_path))
+    store.load(raw_table(spark, "pos_transactions", [sale("A"), sale("B", 1)]))
+    others = [sale("A", 2, quantity=50), sale("LATE", 1, quantity=4)]
+    new = raw_table(spark, "pos_transactions", [sale("", 2)]).crossJoin(spark.range(20_000))
+    ids = dict.fromkeys(["transaction_id", "product_id"], F.md5(F.col("id").cast("string")))
+    batch = new.withColumns(ids).drop("id").union(raw_table(spark, "pos_transactions", others))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    store.merge(batch)
+    assert len(journal_plans) == 2 and not any("SortMergeJoin" in plan for plan in journal_plans)
+    totals = store.daily.read().groupBy("date").sum("quantity_sold")
+    assert [units for _, units in sorted(totals.collect())] == [1, 5, 20_000]
