@@ -5,15 +5,18 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.jobs.layout import OutputFolder
+from shelfcast.jobs.panel_store import PanelStore
 from shelfcast.jobs.sales_store import SalesStore
 from shelfcast.operators.sales import daily_sales
 from shelfcast.session import default_settings
 from shelfcast.sources import tables
-from shelfcast.sources.raw import read_raw
+from shelfcast.sources.raw import read_raw, read_sources
 from tests.support import (
     assert_same_rows,
     database,
     defined_rows,
+    ledger_row,
     physical_plan,
     raw_table,
     sale,
@@ -71,3 +74,23 @@ def test_a_large_batch_is_joined_by_its_late_rows_only(spark, tmp_path, configur
     assert len(journal_plans) == 2 and not any("SortMergeJoin" in plan for plan in journal_plans)
     totals = store.daily.read().groupBy("date").sum("quantity_sold")
     assert [units for _, units in sorted(totals.collect())] == [1, 5, 20_000]
+
+
+def test_a_large_new_day_shuffles_no_stored_row(spark, chain, tmp_path, configure, journal_plans):
+    history = read_sources(spark, chain)._replace(
+        pos_transactions=raw_table(spark, "pos_transactions", [sale("A")]),
+        inventory=raw_table(spark, "inventory", [ledger_row(0), ledger_row(1)]),
+    )
+    store = PanelStore(spark, OutputFolder(str(tmp_path)))
+    store.load(history)
+    new_day = raw_table(spark, "inventory", [ledger_row(2)]).crossJoin(spark.range(20_000))
+    delivery = history._replace(
+        pos_transactions=raw_table(spark, "pos_transactions", [sale("LATE", 1, quantity=4)]),
+        inventory=new_day.withColumn("store", F.md5(F.col("id").cast("string"))).drop("id"),
+    )
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    store.refresh(delivery)
+    assert len(journal_plans) == 3 and not any("SortMergeJoin" in plan for plan in journal_plans)
+    totals = store.read().groupBy("date").agg(F.count("*"), F.sum("quantity_sold"))
+    assert [row[1:] for row in sorted(totals.collect())] == [(1, 1), (1, 4), (20_000, 0)]
