@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models.inputs import Encodings, FillValues, with_stockout_inputs
-from shelfcast.operators import features, skew
+from shelfcast.operators import features, panel, skew
 from shelfcast.plans.catalog import all_queries
 from shelfcast.plans.derived import Derived
 from shelfcast.schemas import PANEL
@@ -21,6 +21,23 @@ def shuffle_keys(plan: str) -> list[list[str]]:
     return [re.findall(r"(\w+)#\d+", key) for key in keys]
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """Collect the plans of the intermediate results that a module stores."""
+
+    def watch(module) -> list[str]:
+        plans, store = [], module.materialize
+
+        def watched(rows):
+            plans.append(physical_plan(rows))
+            return store(rows)
+
+        monkeypatch.setattr(module, "materialize", watched)
+        return plans
+
+    return watch
+
+
 def test_copies_are_dropped_before_the_shuffle(spark, chain):
     data = Derived(spark, chain)
     for deduplicated in (data.sales, data.ledger):
@@ -106,3 +123,21 @@ def test_encoding_shuffles_the_feature_table_at_most_once(chain_features, as_if_
 def test_all_features_share_one_pass_over_the_series(chain_features):
     plan = physical_plan(features.build_features(chain_features.select(*PANEL.names)))
     assert plan.count("Window [") == 1
+
+
+def test_ledger_and_sales_are_matched_in_one_shuffle_by_series(
+    spark, chain, chain_features, stored_plans, monkeypatch
+):
+    monkeypatch.setattr(skew, "_LEAST_PART_ROWS", 10, raising=False)
+    plans, series = stored_plans(panel), ["store_id", "product_id"]
+    assert_same_rows(Derived(spark, chain).features, chain_features)
+    assert shuffle_keys(plans[0]) == [series, series, ["transaction_id"]]
+
+
+def test_a_hot_series_is_not_sent_to_one_task(spark, chain, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 5_000)
+    data = Derived(spark, chain)
+    ledger, log = data.inventory, data.raw("pos_transactions")
+    stuck = ledger.limit(1).crossJoin(spark.range(10_000)).drop("id")
+    assert skew.series_parts(ledger, log) == skew.series_parts(ledger.limit(0), log.limit(0)) == 1
+    assert skew.series_parts(ledger.union(stuck), log) is None
