@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.jobs import scoring
 from shelfcast.models import demand, permutation, stockout
 from shelfcast.models.demand import DemandTrainer
-from shelfcast.models.inputs import STOCKOUT_INPUTS
+from shelfcast.models.inputs import STOCKOUT_INPUTS, Encodings
 from shelfcast.models.least_squares import LeastSquares
 from shelfcast.models.score_quality import confusion_counts, f1_score
 from shelfcast.models.stockout import PROBABILITY, StockoutTrainer, with_probability
@@ -160,3 +160,10 @@ def test_explaining_todays_risk_scores_history_once(spark, trained, chain_featur
     n_today = max(chain_features.groupBy("date").count().collect())["count"]
     assert scoring.explain_todays_risk(spark, trained).collect()
     assert vectors_built.value == chain_features.count() + n_today
+
+
+def test_the_two_models_share_their_encodings(spark, chain, monkeypatch):
+    learned, learn = [], Encodings.learn
+    monkeypatch.setattr(Encodings, "learn", lambda train: learned.append(train) or learn(train))
+    queries._ready_to_score(spark, chain)
+    assert len(learned) == 1
