@@ -20,9 +20,10 @@ from shelfcast.models.least_squares import LeastSquares
 from shelfcast.models.score_quality import confusion_counts, f1_score
 from shelfcast.models.stockout import PROBABILITY, StockoutTrainer, with_probability
 from shelfcast.models.training import TrainingSettings, pinned
+from shelfcast.operators.features import with_stockout_label
 from shelfcast.plans.learning import queries
 from shelfcast.schemas import DAY_KEY
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -167,3 +168,9 @@ def test_the_two_models_share_their_encodings(spark, chain, monkeypatch):
     monkeypatch.setattr(Encodings, "learn", lambda train: learned.append(train) or learn(train))
     queries._ready_to_score(spark, chain)
     assert len(learned) == 1
+
+
+def test_stored_features_need_no_shuffle_for_their_label(spark, trained, chain_features):
+    labelled = with_stockout_label(spark.read.parquet(trained.features))
+    assert "Exchange" not in physical_plan(labelled)
+    assert_same_rows(labelled, with_stockout_label(chain_features))
