@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models.inputs import Encodings, FillValues, with_stockout_inputs
-from shelfcast.operators import features, panel, skew
+from shelfcast.operators import features, panel, profiling, skew
 from shelfcast.plans.catalog import all_queries
 from shelfcast.plans.derived import Derived
 from shelfcast.schemas import PANEL
@@ -141,3 +141,10 @@ def test_a_hot_series_is_not_sent_to_one_task(spark, chain, monkeypatch):
     stuck = ledger.limit(1).crossJoin(spark.range(10_000)).drop("id")
     assert skew.series_parts(ledger, log) == skew.series_parts(ledger.limit(0), log.limit(0)) == 1
     assert skew.series_parts(ledger.union(stuck), log) is None
+
+
+def test_the_leakage_audit_compares_both_builds_as_they_lie(spark, chain, stored_plans):
+    plans = stored_plans(profiling)
+    all_queries()["feature_leakage_audit"](spark, chain)
+    assert "SortMergeJoin [store_id" in plans[0]
+    assert not any(len(key) == 3 for key in shuffle_keys(plans[0]))
