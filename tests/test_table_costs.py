@@ -5,10 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.jobs.full_run import RunOptions, require_success, run_all
 from shelfcast.jobs.layout import OutputFolder
 from shelfcast.jobs.panel_store import PanelStore
 from shelfcast.jobs.sales_store import SalesStore
+from shelfcast.operators.quality import constraint_checks
 from shelfcast.operators.sales import daily_sales
+from shelfcast.schemas import DAY_KEY, PANEL
 from shelfcast.session import default_settings
 from shelfcast.sources import tables
 from shelfcast.sources.raw import read_raw, read_sources
@@ -94,3 +97,21 @@ def test_a_large_new_day_shuffles_no_stored_row(spark, chain, tmp_path, configur
     assert len(journal_plans) == 3 and not any("SortMergeJoin" in plan for plan in journal_plans)
     totals = store.read().groupBy("date").agg(F.count("*"), F.sum("quantity_sold"))
     assert [row[1:] for row in sorted(totals.collect())] == [(1, 1), (1, 4), (20_000, 0)]
+
+
+def test_a_run_stores_its_panel_without_a_shuffle_by_date(spark, chain, tmp_path, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(tables, "_by_partition", lambda rows, by: shuffled.append(by) or rows)
+    require_success(run_all(spark, chain, str(tmp_path), RunOptions(stop_after="cleaning")))
+    assert "date" not in shuffled
+    stored = tables.read_table(spark, OutputFolder(str(tmp_path)).panel, PANEL)
+    assert_same_rows(stored, defined_rows(database(chain), "master_table_build"))
+
+
+def test_repeated_keys_are_counted_per_series_also_with_nulls(chain_features):
+    mondays = chain_features.where("day_of_week = 0")
+    rows = chain_features.union(mondays)
+    for name in DAY_KEY:
+        rows = rows.union(mondays.withColumn(name, F.lit(None)))
+    check = constraint_checks(rows).where("check_name = 'unique_key'").first()
+    assert check.n_violations == rows.count() - rows.select(*DAY_KEY).distinct().count()
