@@ -174,3 +174,15 @@ def test_stored_features_need_no_shuffle_for_their_label(spark, trained, chain_f
     labelled = with_stockout_label(spark.read.parquet(trained.features))
     assert "Exchange" not in physical_plan(labelled)
     assert_same_rows(labelled, with_stockout_label(chain_features))
+
+
+def test_the_threshold_search_takes_no_second_pass_over_the_series(spark, chain, monkeypatch):
+    plans, prepare = [], stockout.with_stockout_inputs
+
+    def watched(rows, *learned):
+        plans.append(physical_plan(rows))
+        return prepare(rows, *learned)
+
+    monkeypatch.setattr(stockout, "with_stockout_inputs", watched)
+    assert queries.stockout_model_threshold_search(spark, chain).collect()
+    assert len(plans) == 2 and not any("Window" in plan for plan in plans)
