@@ -18,6 +18,7 @@ from shelfcast.models.demand import DemandTrainer
 from shelfcast.models.inputs import STOCKOUT_INPUTS, Encodings
 from shelfcast.models.least_squares import LeastSquares
 from shelfcast.models.score_quality import confusion_counts, f1_score
+from shelfcast.models.splits import is_train
 from shelfcast.models.stockout import PROBABILITY, StockoutTrainer, with_probability
 from shelfcast.models.training import TrainingSettings, pinned
 from shelfcast.operators.features import with_stockout_label
@@ -186,3 +187,16 @@ def test_the_threshold_search_takes_no_second_pass_over_the_series(spark, chain,
     monkeypatch.setattr(stockout, "with_stockout_inputs", watched)
     assert queries.stockout_model_threshold_search(spark, chain).collect()
     assert len(plans) == 2 and not any("Window" in plan for plan in plans)
+
+
+def test_the_linear_model_is_fitted_without_vectors(chain_features, vectors_built):
+    trainer = DemandTrainer(chain_features)
+    from_columns = trainer.fit("linear").predictor.stages[-1]
+    assert vectors_built.value == 0
+    examples = trainer._examples(trainer._inputs.where(is_train()))
+    from_vectors = demand.regressors(trainer.settings)["linear"].fit(examples)
+    one, other = (
+        [row.prediction for row in model.transform(examples).collect()]
+        for model in (from_columns, from_vectors)
+    )
+    assert one == pytest.approx(other, abs=1e-6)
